@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound of rows for a dimension table to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs on the dimension table only and stops early: it takes
+    ``max_rows + 1`` rows at most.  A larger table is left to the planner,
+    which then shuffles both sides (sort-merge join) instead of shipping the
+    table to every executor.
+    """
+    seen = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if seen <= max_rows else dim
