@@ -280,9 +280,134 @@ def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benefit_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return op.status_history(status_events(spark, data_dir))
+    from repasse.plans import status_tables
+    from repasse.storage import new_table_path
+
+    return status_tables.write_status_history(
+        status_events(spark, data_dir), new_table_path(spark, "status_history")
+    )
 
 
 def payments_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     history = op.status_history(status_events(spark, data_dir))
     return op.payments_while_blocked(clean_lines(spark, data_dir), history)
+
+
+# Jobs that keep tables -----------------------------------------------------
+
+
+def _report(spark: SparkSession, job) -> DataFrame:
+    from repasse.storage import new_table_path
+
+    report = job()
+    report.write(new_table_path(spark, "reports"))
+    return report.main
+
+
+def modular_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.plans import reports
+
+    raw = payments(spark, data_dir)
+    person = default_beneficiary(cleaned(spark, data_dir))
+    return _report(spark, lambda: reports.modular_payment_report(raw, *person))
+
+
+def state_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.plans import reports
+
+    return _report(spark, lambda: reports.state_kpi_report(payments(spark, data_dir)))
+
+
+def exploratory_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.plans import reports
+
+    return _report(spark, lambda: reports.exploratory_kpi_report(payments(spark, data_dir)))
+
+
+def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.plans import ingest
+    from repasse.storage import new_table_path
+
+    table = new_table_path(spark, "clean_payments")
+    quarantine = new_table_path(spark, "quarantine")
+    return ingest.ingest_export_files(export_lines(spark, data_dir), table, quarantine).loaded
+
+
+def backfill_month(spark: SparkSession, data_dir: str, mes: str = "202406") -> DataFrame:
+    from repasse.plans import ingest
+    from repasse.storage import new_table_path
+
+    table = new_table_path(spark, "clean_payments")
+    raw = payments(spark, data_dir)
+    ingest.build_clean_table(raw, table)
+    return ingest.backfill_month(raw, table, mes)
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.storage import new_table_path
+
+    path = new_table_path(spark, "quarantine")
+    op.quarantine_bad_rows(payments(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def benefit_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the events in two overlapping batches (arrivals before 2024,
+    then all events) into a fresh current-status table."""
+    from repasse.plans import status_tables
+    from repasse.storage import new_table_path
+
+    path = new_table_path(spark, "status_current")
+    events = status_events(spark, data_dir)
+    status_tables.merge_status_events(events.where(F.col("recebido_em") < F.lit("2024-01-01").cast("timestamp")), path)
+    table = status_tables.merge_status_events(events, path)
+    return table.select("nis", "situacao", "motivo", "ocorrido_em", "evento_id")
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def _table_file(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the payments table into a fresh cleaned table and return it."""
+    from repasse.plans.ingest import read_clean_table
+    from repasse.schema import PAYMENTS_SCHEMA
+    from repasse.storage import new_table_path
+    from repasse.streaming.payment_ingest import start_payment_ingest
+    from repasse.streaming.sources import stream_parquet
+
+    table = new_table_path(spark, "stream_clean_payments")
+    stream = stream_parquet(spark, _table_file(data_dir, "payments"), PAYMENTS_SCHEMA)
+    start_payment_ingest(stream, table, new_table_path(spark, "stream_checkpoints")).awaitTermination()
+    return read_clean_table(spark, table)
+
+
+def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.schema import PAYMENTS_SCHEMA
+    from repasse.storage import new_table_path
+    from repasse.streaming.sources import stream_parquet
+    from repasse.streaming.state_totals import start_state_totals
+
+    table = new_table_path(spark, "stream_state_totals")
+    stream = stream_parquet(spark, _table_file(data_dir, "payments"), PAYMENTS_SCHEMA)
+    start_state_totals(stream, table, new_table_path(spark, "stream_checkpoints")).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.storage import new_table_path
+    from repasse.streaming.sources import stream_parquet
+    from repasse.streaming.status_counts import start_status_counts
+
+    path = _table_file(data_dir, "benefit_status_events")
+    schema = spark.read.parquet(path).schema
+    counts = new_table_path(spark, "stream_status_counts")
+    late = new_table_path(spark, "stream_late_events")
+    queries = start_status_counts(
+        stream_parquet(spark, path, schema), counts, late, new_table_path(spark, "stream_checkpoints")
+    )
+    queries.await_termination()
+    return spark.read.parquet(counts)
