@@ -411,3 +411,46 @@ def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     queries.await_termination()
     return spark.read.parquet(counts)
+
+
+# Models ------------------------------------------------------------------------
+
+
+def irregular_payment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on audit verdicts, store the model and its out-of-fold AUC
+    under the storage root, and return a score for every payment line."""
+    from repasse.models.classifier import train_and_score
+    from repasse.storage import new_table_path
+
+    history = op.status_history(status_events(spark, data_dir))
+    base = new_table_path(spark, "irregular_payment_classifier")
+    result = train_and_score(
+        payments(spark, data_dir),
+        read_table(spark, data_dir, "audit_findings"),
+        municipalities(spark, data_dir),
+        history,
+        model_path=f"{base}/model",
+    )
+    spark.createDataFrame([(float(result.out_of_fold_auc),)], "auc_fora_da_dobra double").write.parquet(
+        f"{base}/metrics"
+    )
+    return result.scores
+
+
+def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.models.anomaly import payment_anomaly_scores as score
+
+    history = op.status_history(status_events(spark, data_dir))
+    return score(payments(spark, data_dir), municipalities(spark, data_dir), history)
+
+
+def monthly_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.models.forecast import monthly_total_forecast as forecast
+
+    return forecast(cleaned(spark, data_dir), horizon=3)
+
+
+def municipality_payment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.models.clusters import municipality_payment_clusters as clusters
+
+    return clusters(cleaned(spark, data_dir), municipalities(spark, data_dir))

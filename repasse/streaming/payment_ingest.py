@@ -58,3 +58,7 @@ def start_payment_ingest(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+# Reference SQL (DuckDB) for the final table; see ``cleaning.with_clean``.
+STREAM_PAYMENT_INGEST_SQL = "SELECT DISTINCT * FROM clean_lines"

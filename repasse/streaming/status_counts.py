@@ -85,3 +85,11 @@ def start_status_counts(
         counts = counts.trigger(availableNow=True)
         late = late.trigger(availableNow=True)
     return StatusCountQueries(counts=counts.start(), late=late.start())
+
+
+# Reference SQL (DuckDB) for the final counts over ``benefit_status_events``.
+STREAM_STATUS_DAILY_COUNTS_SQL = """SELECT CAST(timezone('UTC', ocorrido_em) AS DATE) AS dia,
+  upper(regexp_replace(situacao, '^\\s+|\\s+$', '', 'g')) AS situacao, count(*) AS eventos
+FROM (SELECT DISTINCT * FROM benefit_status_events) e
+WHERE recebido_em <= ocorrido_em + INTERVAL 7 DAY
+GROUP BY 1, 2"""
