@@ -14,7 +14,8 @@ MEAN_TYPE = DecimalType(14, 6)
 # optional fraction, or a bare fraction such as ".5".  No exponent, no
 # thousands separator, no currency sign.
 PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-EDGE_WHITESPACE = r"^\s+|\s+$"
+# ASCII white space ignored around an amount.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def to_money(c: Column | str, on_invalid: str = "null") -> Column:
     if on_invalid not in ("null", "error"):
         raise ValueError("on_invalid must be 'null' or 'error'")
     raw = _col(c)
-    text = F.regexp_replace(decimal_comma_to_point(raw), EDGE_WHITESPACE, "")
+    text = F.trim(decimal_comma_to_point(raw), F.lit(WHITESPACE))
     parsed = F.when(text.rlike(PLAIN_NUMBER), text.try_cast(AMOUNT_TYPE))
     if on_invalid == "null":
         return parsed

@@ -402,8 +402,10 @@ def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from repasse.streaming.sources import stream_parquet
     from repasse.streaming.status_counts import start_status_counts
 
+    from repasse.schema import STATUS_EVENTS_SCHEMA
+
     path = _table_file(data_dir, "benefit_status_events")
-    schema = spark.read.parquet(path).schema
+    schema = STATUS_EVENTS_SCHEMA
     counts = new_table_path(spark, "stream_status_counts")
     late = new_table_path(spark, "stream_late_events")
     queries = start_status_counts(

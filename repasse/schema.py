@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BinaryType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The nine fields of an export line, in file order, under the names the split
 # payment table uses (the header names normalized).
@@ -75,3 +83,53 @@ PAYMENTS_SCHEMA = StructType(
 )
 
 EXPORT_FIELDS_SCHEMA = StructType([StructField(c, StringType()) for c in EXPORT_FIELDS])
+
+EXPORT_LINES_SCHEMA = StructType(
+    [
+        StructField("arquivo", StringType()),
+        StructField("linha", LongType()),
+        StructField("conteudo", BinaryType()),
+    ]
+)
+
+MUNICIPALITIES_SCHEMA = StructType(
+    [
+        StructField("codigo_siafi", StringType()),
+        StructField("codigo_ibge", LongType()),
+        StructField("nome", StringType()),
+        StructField("uf", StringType()),
+        StructField("populacao", LongType()),
+    ]
+)
+
+STATUS_EVENTS_SCHEMA = StructType(
+    [
+        StructField("evento_id", LongType()),
+        StructField("nis", LongType()),
+        StructField("situacao", StringType()),
+        StructField("motivo", StringType()),
+        StructField("origem", StringType()),
+        StructField("ocorrido_em", TimestampType()),
+        StructField("recebido_em", TimestampType()),
+    ]
+)
+
+AUDIT_FINDINGS_SCHEMA = StructType(
+    [
+        StructField("achado_id", LongType()),
+        StructField("arquivo", StringType()),
+        StructField("linha", LongType()),
+        StructField("irregular", IntegerType()),
+        StructField("auditado_em", TimestampType()),
+        StructField("auditor", StringType()),
+    ]
+)
+
+# Schemas of the stored tables, so reads skip schema discovery.
+TABLE_SCHEMAS = {
+    "payments": PAYMENTS_SCHEMA,
+    "export_lines": EXPORT_LINES_SCHEMA,
+    "municipalities": MUNICIPALITIES_SCHEMA,
+    "benefit_status_events": STATUS_EVENTS_SCHEMA,
+    "audit_findings": AUDIT_FINDINGS_SCHEMA,
+}
