@@ -398,21 +398,17 @@ def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from repasse.schema import STATUS_EVENTS_SCHEMA
     from repasse.storage import new_table_path
     from repasse.streaming.sources import stream_parquet
-    from repasse.streaming.status_counts import start_status_counts
-
-    from repasse.schema import STATUS_EVENTS_SCHEMA
-
-    path = _table_file(data_dir, "benefit_status_events")
-    schema = STATUS_EVENTS_SCHEMA
-    counts = new_table_path(spark, "stream_status_counts")
-    late = new_table_path(spark, "stream_late_events")
-    queries = start_status_counts(
-        stream_parquet(spark, path, schema), counts, late, new_table_path(spark, "stream_checkpoints")
-    )
-    queries.await_termination()
-    return spark.read.parquet(counts)
+    from repasse.streaming.status_counts import read_counts, start_status_counts
+
+    base = new_table_path(spark, "stream_status_counts")
+    stream = stream_parquet(spark, _table_file(data_dir, "benefit_status_events"), STATUS_EVENTS_SCHEMA)
+    start_status_counts(
+        stream, f"{base}/events", f"{base}/counts", f"{base}/late", f"{base}/checkpoint"
+    ).awaitTermination()
+    return read_counts(spark, f"{base}/counts")
 
 
 # Models ------------------------------------------------------------------------

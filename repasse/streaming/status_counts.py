@@ -1,90 +1,106 @@
 """Daily counts of benefit status changes from the event stream.
 
-Copies of an event are identical, arrival time included, so they are
-dropped by (evento_id, recebido_em) under a watermark on the arrival time;
-the dedup state is evicted once the watermark passes.  An event counts when
-it arrived at most seven days after it took effect; later ones go to a side
-table of late events.  Counts per (UTC day, status) live in the state store
-and the complete result replaces the stored counts after each micro-batch.
+Distinct events are kept in a stored table partitioned by UTC day of
+``ocorrido_em``; it is the stream's memory of which event ids were seen.
+Each micro-batch drops its own copies, appends only event ids the table
+lacks (reading just the day partitions the batch touches) and then rebuilds
+the counts and the late-event side table for those days with dynamic
+partition overwrite.  The result does not depend on arrival order or batch
+boundaries, and a batch replayed after a restart changes nothing.  An event
+counts when it arrived at most seven days (168 hours) after it took effect;
+an arrival before it also counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from repasse.functions.periods import utc_day
 from repasse.operators.status import normalize_status
+from repasse.plans.tables import read_if_exists
+from repasse.schema import STATUS_EVENTS_SCHEMA
 
 LATENESS_LIMIT = "INTERVAL 7 DAYS"
-DEDUP_WATERMARK = "1 day"
-
 
-def distinct_events(events_stream: DataFrame) -> DataFrame:
-    return (
-        normalize_status(events_stream)
-        .withWatermark("recebido_em", DEDUP_WATERMARK)
-        .dropDuplicates(["evento_id", "recebido_em"])
-    )
+SEEN_SCHEMA = StructType(
+    list(STATUS_EVENTS_SCHEMA.fields)
+    + [StructField("no_prazo", BooleanType()), StructField("dia", DateType())]
+)
 
 
 def on_time() -> Column:
     return F.col("recebido_em") <= F.col("ocorrido_em") + F.expr(LATENESS_LIMIT)
 
 
-def daily_counts(events_stream: DataFrame) -> DataFrame:
-    return (
-        distinct_events(events_stream)
-        .where(on_time())
-        .groupBy(utc_day("ocorrido_em").alias("dia"), "situacao")
-        .agg(F.count(F.lit(1)).alias("eventos"))
-    )
-
+def _days_filter(days: list):
+    known = [d for d in days if d is not None]
+    cond = F.col("dia").isin(known) if known else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col("dia").isNull()
+    return cond
 
-def late_events(events_stream: DataFrame) -> DataFrame:
-    return distinct_events(events_stream).where(~on_time())
 
+def _overwrite_days(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia").parquet(path)
 
-@dataclass
-class StatusCountQueries:
-    counts: StreamingQuery
-    late: StreamingQuery
 
-    def await_termination(self) -> None:
-        self.counts.awaitTermination()
-        self.late.awaitTermination()
+def process_batch(batch: DataFrame, seen_path: str, counts_path: str, late_path: str) -> None:
+    spark = batch.sparkSession
+    events = (
+        normalize_status(batch.select(*STATUS_EVENTS_SCHEMA.names))
+        .dropDuplicates(["evento_id"])
+        .withColumn("no_prazo", on_time())
+        .withColumn("dia", utc_day("ocorrido_em"))
+        .persist()
+    )
+    try:
+        days = [r[0] for r in events.select("dia").distinct().collect()]
+        if not days:
+            return
+        seen = read_if_exists(spark, seen_path, SEEN_SCHEMA)
+        new = events
+        if seen is not None:
+            known = seen.where(_days_filter(days)).select("evento_id", "dia")
+            new = events.join(known, ["evento_id", "dia"], "left_anti")
+        new.select(*SEEN_SCHEMA.names).write.mode("append").partitionBy("dia").parquet(seen_path)
+
+        touched = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(_days_filter(days))
+        counts = (
+            touched.where(F.col("no_prazo"))
+            .groupBy("dia", "situacao")
+            .agg(F.count(F.lit(1)).alias("eventos"))
+            .select("situacao", "eventos", "dia")
+        )
+        _overwrite_days(counts, counts_path)
+        _overwrite_days(touched.where(~F.col("no_prazo")).drop("no_prazo"), late_path)
+    finally:
+        events.unpersist()
+
+
+def read_counts(spark, counts_path: str) -> DataFrame:
+    schema = "situacao string, eventos bigint, dia date"
+    return spark.read.schema(schema).parquet(counts_path).select("dia", "situacao", "eventos")
 
 
 def start_status_counts(
     events_stream: DataFrame,
+    seen_path: str,
     counts_path: str,
     late_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-) -> StatusCountQueries:
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
-
-    counts = (
-        daily_counts(events_stream)
-        .writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", f"{checkpoint_path}/counts")
-    )
-    late = (
-        late_events(events_stream)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", late_path)
-        .option("checkpointLocation", f"{checkpoint_path}/late")
-    )
+) -> StreamingQuery:
+    """Start the counting stream; with ``available_now`` it processes what
+    is there and stops."""
+    writer = events_stream.writeStream.foreachBatch(
+        lambda batch, _batch_id: process_batch(batch, seen_path, counts_path, late_path)
+    ).option("checkpointLocation", checkpoint_path)
     if available_now:
-        counts = counts.trigger(availableNow=True)
-        late = late.trigger(availableNow=True)
-    return StatusCountQueries(counts=counts.start(), late=late.start())
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 # Reference SQL (DuckDB) for the final counts over ``benefit_status_events``.
