@@ -1,10 +1,11 @@
 """Forecast of monthly totals per state.
 
-Each state's series of monthly totals (valid accounting months) is fitted
-with a least-squares line over the month number plus a multiplicative
-month-of-year factor, using Spark's regression aggregates (``regr_slope``,
-``regr_intercept``) so the fit is an aggregation, and projected for the
-next ``horizon`` months after the last month seen.
+With a short monthly history a simple combination forecasts best: the
+average of three forecasts per state, each an aggregation over that state's
+series (one row per valid month): the last month's total, the mean of the
+last three months, and a least-squares trend over the last twelve months
+(``regr_slope``/``regr_intercept``) projected ahead.  Only the last month
+number is collected to the driver.
 """
 
 from __future__ import annotations
@@ -14,8 +15,12 @@ from pyspark.sql import functions as F
 
 from repasse.functions.periods import is_valid_period, period_from_index, period_index
 
+TREND_MONTHS = 12
+LEVEL_MONTHS = 3
+
 
 def monthly_series(clean: DataFrame) -> DataFrame:
+    """One row per state and valid month with the month's total (double)."""
     return (
         clean.where(is_valid_period("data_competencia") & F.col("valor_parcela").isNotNull())
         .groupBy("uf", "data_competencia")
@@ -27,39 +32,35 @@ def monthly_series(clean: DataFrame) -> DataFrame:
 def monthly_total_forecast(clean: DataFrame, horizon: int = 3, until: str | None = None) -> DataFrame:
     """``uf, data_competencia, total_previsto, meses_historico`` for the
     ``horizon`` months after the last month of history.  ``until`` (a
-    ``yyyyMM`` code) cuts the history there, to check forecasts against
+    ``yyyyMM`` code) ends the history there, to check forecasts against the
     months held out."""
     series = monthly_series(clean)
     if until is not None:
         series = series.where(F.col("data_competencia") <= F.lit(until))
-    fit = series.groupBy("uf").agg(
-        F.regr_slope("total", "idx").alias("slope"),
-        F.regr_intercept("total", "idx").alias("intercept"),
-        F.avg("total").alias("media"),
-        F.count(F.lit(1)).alias("meses_historico"),
-    )
-    seasonal = (
-        series.join(fit.select("uf", "slope", "intercept", "media"), "uf")
-        .withColumn("trend", F.coalesce(F.col("intercept") + F.col("slope") * F.col("idx"), F.col("media")))
-        .groupBy("uf", (F.col("idx") % 12).alias("mes_do_ano"))
-        .agg(F.avg(F.when(F.col("trend") != 0, F.col("total") / F.col("trend"))).alias("fator"))
-    )
     last = series.agg(F.max("idx")).first()[0]
     if last is None:
         return series.select(
-            "uf", "data_competencia", F.col("total").alias("total_previsto"),
+            "uf",
+            "data_competencia",
+            F.col("total").alias("total_previsto"),
             F.lit(0).cast("bigint").alias("meses_historico"),
         ).where(F.lit(False))
-    ahead = fit.select("uf", "slope", "intercept", "media", "meses_historico", F.explode(
-        F.sequence(F.lit(last + 1), F.lit(last + horizon))
-    ).alias("idx"))
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("idx"), F.col("media"))
-    return (
-        ahead.join(seasonal, (ahead.uf == seasonal.uf) & ((ahead.idx % 12) == seasonal.mes_do_ano), "left")
-        .select(
-            ahead.uf,
-            period_from_index(F.col("idx")).alias("data_competencia"),
-            (trend * F.coalesce(F.col("fator"), F.lit(1.0))).alias("total_previsto"),
-            "meses_historico",
-        )
+    recent_trend = F.col("idx") > F.lit(last - TREND_MONTHS)
+    recent_level = F.col("idx") > F.lit(last - LEVEL_MONTHS)
+    fit = series.groupBy("uf").agg(
+        F.max_by("total", "idx").alias("ultimo"),
+        F.max("idx").alias("ultimo_idx"),
+        F.avg(F.when(recent_level, F.col("total"))).alias("nivel"),
+        F.regr_slope(F.when(recent_trend, F.col("total")), F.when(recent_trend, F.col("idx"))).alias("slope"),
+        F.regr_intercept(F.when(recent_trend, F.col("total")), F.when(recent_trend, F.col("idx"))).alias("intercept"),
+        F.count(F.lit(1)).alias("meses_historico"),
+    )
+    ahead = fit.select("*", F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("idx"))
+    level = F.coalesce(F.col("nivel"), F.col("ultimo"))
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("idx"), level)
+    return ahead.select(
+        "uf",
+        period_from_index(F.col("idx")).alias("data_competencia"),
+        ((F.col("ultimo") + level + trend) / 3.0).alias("total_previsto"),
+        "meses_historico",
     )
