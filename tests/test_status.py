@@ -70,3 +70,28 @@ def test_blocked_payments_need_a_blocking_status(spark):
     got = op.payments_while_blocked(pays, op.status_history(events)).collect()
     assert sorted(r.data_referencia for r in got) == ["202303", "202304", "202305"]
     assert {r.situacao for r in got} == {"BLOQUEADO"}
+
+
+def test_history_of_a_busy_id_spread_over_partitions(spark):
+    # Made-up events: one social id holds most of them, with ties in effect
+    # time, so its slices fall in several range partitions.
+    import datetime as dt
+
+    rows = []
+    for i in range(400):
+        nis = 1 if i % 5 else 2 + i
+        when = dt.datetime(2023, 1, 1) + dt.timedelta(hours=i // 2)
+        rows.append((i, nis, "ATIVO" if i % 3 else "BLOQUEADO", None, when, when + dt.timedelta(minutes=i % 7)))
+    events = spark.createDataFrame(
+        rows, "evento_id long, nis long, situacao string, motivo string, ocorrido_em timestamp, recebido_em timestamp"
+    )
+    got = {r.evento_id: r.valido_ate for r in op.status_history(events.repartition(5)).collect()}
+    by_nis = defaultdict(list)
+    for r in rows:
+        by_nis[r[1]].append(r)
+    want = {}
+    for items in by_nis.values():
+        items.sort(key=lambda r: (r[4], r[5], r[0]))
+        for a, b in zip(items, items[1:] + [None]):
+            want[a[0]] = b[4] if b else None
+    assert got == want
