@@ -95,11 +95,13 @@ def clean_payments_flat(payments: DataFrame, on_invalid: str = "null") -> DataFr
 def dedup_lines(df: DataFrame) -> DataFrame:
     """One row per (arquivo, linha): drops re-delivered copies of a line.
 
-    Copies of a line are identical, so any one is kept; equal rows on
-    different lines are separate instalments and all stay.  One shuffle on the
-    line key, with map-side combining of copies.
+    Copies of a line are identical in every field, so removing duplicate
+    rows keeps exactly one per line, while equal rows on different lines
+    (separate instalments) all stay.  As a plain ``distinct`` it is a hash
+    aggregation on all columns with map-side combining of copies, cheaper
+    than keeping the first value of every other column per key.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def with_amount_point(payments: DataFrame) -> DataFrame:
