@@ -56,15 +56,15 @@ def export_file_reconciliation(lines: DataFrame) -> DataFrame:
     lines (fewer or more than nine fields), complete data lines and whether
     the header was accepted.  Counts are combined map-side, so a very large
     file is spread over many tasks."""
-    decoded = decode_lines(lines)
-    fields = split_fields("texto")
+    decoded = decode_lines(lines).select("arquivo", "linha", "texto", split_fields("texto").alias("campos"))
     is_header = F.col("linha") == 1
     blank = ~is_header & (F.col("texto") == "")
     data = ~is_header & (F.col("texto") != "")
-    n_fields = F.size(fields)
-    complete = F.lit(True)
-    for i in range(len(EXPORT_FIELDS)):
-        complete = complete & F.get(fields, i).isNotNull()
+    n_fields = F.size("campos")
+    # The first nine fields all present and non-null.
+    complete = F.size(F.filter(F.slice("campos", 1, len(EXPORT_FIELDS)), lambda f: f.isNotNull())) == len(
+        EXPORT_FIELDS
+    )
     counted = decoded.select(
         "arquivo",
         blank.alias("vazia"),

@@ -60,7 +60,7 @@ def read_payments(lines: DataFrame) -> DataFrame:
     return fields.select(
         "arquivo",
         "linha",
-        *[F.get(F.col("campos"), i).alias(name) for i, name in enumerate(EXPORT_FIELDS)],
+        *[F.try_element_at(F.col("campos"), F.lit(i + 1)).alias(name) for i, name in enumerate(EXPORT_FIELDS)],
     )
 
 
