@@ -56,7 +56,14 @@ from repasse.operators.reports import (
     top_states,
     totals_by_state,
 )
-from repasse.operators.status import latest_status, merge_status, payments_while_blocked, status_history
+from repasse.operators.status import (
+    latest_status,
+    merge_status,
+    payments_while_blocked,
+    status_history,
+    status_transition_counts,
+    with_next_event,
+)
 from repasse.operators.timeseries import (
     month_over_month_by_state,
     monthly_kpis_by_state,

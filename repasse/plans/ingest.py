@@ -18,7 +18,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from repasse import operators as op
 from repasse.functions.amounts import AMOUNT_TYPE
-from repasse.operators.joins import broadcast_if_small
 from repasse.plans.tables import read_if_exists
 from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, LINE_KEY
 from repasse.sources.export_lines import read_payments
@@ -66,9 +65,9 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     'incompleto'; the rest are cleaned and appended, partitioned by month.
     """
     spark = lines.sparkSession
-    verdicts = broadcast_if_small(
-        op.validate_export_headers(lines).select("arquivo", F.col("aceito"))
-    )
+    # One row per file; adaptive execution broadcasts it once its measured
+    # size is known to be small.
+    verdicts = op.validate_export_headers(lines).select("arquivo", F.col("aceito"))
     parsed = read_payments(lines).join(verdicts, "arquivo", "left")
     complete = F.lit(True)
     for c in EXPORT_FIELDS:

@@ -288,6 +288,11 @@ def benefit_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts of moves between benefit statuses."""
+    return op.status_transition_counts(status_events(spark, data_dir))
+
+
 def payments_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     history = op.status_history(status_events(spark, data_dir))
     return op.payments_while_blocked(clean_lines(spark, data_dir), history)
