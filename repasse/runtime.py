@@ -12,15 +12,17 @@ _SHIPPED_FLAG = "repasse.package.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers of the session.
+    """Make this package importable in Python workers of a local session.
 
     Jobs with pandas UDFs or ``mapInPandas`` run package code in the workers.
-    The package is zipped once per session and added with ``addPyFile``,
-    which distributes it through Spark's own file server, the same as
-    ``--py-files``.
+    In local mode the package is zipped once per session and added with
+    ``addPyFile``.  On a cluster the package is deployed with the
+    application (``--py-files``), so nothing is done there.
     """
     if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
         return
+    if not spark.sparkContext.master.startswith("local"):
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="repasse-pkg-")
     archive = os.path.join(out_dir, "repasse.zip")

@@ -132,3 +132,19 @@ def test_normalized_names_reject_empty_and_repeated():
 def test_fold_accents():
     assert fold_accents("SÃO JOSÉ DO CONCEIÇÃO") == "SAO JOSE DO CONCEICAO"
     assert fold_accents("Nº") == "Nº"
+
+
+def test_rename_columns_by_exact_name_without_chains(spark):
+    from repasse.operators.cleaning import rename_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, z int")
+    out = rename_columns(df, {"a": "b", "b": "c", "missing": "x"})
+    assert out.columns == ["b", "c", "z"]
+    assert tuple(out.first()) == (1, 2, 3)
+
+
+def test_drop_incomplete_keeps_empty_text(spark):
+    from repasse.operators.cleaning import drop_incomplete
+
+    df = spark.createDataFrame([("", "x"), (" ", "y"), (None, "z"), ("a", None)], "p string, q string")
+    assert [tuple(r) for r in drop_incomplete(df).collect()] == [("", "x"), (" ", "y")]
