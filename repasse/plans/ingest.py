@@ -56,6 +56,26 @@ def _new_lines(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
     return candidates.join(existing.select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
+def month_partitions(values: list):
+    """Filter on the partition column for the given months (null included)."""
+    known = [v for v in values if v is not None]
+    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(PARTITION).isNull()
+    return cond
+
+
+def _new_clean_lines(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Rows whose line is not stored yet.  A line keeps its accounting month,
+    so only the month partitions present in ``rows`` (a short list) are read
+    from the stored table."""
+    if stored is None:
+        return rows
+    months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    keys = stored.where(month_partitions(months)).select(*LINE_KEY, PARTITION)
+    return rows.join(keys, [*LINE_KEY, PARTITION], "left_anti")
+
+
 def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str) -> LoadResult:
     """Load raw export lines into the cleaned table.
 
@@ -79,7 +99,7 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     rows = op.clean_payments(tagged.where(F.col("motivo").isNull()).select(*LINE_KEY, *EXPORT_FIELDS))
     rows = rows.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
     stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
-    _new_lines(rows, stored).write.mode("append").partitionBy(PARTITION).parquet(table_path)
+    _new_clean_lines(rows, stored).write.mode("append").partitionBy(PARTITION).parquet(table_path)
 
     bad = tagged.where(F.col("motivo").isNotNull()).select(*LINE_KEY, "motivo")
     held = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)

@@ -14,19 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repasse import operators as op
-from repasse.plans.ingest import CLEAN_TABLE_SCHEMA, PARTITION, TABLE_COLUMNS
+from repasse.plans.ingest import CLEAN_TABLE_SCHEMA, PARTITION, TABLE_COLUMNS, month_partitions
 from repasse.plans.tables import read_if_exists
 from repasse.schema import LINE_KEY
 
 
-def _month_filter(values: list):
-    known = [v for v in values if v is not None]
-    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(PARTITION).isNull()
-    return cond
-
-
 def upsert_batch(batch: DataFrame, table_path: str) -> None:
     """Append the batch's distinct clean lines that the table lacks."""
     rows = (
@@ -41,7 +33,7 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
         stored = read_if_exists(batch.sparkSession, table_path, CLEAN_TABLE_SCHEMA)
         new = rows
         if stored is not None:
-            keys = stored.where(_month_filter(months)).select(*LINE_KEY, PARTITION)
+            keys = stored.where(month_partitions(months)).select(*LINE_KEY, PARTITION)
             new = rows.join(keys, [*LINE_KEY, PARTITION], "left_anti")
         new.write.mode("append").partitionBy(PARTITION).parquet(table_path)
     finally:
