@@ -19,6 +19,7 @@ from repasse.sources.tables import read_table
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The split payment table as stored."""
     return read_table(spark, data_dir, "payments")
 
 
@@ -28,6 +29,7 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned payment table without the line key."""
     return clean_lines(spark, data_dir).select(*CLEAN_COLUMNS)
 
 
@@ -54,62 +56,75 @@ def default_beneficiary(clean: DataFrame) -> tuple[str, str]:
 
 
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines parsed into arquivo, linha and the nine text fields (header and blank lines give no row)."""
     return lines_src.read_payments(export_lines(spark, data_dir))
 
 
 def read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines parsed with each field typed by what all its values hold (int, bigint, double or text)."""
     return lines_src.read_inferred(export_lines(spark, data_dir))
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments table with the three renames of the modular scheme; values and order unchanged."""
     return op.rename_columns(payments(spark, data_dir))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per export file and header field: position, text, normalized name and whether the name is usable."""
     return op.normalize_export_headers(export_lines(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments rows without a null in any column (empty text counts as a value)."""
     return op.drop_incomplete(payments(spark, data_dir))
 
 
 def decimal_comma_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payments row's amount text beside the same text with commas turned into points."""
     from repasse.operators.cleaning import with_amount_point
 
     return with_amount_point(payments(spark, data_dir))
 
 
 def to_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payments row's amount text beside its parsed decimal(10,2) value (null when invalid)."""
     from repasse.operators.cleaning import with_money
 
     return with_money(payments(spark, data_dir))
 
 
 def period_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payments row's accounting month beside its first four characters."""
     from repasse.operators.cleaning import with_period_year
 
     return with_period_year(payments(spark, data_dir))
 
 
 def period_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payments row's accounting month beside its characters five and six."""
     from repasse.operators.cleaning import with_period_month
 
     return with_period_month(payments(spark, data_dir))
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned payment table (eleven columns, copies and invalid amounts kept)."""
     return cleaned(spark, data_dir)
 
 
 def clean_payments_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat-scheme cleaning: the nine fields under their own names, amounts parsed."""
     return op.clean_payments_flat(payments(spark, data_dir))
 
 
 def dedup_redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments table with one row per (arquivo, linha)."""
     return op.dedup_lines(payments(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five rows of the cleaned table."""
     return op.preview(cleaned(spark, data_dir), 5)
 
 
@@ -117,65 +132,80 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall amount paid and mean instalment, to two places."""
     return op.global_kpis(cleaned(spark, data_dir))
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall mean instalment at six places."""
     return op.global_mean(cleaned(spark, data_dir))
 
 
 def totals_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount paid per state value, largest first."""
     return op.totals_by_state(cleaned(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten states that received the most money."""
     return op.top_states(cleaned(spark, data_dir), 10)
 
 
 def monthly_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean instalment per accounting year and month, oldest first."""
     return op.monthly_average(cleaned(spark, data_dir))
 
 
 def beneficiary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beneficiary's total and counted instalments, largest total first."""
     return op.beneficiary_ranking(cleaned(spark, data_dir))
 
 
 def top_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten beneficiaries with the largest totals."""
     return op.top_beneficiaries(cleaned(spark, data_dir), 10)
 
 
 def filter_beneficiary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows of the beneficiary with the largest total."""
     clean = cleaned(spark, data_dir)
     return op.filter_beneficiary(clean, *default_beneficiary(clean))
 
 
 def beneficiary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instalments of the beneficiary with the largest total, in time order."""
     clean = cleaned(spark, data_dir)
     return op.beneficiary_history(clean, *default_beneficiary(clean))
 
 
 def beneficiary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments, total and mean of the beneficiary with the largest total."""
     clean = cleaned(spark, data_dir)
     return op.beneficiary_summary(clean, *default_beneficiary(clean))
 
 
 def top_beneficiaries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest beneficiaries within each state, numbered."""
     return op.top_beneficiaries_by_state(cleaned(spark, data_dir), 10)
 
 
 def beneficiary_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each beneficiary's amount per valid month and running total."""
     return op.beneficiary_running_totals(cleaned(spark, data_dir))
 
 
 def beneficiary_payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each beneficiary's span of months paid and months without payment inside it."""
     return op.beneficiary_payment_gaps(cleaned(spark, data_dir))
 
 
 def beneficiary_entries_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid month: beneficiaries paid, entering and leaving the payroll."""
     return op.beneficiary_entries_exits(cleaned(spark, data_dir))
 
 
 def beneficiary_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries linked through shared usable social ids, grouped into identities."""
     return op.beneficiary_identity_resolution(cleaned(spark, data_dir))
 
 
@@ -183,46 +213,57 @@ def beneficiary_identity_resolution(spark: SparkSession, data_dir: str) -> DataF
 
 
 def monthly_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instalments, total, mean and distinct beneficiaries per accounting month and state."""
     return op.monthly_kpis_by_state(cleaned(spark, data_dir))
 
 
 def month_over_month_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly total beside the previous calendar month's and the change."""
     return op.month_over_month_by_state(cleaned(spark, data_dir))
 
 
 def state_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per state, one column per month of 2023 and 2024 with its total."""
     return op.state_month_pivot(cleaned(spark, data_dir))
 
 
 def retroactive_payments_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, amount and beneficiaries by months of lag between reference and accounting month."""
     return op.retroactive_payments_summary(cleaned(spark, data_dir))
 
 
 def amount_distribution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of amounts per state in bands of 100."""
     return op.amount_distribution_by_state(cleaned(spark, data_dir))
 
 
 def exact_median_amount_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null amounts and their lower median per state."""
     return op.exact_median_amount_by_state(cleaned(spark, data_dir))
 
 
 def approx_amount_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per state."""
     return op.approx_amount_quantiles_by_state(cleaned(spark, data_dir))
 
 
 def approx_distinct_beneficiaries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct beneficiaries per state from a HyperLogLog sketch."""
     return op.approx_distinct_beneficiaries_by_state(cleaned(spark, data_dir))
 
 
 def approx_top_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten beneficiaries with the largest totals, totals as doubles."""
     return op.approx_top_beneficiaries(cleaned(spark, data_dir), 10)
 
 
 def payment_concentration_gini_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of beneficiary totals within each state."""
     return op.payment_concentration_gini_by_state(cleaned(spark, data_dir))
 
 
 def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fixed 1% Bernoulli sample of distinct clean payment lines, with their state."""
     return op.audit_sample_by_state(clean_lines(spark, data_dir), 0.01)
 
 
@@ -230,22 +271,27 @@ def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, amount and beneficiaries per municipality code with the official name and state."""
     return op.totals_by_municipality(cleaned(spark, data_dir), municipalities(spark, data_dir))
 
 
 def per_capita_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amount per inhabitant and beneficiaries per thousand for municipalities with a population."""
     return op.per_capita_by_municipality(cleaned(spark, data_dir), municipalities(spark, data_dir))
 
 
 def unknown_municipality_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid municipality codes missing from the reference list, with rows and amount."""
     return op.unknown_municipality_codes(cleaned(spark, data_dir), municipalities(spark, data_dir))
 
 
 def municipality_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment municipality names differing from the official name, and whether only accents, case or spaces differ."""
     return op.municipality_name_mismatch(cleaned(spark, data_dir), municipalities(spark, data_dir))
 
 
 def totals_rollup_state_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amount per municipality, per state and overall, labelled by level."""
     return op.totals_rollup_state_municipality(cleaned(spark, data_dir))
 
 
@@ -253,26 +299,32 @@ def totals_rollup_state_municipality(spark: SparkSession, data_dir: str) -> Data
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export field: rows, nulls, blanks, format breaks and distinct values."""
     return op.field_quality_profile(payments(spark, data_dir))
 
 
 def late_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines published in a file of another month than their accounting month."""
     return op.late_file_rows(payments(spark, data_dir))
 
 
 def duplicate_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social ids paid more than once for the same accounting and reference month."""
     return op.duplicate_payment_suspects(clean_lines(spark, data_dir))
 
 
 def nis_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social ids seen under two or more beneficiaries."""
     return op.nis_identity_conflicts(cleaned(spark, data_dir))
 
 
 def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: its header line and whether it names the nine expected fields."""
     return op.validate_export_headers(export_lines(spark, data_dir))
 
 
 def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, blank, data, short, long and complete lines, and the header verdict."""
     return op.export_file_reconciliation(export_lines(spark, data_dir))
 
 
@@ -280,6 +332,8 @@ def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benefit_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validity interval per distinct status event, written as a history
+    table and returned as stored."""
     from repasse.plans import status_tables
     from repasse.storage import new_table_path
 
@@ -294,6 +348,7 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payments_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose reference month began while the benefit was blocked, suspended or cancelled."""
     history = op.status_history(status_events(spark, data_dir))
     return op.payments_while_blocked(clean_lines(spark, data_dir), history)
 
@@ -310,6 +365,9 @@ def _report(spark: SparkSession, job) -> DataFrame:
 
 
 def modular_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modular job: returns the cleaned table and writes overall figures,
+    the top ten beneficiaries and the history and summary of the
+    beneficiary with the largest total."""
     from repasse.plans import reports
 
     raw = payments(spark, data_dir)
@@ -318,18 +376,21 @@ def modular_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI job: names normalized, flat cleaning; returns the top ten states and writes its side reports."""
     from repasse.plans import reports
 
     return _report(spark, lambda: reports.state_kpi_report(payments(spark, data_dir)))
 
 
 def exploratory_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploratory job: flat cleaning; returns all state totals and writes its side reports."""
     from repasse.plans import reports
 
     return _report(spark, lambda: reports.exploratory_kpi_report(payments(spark, data_dir)))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the export lines into a fresh cleaned table partitioned by month (rejects and incomplete lines quarantined) and returns it."""
     from repasse.plans import ingest
     from repasse.storage import new_table_path
 
@@ -339,6 +400,8 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_month(spark: SparkSession, data_dir: str, mes: str = "202406") -> DataFrame:
+    """Builds a cleaned table, rebuilds month ``mes`` from all files and
+    returns that month as stored."""
     from repasse.plans import ingest
     from repasse.storage import new_table_path
 
@@ -349,6 +412,7 @@ def backfill_month(spark: SparkSession, data_dir: str, mes: str = "202406") -> D
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payment lines failing validation, with the first failed rule, written as a quarantine table."""
     from repasse.storage import new_table_path
 
     path = new_table_path(spark, "quarantine")
@@ -377,7 +441,8 @@ def _table_file(data_dir: str, name: str) -> str:
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the payments table into a fresh cleaned table and return it."""
+    """Streams the payments table into a fresh cleaned table (one row per
+    line) and returns it."""
     from repasse.plans.ingest import read_clean_table
     from repasse.schema import PAYMENTS_SCHEMA
     from repasse.storage import new_table_path
@@ -391,6 +456,8 @@ def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the payments table through running state totals and returns
+    the final totals."""
     from repasse.schema import PAYMENTS_SCHEMA
     from repasse.storage import new_table_path
     from repasse.streaming.sources import stream_parquet
@@ -403,6 +470,8 @@ def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the status events through daily counts per status (late
+    events to a side table) and returns the final counts."""
     from repasse.schema import STATUS_EVENTS_SCHEMA
     from repasse.storage import new_table_path
     from repasse.streaming.sources import stream_parquet
@@ -441,6 +510,7 @@ def irregular_payment_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An unsupervised score in [0, 1) per distinct payment line, with its components."""
     from repasse.models.anomaly import payment_anomaly_scores as score
 
     history = op.status_history(status_events(spark, data_dir))
@@ -448,12 +518,14 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast totals per state for the three months after the last month paid."""
     from repasse.models.forecast import monthly_total_forecast as forecast
 
     return forecast(cleaned(spark, data_dir), horizon=3)
 
 
 def municipality_payment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities grouped by payment profile with k-means."""
     from repasse.models.clusters import municipality_payment_clusters as clusters
 
     return clusters(cleaned(spark, data_dir), municipalities(spark, data_dir))
