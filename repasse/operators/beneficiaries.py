@@ -165,7 +165,7 @@ def beneficiary_entries_exits(clean: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
 
 MEAN = exact_mean_sql("valor_parcela")
 

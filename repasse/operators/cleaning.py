@@ -126,7 +126,7 @@ def with_period_month(payments: DataFrame) -> DataFrame:
     return payments.select("arquivo", "linha", "mes_competencia", period_month("mes_competencia").alias("mes"))
 
 
-# Reference SQL (DuckDB, over a view named ``payments``) stating what the
+# Expected-result SQL (DuckDB, over a view named ``payments``) stating what the
 # cleaning steps return; tests compare the operators with it.
 
 MONEY_SQL = r"""CASE WHEN regexp_matches(

@@ -175,7 +175,7 @@ def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
 
 AMOUNT_DISTRIBUTION_BY_STATE_SQL = """SELECT uf, CAST(floor(valor_parcela / 100) * 100 AS BIGINT) AS faixa,
   count(*) AS parcelas, CAST(sum(valor_parcela) AS DECIMAL(20,2)) AS total

@@ -115,7 +115,7 @@ def totals_rollup_state_municipality(clean: DataFrame) -> DataFrame:
     return rolled.select(level.alias("nivel"), "uf", CODE, "parcelas", "total")
 
 
-# Reference SQL (DuckDB) over the cleaned table and ``municipalities``; see
+# Expected-result SQL (DuckDB) over the cleaned table and ``municipalities``; see
 # ``cleaning.with_clean``.
 
 TOTALS_BY_MUNICIPALITY_SQL = """SELECT c.codigo_municipio, c.parcelas, c.total, c.beneficiarios,

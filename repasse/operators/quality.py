@@ -152,7 +152,7 @@ def nis_identity_conflicts(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over ``payments``; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) over ``payments``; see ``cleaning.with_clean``.
 
 _VALID = "regexp_matches(coalesce({c}, ''), '^[0-9]{{4}}(0[1-9]|1[0-2])$')"
 _STATES = ", ".join(f"'{s}'" for s in STATE_CODES)

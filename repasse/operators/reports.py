@@ -66,7 +66,7 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-# Reference SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
 
 MEAN = exact_mean_sql("valor_parcela")
 

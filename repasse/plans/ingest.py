@@ -147,6 +147,6 @@ def backfill_month(payments: DataFrame, table_path: str, mes: str) -> DataFrame:
     return stored.where(F.col(PARTITION) == F.lit(mes)).select(*TABLE_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the month as stored after a backfill of 202406;
+# Expected-result SQL (DuckDB) for the month as stored after a backfill of 202406;
 # see ``cleaning.with_clean``.
 BACKFILL_MONTH_SQL = """SELECT DISTINCT * FROM clean_lines WHERE data_competencia = '202406'"""

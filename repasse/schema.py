@@ -1,4 +1,4 @@
-"""Column names, mappings and reference values of the payment exports."""
+"""Column names, mappings and fixed values of the payment exports."""
 
 from __future__ import annotations
 

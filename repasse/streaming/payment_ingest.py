@@ -52,5 +52,5 @@ def start_payment_ingest(
     return writer.start()
 
 
-# Reference SQL (DuckDB) for the final table; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) for the final table; see ``cleaning.with_clean``.
 STREAM_PAYMENT_INGEST_SQL = "SELECT DISTINCT * FROM clean_lines"

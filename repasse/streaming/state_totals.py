@@ -39,6 +39,6 @@ def start_state_totals(
     return writer.start()
 
 
-# Reference SQL (DuckDB) for the final totals; see ``cleaning.with_clean``.
+# Expected-result SQL (DuckDB) for the final totals; see ``cleaning.with_clean``.
 STREAM_STATE_TOTALS_SQL = """SELECT uf, CAST(sum(valor_parcela) AS DECIMAL(20,2)) AS total_pago,
   count(*) AS parcelas FROM clean GROUP BY uf"""

@@ -103,7 +103,7 @@ def start_status_counts(
     return writer.start()
 
 
-# Reference SQL (DuckDB) for the final counts over ``benefit_status_events``.
+# Expected-result SQL (DuckDB) for the final counts over ``benefit_status_events``.
 STREAM_STATUS_DAILY_COUNTS_SQL = """SELECT CAST(timezone('UTC', ocorrido_em) AS DATE) AS dia,
   upper(regexp_replace(situacao, '^\\s+|\\s+$', '', 'g')) AS situacao, count(*) AS eventos
 FROM (SELECT DISTINCT * FROM benefit_status_events) e
