@@ -166,22 +166,31 @@ def top_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_beneficiaries(cleaned(spark, data_dir), 10)
 
 
-def filter_beneficiary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows of the beneficiary with the largest total."""
+def filter_beneficiary(
+    spark: SparkSession, data_dir: str, cpf: str | None = None, nome: str | None = None
+) -> DataFrame:
+    """The cleaned rows of one beneficiary (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    return op.filter_beneficiary(clean, *default_beneficiary(clean))
+    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    return op.filter_beneficiary(clean, *person)
 
 
-def beneficiary_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instalments of the beneficiary with the largest total, in time order."""
+def beneficiary_history(
+    spark: SparkSession, data_dir: str, cpf: str | None = None, nome: str | None = None
+) -> DataFrame:
+    """One beneficiary's instalments in time order (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    return op.beneficiary_history(clean, *default_beneficiary(clean))
+    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    return op.beneficiary_history(clean, *person)
 
 
-def beneficiary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Instalments, total and mean of the beneficiary with the largest total."""
+def beneficiary_summary(
+    spark: SparkSession, data_dir: str, cpf: str | None = None, nome: str | None = None
+) -> DataFrame:
+    """Instalments, total and mean of one beneficiary (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    return op.beneficiary_summary(clean, *default_beneficiary(clean))
+    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    return op.beneficiary_summary(clean, *person)
 
 
 def top_beneficiaries_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,14 +373,16 @@ def _report(spark: SparkSession, job) -> DataFrame:
     return report.main
 
 
-def modular_payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def modular_payment_report(
+    spark: SparkSession, data_dir: str, cpf: str | None = None, nome: str | None = None
+) -> DataFrame:
     """The modular job: returns the cleaned table and writes overall figures,
     the top ten beneficiaries and the history and summary of the
     beneficiary with the largest total."""
     from repasse.plans import reports
 
     raw = payments(spark, data_dir)
-    person = default_beneficiary(cleaned(spark, data_dir))
+    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(cleaned(spark, data_dir))
     return _report(spark, lambda: reports.modular_payment_report(raw, *person))
 
 
