@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from repasse import operators as op
 from repasse.functions.amounts import AMOUNT_TYPE
-from repasse.plans.tables import read_if_exists
+from repasse.plans.tables import read_if_exists, write_partitioned
 from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, LINE_KEY
 from repasse.sources.export_lines import read_payments
 
@@ -99,7 +99,7 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     rows = op.clean_payments(tagged.where(F.col("motivo").isNull()).select(*LINE_KEY, *EXPORT_FIELDS))
     rows = rows.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
     stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
-    _new_clean_lines(rows, stored).write.mode("append").partitionBy(PARTITION).parquet(table_path)
+    write_partitioned(_new_clean_lines(rows, stored), table_path, PARTITION)
 
     bad = tagged.where(F.col("motivo").isNotNull()).select(*LINE_KEY, "motivo")
     held = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
@@ -127,7 +127,7 @@ def build_clean_table(payments: DataFrame, table_path: str) -> DataFrame:
     rows = op.dedup_lines(op.clean_payments(payments)).select(
         *TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION)
     )
-    rows.write.mode("overwrite").partitionBy(PARTITION).parquet(table_path)
+    write_partitioned(rows, table_path, PARTITION, mode="overwrite")
     return read_clean_table(payments.sparkSession, table_path)
 
 
@@ -136,13 +136,7 @@ def backfill_month(payments: DataFrame, table_path: str, mes: str) -> DataFrame:
     months are untouched and running it twice gives the same table.
     Returns the month as stored afterwards."""
     spark = payments.sparkSession
-    (
-        clean_month(payments, mes)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(table_path)
-    )
+    write_partitioned(clean_month(payments, mes), table_path, PARTITION, mode="overwrite", dynamic=True)
     stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
     return stored.where(F.col(PARTITION) == F.lit(mes)).select(*TABLE_COLUMNS)
 

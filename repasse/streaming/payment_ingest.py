@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repasse import operators as op
 from repasse.plans.ingest import CLEAN_TABLE_SCHEMA, PARTITION, TABLE_COLUMNS, month_partitions
-from repasse.plans.tables import read_if_exists
+from repasse.plans.tables import read_if_exists, write_partitioned
 from repasse.schema import LINE_KEY
 
 
@@ -35,7 +35,7 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
         if stored is not None:
             keys = stored.where(month_partitions(months)).select(*LINE_KEY, PARTITION)
             new = rows.join(keys, [*LINE_KEY, PARTITION], "left_anti")
-        new.write.mode("append").partitionBy(PARTITION).parquet(table_path)
+        write_partitioned(new, table_path, PARTITION)
     finally:
         rows.unpersist()
 

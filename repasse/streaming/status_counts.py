@@ -1,11 +1,11 @@
 """Daily counts of benefit status changes from the event stream.
 
-Distinct events are kept in a stored table partitioned by UTC day of
+Distinct events are kept in a stored table partitioned by the UTC month of
 ``ocorrido_em``; it is the stream's memory of which event ids were seen.
 Each micro-batch drops its own copies, appends only event ids the table
-lacks (reading just the day partitions the batch touches) and then rebuilds
-the counts and the late-event side table for those days with dynamic
-partition overwrite.  The result does not depend on arrival order or batch
+lacks (reading just the month partitions the batch touches) and then
+rebuilds the counts and the late-event side table for those months with
+dynamic partition overwrite.  The result does not depend on arrival order or batch
 boundaries, and a batch replayed after a restart changes nothing.  An event
 counts when it arrived at most seven days (168 hours) after it took effect;
 an arrival before it also counts.
@@ -16,73 +16,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DateType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from repasse.functions.periods import utc_day
 from repasse.operators.status import normalize_status
-from repasse.plans.tables import read_if_exists
+from repasse.plans.tables import read_if_exists, write_partitioned
 from repasse.schema import STATUS_EVENTS_SCHEMA
 
 LATENESS_LIMIT = "INTERVAL 7 DAYS"
 
 SEEN_SCHEMA = StructType(
     list(STATUS_EVENTS_SCHEMA.fields)
-    + [StructField("no_prazo", BooleanType()), StructField("dia", DateType())]
+    + [
+        StructField("no_prazo", BooleanType()),
+        StructField("dia", DateType()),
+        StructField("mes", StringType()),
+    ]
 )
+COUNTS_SCHEMA = "dia date, situacao string, eventos bigint, mes string"
 
 
 def on_time() -> Column:
     return F.col("recebido_em") <= F.col("ocorrido_em") + F.expr(LATENESS_LIMIT)
 
 
-def _days_filter(days: list):
-    known = [d for d in days if d is not None]
-    cond = F.col("dia").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("dia").isNull()
+def _months_filter(months: list):
+    known = [m for m in months if m is not None]
+    cond = F.col("mes").isin(known) if known else F.lit(False)
+    if any(m is None for m in months):
+        cond = cond | F.col("mes").isNull()
     return cond
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dia").parquet(path)
-
-
 def process_batch(batch: DataFrame, seen_path: str, counts_path: str, late_path: str) -> None:
     spark = batch.sparkSession
     events = (
         normalize_status(batch.select(*STATUS_EVENTS_SCHEMA.names))
-        .dropDuplicates(["evento_id"])
+        .distinct()
         .withColumn("no_prazo", on_time())
         .withColumn("dia", utc_day("ocorrido_em"))
+        .withColumn("mes", F.date_format("dia", "yyyyMM"))
         .persist()
     )
     try:
-        days = [r[0] for r in events.select("dia").distinct().collect()]
-        if not days:
+        months = [r[0] for r in events.select("mes").distinct().collect()]
+        if not months:
             return
         seen = read_if_exists(spark, seen_path, SEEN_SCHEMA)
         new = events
         if seen is not None:
-            known = seen.where(_days_filter(days)).select("evento_id", "dia")
-            new = events.join(known, ["evento_id", "dia"], "left_anti")
-        new.select(*SEEN_SCHEMA.names).write.mode("append").partitionBy("dia").parquet(seen_path)
+            known = seen.where(_months_filter(months)).select("evento_id", "mes")
+            new = events.join(known, ["evento_id", "mes"], "left_anti")
+        write_partitioned(new.select(*SEEN_SCHEMA.names), seen_path, "mes")
 
-        touched = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(_days_filter(days))
+        touched = spark.read.schema(SEEN_SCHEMA).parquet(seen_path).where(_months_filter(months))
         counts = (
             touched.where(F.col("no_prazo"))
-            .groupBy("dia", "situacao")
+            .groupBy("mes", "dia", "situacao")
             .agg(F.count(F.lit(1)).alias("eventos"))
-            .select("situacao", "eventos", "dia")
+            .select("dia", "situacao", "eventos", "mes")
         )
-        _overwrite_days(counts, counts_path)
-        _overwrite_days(touched.where(~F.col("no_prazo")).drop("no_prazo"), late_path)
+        write_partitioned(counts, counts_path, "mes", mode="overwrite", dynamic=True)
+        late = touched.where(~F.col("no_prazo")).drop("no_prazo")
+        write_partitioned(late, late_path, "mes", mode="overwrite", dynamic=True)
     finally:
         events.unpersist()
 
 
 def read_counts(spark, counts_path: str) -> DataFrame:
-    schema = "situacao string, eventos bigint, dia date"
-    return spark.read.schema(schema).parquet(counts_path).select("dia", "situacao", "eventos")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).select("dia", "situacao", "eventos")
 
 
 def start_status_counts(

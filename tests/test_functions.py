@@ -148,3 +148,14 @@ def test_drop_incomplete_keeps_empty_text(spark):
 
     df = spark.createDataFrame([("", "x"), (" ", "y"), (None, "z"), ("a", None)], "p string, q string")
     assert [tuple(r) for r in drop_incomplete(df).collect()] == [("", "x"), (" ", "y")]
+
+
+def test_header_rule_in_spark_matches_python_on_every_bmp_character(spark):
+    from repasse.functions.text import normalize_header_field
+
+    texts = [f"A{chr(c)}b" for c in range(0x20, 0x10000) if not 0xD800 <= c <= 0xDFFF]
+    texts += ["MÊS COMPETÊNCIA", "Nº Benefício", "A–B", "%%%", "  Valor (R$) ", "ÇÃO_ÉÉ__x", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(normalize_header_field("t")).collect()]
+    mismatches = [(t, g, normalize_column_name(t)) for t, g in zip(texts, got) if g != normalize_column_name(t)]
+    assert mismatches == []

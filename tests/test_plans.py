@@ -50,7 +50,9 @@ def test_per_state_top_limits_rows_before_the_shuffle(spark, data_dir):
 
 def test_reports_have_no_python_evaluation(spark, data_dir):
     for job in (q.global_kpis, q.totals_by_state, q.beneficiary_ranking, q.monthly_kpis_by_state,
-                q.duplicate_payment_suspects, q.field_quality_profile, q.payments_while_blocked):
+                q.duplicate_payment_suspects, q.field_quality_profile, q.payments_while_blocked,
+                q.read_payments, q.validate_export_headers, q.normalize_headers,
+                q.export_file_reconciliation):
         plan = plan_of(job(spark, data_dir))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
 
