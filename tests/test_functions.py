@@ -45,11 +45,17 @@ AMOUNTS = [
 ]
 
 
-def test_to_money_parses_plain_numbers_and_nulls_the_rest(spark):
-    df = spark.createDataFrame([(t,) for t, _ in AMOUNTS], "t string")
-    got = [r[0] for r in df.select(to_money("t")).collect()]
-    assert got == [v for _, v in AMOUNTS]
-    assert df.select(to_money("t")).schema[0].dataType.simpleString() == "decimal(10,2)"
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_to_money_parses_plain_numbers_and_nulls_the_rest(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        df = spark.createDataFrame([(t,) for t, _ in AMOUNTS], "t string")
+        got = [r[0] for r in df.select(to_money("t")).collect()]
+        assert got == [v for _, v in AMOUNTS]
+        assert df.select(to_money("t")).schema[0].dataType.simpleString() == "decimal(10,2)"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_to_money_error_mode_stops_on_invalid_text(spark):
