@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repasse import operators as op
-from repasse.schema import CLEAN_COLUMNS, LINE_KEY
+from repasse.models import anomaly, classifier, clusters, forecast
+from repasse.operators.cleaning import with_amount_point, with_money, with_period_month, with_period_year
+from repasse.plans import ingest, reports, status_tables
+from repasse.schema import CLEAN_COLUMNS, PAYMENTS_SCHEMA, STATUS_EVENTS_SCHEMA
 from repasse.sources import export_lines as lines_src
 from repasse.sources.tables import read_table
+from repasse.storage import new_table_path
+from repasse.streaming.payment_ingest import start_payment_ingest
+from repasse.streaming.sources import stream_parquet
+from repasse.streaming.state_totals import start_state_totals
+from repasse.streaming.status_counts import read_counts, start_status_counts
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,29 +90,21 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decimal_comma_to_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payments row's amount text beside the same text with commas turned into points."""
-    from repasse.operators.cleaning import with_amount_point
-
     return with_amount_point(payments(spark, data_dir))
 
 
 def to_money(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payments row's amount text beside its parsed decimal(10,2) value (null when invalid)."""
-    from repasse.operators.cleaning import with_money
-
     return with_money(payments(spark, data_dir))
 
 
 def period_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payments row's accounting month beside its first four characters."""
-    from repasse.operators.cleaning import with_period_year
-
     return with_period_year(payments(spark, data_dir))
 
 
 def period_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payments row's accounting month beside its characters five and six."""
-    from repasse.operators.cleaning import with_period_month
-
     return with_period_month(payments(spark, data_dir))
 
 
@@ -343,9 +343,6 @@ def export_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def benefit_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One validity interval per distinct status event, written as a history
     table and returned as stored."""
-    from repasse.plans import status_tables
-    from repasse.storage import new_table_path
-
     return status_tables.write_status_history(
         status_events(spark, data_dir), new_table_path(spark, "status_history")
     )
@@ -366,7 +363,6 @@ def payments_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, job) -> DataFrame:
-    from repasse.storage import new_table_path
 
     report = job()
     report.write(new_table_path(spark, "reports"))
@@ -379,8 +375,6 @@ def modular_payment_report(
     """The modular job: returns the cleaned table and writes overall figures,
     the top ten beneficiaries and the history and summary of the
     beneficiary with the largest total."""
-    from repasse.plans import reports
-
     raw = payments(spark, data_dir)
     person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(cleaned(spark, data_dir))
     return _report(spark, lambda: reports.modular_payment_report(raw, *person))
@@ -388,23 +382,16 @@ def modular_payment_report(
 
 def state_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI job: names normalized, flat cleaning; returns the top ten states and writes its side reports."""
-    from repasse.plans import reports
-
     return _report(spark, lambda: reports.state_kpi_report(payments(spark, data_dir)))
 
 
 def exploratory_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory job: flat cleaning; returns all state totals and writes its side reports."""
-    from repasse.plans import reports
-
     return _report(spark, lambda: reports.exploratory_kpi_report(payments(spark, data_dir)))
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the export lines into a fresh cleaned table partitioned by month (rejects and incomplete lines quarantined) and returns it."""
-    from repasse.plans import ingest
-    from repasse.storage import new_table_path
-
     table = new_table_path(spark, "clean_payments")
     quarantine = new_table_path(spark, "quarantine")
     return ingest.ingest_export_files(export_lines(spark, data_dir), table, quarantine).loaded
@@ -413,9 +400,6 @@ def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_month(spark: SparkSession, data_dir: str, mes: str = "202406") -> DataFrame:
     """Builds a cleaned table, rebuilds month ``mes`` from all files and
     returns that month as stored."""
-    from repasse.plans import ingest
-    from repasse.storage import new_table_path
-
     table = new_table_path(spark, "clean_payments")
     raw = payments(spark, data_dir)
     ingest.build_clean_table(raw, table)
@@ -424,8 +408,6 @@ def backfill_month(spark: SparkSession, data_dir: str, mes: str = "202406") -> D
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payment lines failing validation, with the first failed rule, written as a quarantine table."""
-    from repasse.storage import new_table_path
-
     path = new_table_path(spark, "quarantine")
     op.quarantine_bad_rows(payments(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
@@ -434,9 +416,6 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def benefit_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events in two overlapping batches (arrivals before 2024,
     then all events) into a fresh current-status table."""
-    from repasse.plans import status_tables
-    from repasse.storage import new_table_path
-
     path = new_table_path(spark, "status_current")
     events = status_events(spark, data_dir)
     status_tables.merge_status_events(events.where(F.col("recebido_em") < F.lit("2024-01-01").cast("timestamp")), path)
@@ -454,26 +433,15 @@ def _table_file(data_dir: str, name: str) -> str:
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the payments table into a fresh cleaned table (one row per
     line) and returns it."""
-    from repasse.plans.ingest import read_clean_table
-    from repasse.schema import PAYMENTS_SCHEMA
-    from repasse.storage import new_table_path
-    from repasse.streaming.payment_ingest import start_payment_ingest
-    from repasse.streaming.sources import stream_parquet
-
     table = new_table_path(spark, "stream_clean_payments")
     stream = stream_parquet(spark, _table_file(data_dir, "payments"), PAYMENTS_SCHEMA)
     start_payment_ingest(stream, table, new_table_path(spark, "stream_checkpoints")).awaitTermination()
-    return read_clean_table(spark, table)
+    return ingest.read_clean_table(spark, table)
 
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the payments table through running state totals and returns
     the final totals."""
-    from repasse.schema import PAYMENTS_SCHEMA
-    from repasse.storage import new_table_path
-    from repasse.streaming.sources import stream_parquet
-    from repasse.streaming.state_totals import start_state_totals
-
     table = new_table_path(spark, "stream_state_totals")
     stream = stream_parquet(spark, _table_file(data_dir, "payments"), PAYMENTS_SCHEMA)
     start_state_totals(stream, table, new_table_path(spark, "stream_checkpoints")).awaitTermination()
@@ -483,11 +451,6 @@ def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the status events through daily counts per status (late
     events to a side table) and returns the final counts."""
-    from repasse.schema import STATUS_EVENTS_SCHEMA
-    from repasse.storage import new_table_path
-    from repasse.streaming.sources import stream_parquet
-    from repasse.streaming.status_counts import read_counts, start_status_counts
-
     base = new_table_path(spark, "stream_status_counts")
     stream = stream_parquet(spark, _table_file(data_dir, "benefit_status_events"), STATUS_EVENTS_SCHEMA)
     start_status_counts(
@@ -502,12 +465,9 @@ def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def irregular_payment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on audit verdicts, store the model and its out-of-fold AUC
     under the storage root, and return a score for every payment line."""
-    from repasse.models.classifier import train_and_score
-    from repasse.storage import new_table_path
-
     history = op.status_history(status_events(spark, data_dir))
     base = new_table_path(spark, "irregular_payment_classifier")
-    result = train_and_score(
+    result = classifier.train_and_score(
         payments(spark, data_dir),
         read_table(spark, data_dir, "audit_findings"),
         municipalities(spark, data_dir),
@@ -522,21 +482,15 @@ def irregular_payment_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unsupervised score in [0, 1) per distinct payment line, with its components."""
-    from repasse.models.anomaly import payment_anomaly_scores as score
-
     history = op.status_history(status_events(spark, data_dir))
-    return score(payments(spark, data_dir), municipalities(spark, data_dir), history)
+    return anomaly.payment_anomaly_scores(payments(spark, data_dir), municipalities(spark, data_dir), history)
 
 
 def monthly_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast totals per state for the three months after the last month paid."""
-    from repasse.models.forecast import monthly_total_forecast as forecast
-
-    return forecast(cleaned(spark, data_dir), horizon=3)
+    return forecast.monthly_total_forecast(cleaned(spark, data_dir), horizon=3)
 
 
 def municipality_payment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities grouped by payment profile with k-means."""
-    from repasse.models.clusters import municipality_payment_clusters as clusters
-
-    return clusters(cleaned(spark, data_dir), municipalities(spark, data_dir))
+    return clusters.municipality_payment_clusters(cleaned(spark, data_dir), municipalities(spark, data_dir))
