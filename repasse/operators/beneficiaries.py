@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE
-from repasse.functions.periods import is_valid_period, period_index
+from repasse.functions.periods import is_valid_period, period_from_index, period_index
 from repasse.operators.cleaning import exact_mean_sql
 from repasse.schema import BENEFICIARY
 
@@ -107,26 +107,32 @@ def beneficiary_running_totals(clean: DataFrame) -> DataFrame:
     return monthly.withColumn("acumulado", F.sum("total_mes").over(running).cast(SUM_TYPE))
 
 
+def _paid_months(clean: DataFrame) -> DataFrame:
+    """One row per beneficiary and valid month paid, with the month number
+    (min/max over integers stay hash aggregations) and the rows that month."""
+    return (
+        _valid_months(clean)
+        .groupBy(CPF, NOME, period_index("data_competencia").alias("idx"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def beneficiary_payment_gaps(clean: DataFrame) -> DataFrame:
     """Per beneficiary: first and last valid month paid, months paid, months
     without payment inside that span, and rows."""
-    per_month = _valid_months(clean).groupBy(CPF, NOME, "data_competencia").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    spans = per_month.groupBy(CPF, NOME).agg(
-        F.min("data_competencia").alias("primeiro_mes"),
-        F.max("data_competencia").alias("ultimo_mes"),
+    spans = _paid_months(clean).groupBy(CPF, NOME).agg(
+        F.min("idx").alias("primeiro"),
+        F.max("idx").alias("ultimo"),
         F.count(F.lit(1)).alias("meses_pagos"),
         F.sum("n").alias("parcelas"),
     )
-    span_months = period_index("ultimo_mes") - period_index("primeiro_mes") + 1
     return spans.select(
         CPF,
         NOME,
-        "primeiro_mes",
-        "ultimo_mes",
+        period_from_index(F.col("primeiro")).alias("primeiro_mes"),
+        period_from_index(F.col("ultimo")).alias("ultimo_mes"),
         "meses_pagos",
-        (span_months - F.col("meses_pagos")).cast("bigint").alias("meses_sem_pagamento"),
+        (F.col("ultimo") - F.col("primeiro") + 1 - F.col("meses_pagos")).cast("bigint").alias("meses_sem_pagamento"),
         "parcelas",
     )
 
@@ -135,29 +141,24 @@ def beneficiary_entries_exits(clean: DataFrame) -> DataFrame:
     """Per valid accounting month: beneficiaries paid (``ativos``), those
     whose first month it is (``entradas``) and those whose last month it is
     (``saidas``; 0 for the latest month, whose future is unseen)."""
-    paid = _valid_months(clean).groupBy(CPF, NOME, "data_competencia").agg(F.count(F.lit(1)).alias("n"))
-    spans = paid.groupBy(CPF, NOME).agg(
-        F.min("data_competencia").alias("primeiro"), F.max("data_competencia").alias("ultimo")
-    )
-    active = paid.groupBy("data_competencia").agg(F.count(F.lit(1)).alias("ativos"))
-    entries = spans.groupBy(F.col("primeiro").alias("data_competencia")).agg(
-        F.count(F.lit(1)).alias("entradas")
-    )
-    exits = spans.groupBy(F.col("ultimo").alias("data_competencia")).agg(
-        F.count(F.lit(1)).alias("saidas_brutas")
-    )
+    paid = _paid_months(clean)
+    spans = paid.groupBy(CPF, NOME).agg(F.min("idx").alias("primeiro"), F.max("idx").alias("ultimo"))
+    active = paid.groupBy("idx").agg(F.count(F.lit(1)).alias("ativos"))
+    entries = spans.groupBy(F.col("primeiro").alias("idx")).agg(F.count(F.lit(1)).alias("entradas"))
+    exits = spans.groupBy(F.col("ultimo").alias("idx")).agg(F.count(F.lit(1)).alias("saidas_brutas"))
     latest = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One row per month: the un-keyed window below runs over a few dozen rows.
+    # One row per calendar month: the un-keyed window below runs over a few
+    # dozen rows.
     months = (
-        active.join(entries, "data_competencia", "left")
-        .join(exits, "data_competencia", "left")
-        .withColumn("ultimo_mes", F.max("data_competencia").over(latest))
+        active.join(entries, "idx", "left")
+        .join(exits, "idx", "left")
+        .withColumn("ultimo_idx", F.max("idx").over(latest))
     )
     return months.select(
-        "data_competencia",
+        period_from_index(F.col("idx")).alias("data_competencia"),
         "ativos",
         F.coalesce("entradas", F.lit(0)).cast("bigint").alias("entradas"),
-        F.when(F.col("data_competencia") == F.col("ultimo_mes"), F.lit(0))
+        F.when(F.col("idx") == F.col("ultimo_idx"), F.lit(0))
         .otherwise(F.coalesce("saidas_brutas", F.lit(0)))
         .cast("bigint")
         .alias("saidas"),
