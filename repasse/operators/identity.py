@@ -4,7 +4,9 @@ Beneficiaries (CPF, name) and usable social ids form a bipartite graph; an
 identity is a connected component.  Components are found by min-label
 propagation: every social id starts with its own value as label, every
 beneficiary takes the smallest label of its ids, every id the smallest label
-of its beneficiaries, until nothing changes.  Each round is two map-side
+of its beneficiaries and then the label of its label (pointer jumping, so a
+long chain closes in a number of rounds that grows with the logarithm of its
+length), until nothing changes.  Each round is two map-side
 combined aggregations and two joins over the distinct edges; lineage is cut
 by a reliable checkpoint every round, so long chains stay cheap to plan
 and a lost executor never forces a recomputation from the payments.
@@ -37,8 +39,14 @@ def beneficiary_identity_resolution(clean: DataFrame) -> DataFrame:
     labels = reliable_checkpoint(links.select("nis").distinct().withColumn("label", F.col("nis")))
     while True:
         person = links.join(labels, "nis").groupBy(*PERSON).agg(F.min("label").alias("label"))
+        spread = links.join(person, PERSON).groupBy("nis").agg(F.min("label").alias("label"))
+        # Pointer jumping: an id also takes the label of its label, which is
+        # an id of the same identity, so long chains close in few rounds.
+        hop = spread.select(F.col("nis").alias("via"), F.col("label").alias("via_label"))
         updated = reliable_checkpoint(
-            links.join(person, PERSON).groupBy("nis").agg(F.min("label").alias("label"))
+            spread.join(hop, spread["label"] == hop["via"], "left").select(
+                "nis", F.least("label", F.coalesce("via_label", "label")).alias("label")
+            )
         )
         changed = (
             updated.alias("n")

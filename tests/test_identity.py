@@ -57,13 +57,13 @@ def test_long_chain_resolves_to_one_identity(spark):
     # A made-up chain: person i shares id i with person i-1 and id i+1 with
     # person i+1, so labels must travel the whole chain.
     rows = []
-    for i in range(12):
+    for i in range(40):
         nis_a = f"{10000000000 + i:011d}"
         nis_b = f"{10000000000 + i + 1:011d}"
         rows.append(("***.000.000-**", f"PESSOA {i}", nis_a))
         rows.append(("***.000.000-**", f"PESSOA {i}", nis_b))
     df = spark.createDataFrame(rows, "cpf_favorecido string, nome_favorecido string, nis_favorecido string")
     got = op.beneficiary_identity_resolution(df).collect()
-    assert len(got) == 12
+    assert len(got) == 40
     assert {r.componente for r in got} == {10000000000}
-    assert {r.tamanho for r in got} == {12}
+    assert {r.tamanho for r in got} == {40}
