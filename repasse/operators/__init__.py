@@ -8,6 +8,7 @@ from repasse.operators.beneficiaries import (
     beneficiary_running_totals,
     beneficiary_summary,
     filter_beneficiary,
+    largest_beneficiary,
     top_beneficiaries,
     top_beneficiaries_by_state,
 )

@@ -43,6 +43,14 @@ def top_beneficiaries(clean: DataFrame, n: int = 10) -> DataFrame:
     return beneficiary_ranking(clean).limit(n)
 
 
+def largest_beneficiary(clean: DataFrame) -> tuple[str, str]:
+    """The (CPF, name) with the largest total, ties by CPF then name; used
+    when a person-level report is run without naming anyone.  One row
+    reaches the driver."""
+    row = top_beneficiaries(clean, 1).first()
+    return (row[CPF], row[NOME]) if row else ("", "")
+
+
 def beneficiary_history(clean: DataFrame, cpf: str, nome: str) -> DataFrame:
     """One beneficiary's rows by year, month, reference month and amount."""
     return filter_beneficiary(clean, cpf, nome).orderBy(

@@ -7,6 +7,7 @@ input is read once per job instead of once per report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -25,17 +26,32 @@ class Report:
     side: dict[str, DataFrame] = field(default_factory=dict)
 
     def write(self, path: str) -> None:
-        """Write every side report as ``<path>/<name>`` (Parquet)."""
-        for name, df in self.side.items():
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+        """Write every side report as ``<path>/<name>`` (Parquet).
 
+        The reports are independent small jobs over the same persisted
+        table; they are submitted from separate threads so Spark runs them
+        concurrently instead of leaving executors idle between them.
+        """
+        if not self.side:
+            return
+        with ThreadPoolExecutor(max_workers=len(self.side)) as pool:
+            futures = [
+                pool.submit(df.write.mode("overwrite").parquet, f"{path}/{name}")
+                for name, df in self.side.items()
+            ]
+            for f in futures:
+                f.result()
 
-def modular_payment_report(payments: DataFrame, cpf: str, nome: str) -> Report:
+
+def modular_payment_report(payments: DataFrame, cpf: str | None = None, nome: str | None = None) -> Report:
     """Clean the export, then overall figures, the top ten beneficiaries and
-    the history and summary of one person.  The main result is the cleaned
-    table itself (copies and null amounts kept)."""
+    the history and summary of one person (by default the beneficiary with
+    the largest total).  The main result is the cleaned table itself (copies
+    and null amounts kept)."""
     spark = payments.sparkSession
     clean = persist_table(op.clean_payments(payments).select(*CLEAN_COLUMNS), new_table_path(spark, "clean"))
+    if cpf is None or nome is None:
+        cpf, nome = op.largest_beneficiary(clean)
     return Report(
         main=clean,
         side={

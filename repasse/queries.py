@@ -56,8 +56,7 @@ def status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_beneficiary(clean: DataFrame) -> tuple[str, str]:
     """The beneficiary with the largest total (ties by CPF, name), used when
     a person-level job is run without naming one."""
-    row = op.top_beneficiaries(clean, 1).first()
-    return (row["cpf_favorecido"], row["nome_favorecido"]) if row else ("", "")
+    return op.largest_beneficiary(clean)
 
 
 # Sources and cleaning steps ----------------------------------------------
@@ -376,8 +375,7 @@ def modular_payment_report(
     the top ten beneficiaries and the history and summary of the
     beneficiary with the largest total."""
     raw = payments(spark, data_dir)
-    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(cleaned(spark, data_dir))
-    return _report(spark, lambda: reports.modular_payment_report(raw, *person))
+    return _report(spark, lambda: reports.modular_payment_report(raw, cpf, nome))
 
 
 def state_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
