@@ -35,6 +35,7 @@ from repasse.operators.exports import (
     validate_export_headers,
 )
 from repasse.operators.geography import (
+    beneficiary_municipality_moves,
     municipality_name_mismatch,
     per_capita_by_municipality,
     totals_by_municipality,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE
+from repasse.functions.periods import is_valid_period, period_from_index, period_index
 from repasse.functions.text import strip_accents
 from repasse.operators.joins import broadcast_if_small
 
@@ -99,6 +100,33 @@ def municipality_name_mismatch(clean: DataFrame, municipalities: DataFrame) -> D
     )
 
 
+def beneficiary_municipality_moves(clean: DataFrame) -> DataFrame:
+    """Beneficiaries paid in two or more municipality codes over valid
+    accounting months: one row per beneficiary and code with the first and
+    last month paid there, the rows, and how many codes the beneficiary has.
+
+    Rows are folded to (beneficiary, code) first; the count of codes per
+    beneficiary is a second aggregation joined back on the beneficiary, so
+    no step holds more than one beneficiary's codes.
+    """
+    person = ["cpf_favorecido", "nome_favorecido"]
+    idx = period_index("data_competencia")
+    places = (
+        clean.where(is_valid_period("data_competencia"))
+        .groupBy(*person, CODE)
+        .agg(F.min(idx).alias("primeiro"), F.max(idx).alias("ultimo"), F.count(F.lit(1)).alias("parcelas"))
+    )
+    movers = places.groupBy(*person).agg(F.count(F.lit(1)).alias("municipios")).where(F.col("municipios") >= 2)
+    return places.join(movers, person, "inner").select(
+        *person,
+        CODE,
+        period_from_index(F.col("primeiro")).alias("primeiro_mes"),
+        period_from_index(F.col("ultimo")).alias("ultimo_mes"),
+        "parcelas",
+        "municipios",
+    )
+
+
 def totals_rollup_state_municipality(clean: DataFrame) -> DataFrame:
     """Rows and totals per (state, municipality), per state and overall, in
     one aggregation (``ROLLUP``), labelled by ``nivel``."""
@@ -147,6 +175,18 @@ FROM clean c JOIN municipalities m ON m.codigo_siafi = c.codigo_municipio
 WHERE c.nome_municipio <> m.nome
 GROUP BY c.codigo_municipio, c.nome_municipio, m.nome"""
 
+BENEFICIARY_MUNICIPALITY_MOVES_SQL = """WITH v AS (
+  SELECT * FROM clean
+  WHERE regexp_matches(data_competencia, '^[0-9]{4}(0[1-9]|1[0-2])$')),
+places AS (
+  SELECT cpf_favorecido, nome_favorecido, codigo_municipio, min(data_competencia) AS primeiro_mes,
+    max(data_competencia) AS ultimo_mes, count(*) AS parcelas
+  FROM v GROUP BY cpf_favorecido, nome_favorecido, codigo_municipio),
+movers AS (
+  SELECT cpf_favorecido, nome_favorecido, count(*) AS municipios FROM places
+  GROUP BY cpf_favorecido, nome_favorecido HAVING count(*) >= 2)
+SELECT p.*, m.municipios FROM places p JOIN movers m USING (cpf_favorecido, nome_favorecido)"""
+
 TOTALS_ROLLUP_STATE_MUNICIPALITY_SQL = """SELECT 'municipio' AS nivel, uf, codigo_municipio, count(*) AS parcelas,
   CAST(sum(valor_parcela) AS DECIMAL(20,2)) AS total FROM clean GROUP BY uf, codigo_municipio
 UNION ALL

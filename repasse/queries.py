@@ -298,6 +298,12 @@ def municipality_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.municipality_name_mismatch(cleaned(spark, data_dir), municipalities(spark, data_dir))
 
 
+def beneficiary_municipality_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beneficiaries paid in two or more municipality codes, one row per code
+    with the first and last month paid there."""
+    return op.beneficiary_municipality_moves(cleaned(spark, data_dir))
+
+
 def totals_rollup_state_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and amount per municipality, per state and overall, labelled by level."""
     return op.totals_rollup_state_municipality(cleaned(spark, data_dir))
