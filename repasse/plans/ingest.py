@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -97,9 +98,16 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     tagged = parsed.withColumn("motivo", reason)
 
     rows = op.clean_payments(tagged.where(F.col("motivo").isNull()).select(*LINE_KEY, *EXPORT_FIELDS))
-    rows = rows.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
-    stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
-    write_partitioned(_new_clean_lines(rows, stored), table_path, PARTITION)
+    # Kept for the two actions below (listing months, writing) so lines are
+    # parsed once; a lost executor recomputes its blocks from the input.
+    rows = rows.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
+        write_partitioned(_new_clean_lines(rows, stored), table_path, PARTITION)
+    finally:
+        rows.unpersist()
 
     bad = tagged.where(F.col("motivo").isNotNull()).select(*LINE_KEY, "motivo")
     held = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
