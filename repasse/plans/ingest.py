@@ -131,11 +131,12 @@ def clean_month(payments: DataFrame, mes: str) -> DataFrame:
 
 
 def build_clean_table(payments: DataFrame, table_path: str) -> DataFrame:
-    """Write the whole cleaned table (distinct lines, all months)."""
+    """Write the whole cleaned table (distinct lines, all months) at a new
+    ``table_path``."""
     rows = op.dedup_lines(op.clean_payments(payments)).select(
         *TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION)
     )
-    write_partitioned(rows, table_path, PARTITION, mode="overwrite")
+    write_partitioned(rows, table_path, PARTITION, mode="errorifexists")
     return read_clean_table(payments.sparkSession, table_path)
 
 

@@ -36,7 +36,7 @@ class Report:
             return
         with ThreadPoolExecutor(max_workers=len(self.side)) as pool:
             futures = [
-                pool.submit(df.write.mode("overwrite").parquet, f"{path}/{name}")
+                pool.submit(df.write.parquet, f"{path}/{name}")
                 for name, df in self.side.items()
             ]
             for f in futures:

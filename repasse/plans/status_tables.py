@@ -40,5 +40,5 @@ def write_status_history(events: DataFrame, table_path: str) -> DataFrame:
     """Write the validity history (one interval per distinct event) and
     return it as stored."""
     history = op.status_history(events)
-    history.write.mode("overwrite").parquet(table_path)
+    history.write.parquet(table_path)
     return events.sparkSession.read.schema(history.schema).parquet(table_path)

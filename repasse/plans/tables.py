@@ -18,13 +18,14 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def persist_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet and return a DataFrame reading it back.
+    """Write ``df`` once as Parquet at a new ``path`` and return a DataFrame
+    reading it back.
 
     Reports that reuse one cleaned table read this copy: each reads only the
     columns it needs, and a lost executor re-reads files instead of
     recomputing the cleaning from the raw input.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

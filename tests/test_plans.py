@@ -31,6 +31,7 @@ def test_cleaning_pushes_null_filters_into_the_scan(spark, data_dir):
 
 
 def test_person_filter_reaches_the_scan(spark, data_dir):
+    # A made-up masked CPF and name; only the plan is inspected.
     df = op.filter_beneficiary(q.cleaned(spark, data_dir), "***.000.000-**", "X")
     plan = plan_of(df)
     assert "EqualTo(cpf_favorecido,***.000.000-**)" in plan
