@@ -79,8 +79,7 @@ def approx_top_beneficiaries(clean: DataFrame, n: int = 10) -> DataFrame:
     """
     totals = clean.groupBy("cpf_favorecido", "nome_favorecido").agg(F.sum(V).alias("total"))
     return (
-        totals.where(F.col("total").isNotNull())
-        .orderBy(F.col("total").desc(), "cpf_favorecido", "nome_favorecido")
+        totals.orderBy(F.col("total").desc_nulls_last(), "cpf_favorecido", "nome_favorecido")
         .limit(n)
         .select("cpf_favorecido", "nome_favorecido", F.col("total").cast("double").alias("valor_estimado"))
     )
@@ -187,8 +186,8 @@ FROM clean WHERE valor_parcela IS NOT NULL GROUP BY uf"""
 
 APPROX_TOP_BENEFICIARIES_SQL = """SELECT cpf_favorecido, nome_favorecido,
   CAST(sum(valor_parcela) AS DOUBLE) AS valor_estimado
-FROM clean GROUP BY cpf_favorecido, nome_favorecido HAVING sum(valor_parcela) IS NOT NULL
-ORDER BY sum(valor_parcela) DESC, cpf_favorecido, nome_favorecido LIMIT 10"""
+FROM clean GROUP BY cpf_favorecido, nome_favorecido
+ORDER BY sum(valor_parcela) DESC NULLS LAST, cpf_favorecido, nome_favorecido LIMIT 10"""
 
 PAYMENT_CONCENTRATION_GINI_BY_STATE_SQL = """WITH t AS (
   SELECT uf, CAST(sum(valor_parcela) AS DOUBLE) AS x FROM clean
