@@ -3,14 +3,10 @@ concentration, sketches and audit samples."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repasse.functions.amounts import AMOUNT_TYPE
-from repasse.runtime import ship_package
 
 V = "valor_parcela"
 
@@ -107,42 +103,14 @@ def audit_sample_by_state(clean_with_lines: DataFrame, fraction: float = 0.01, s
     )
 
 
-def _rank_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per range partition and state: count, sum and sum of local rank x value.
-
-    Rows arrive sorted by (state, value) within the partition.
-    """
-    acc: dict[str, list[float]] = {}
-    pid = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pid = int(pdf["pid"].iloc[0])
-        for uf, grp in pdf.groupby("uf", sort=False):
-            cnt, total, weighted = acc.get(uf, [0, 0.0, 0.0])
-            x = grp["x"].to_numpy(dtype="float64")
-            ranks = cnt + 1 + pd.RangeIndex(len(x)).to_numpy()
-            acc[uf] = [cnt + len(x), total + float(x.sum()), weighted + float((ranks * x).sum())]
-    if acc:
-        yield pd.DataFrame(
-            {
-                "pid": [pid] * len(acc),
-                "uf": list(acc.keys()),
-                "cnt": [v[0] for v in acc.values()],
-                "soma": [v[1] for v in acc.values()],
-                "ponderada": [v[2] for v in acc.values()],
-            }
-        )
-
-
 def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
     """Gini coefficient of beneficiary totals within each state.
 
     With totals sorted ascending, sum |x_i - x_j| over ordered pairs equals
     2 * sum_i (2i - n - 1) x_i.  Ranks come from a range-partitioned sort on
-    (state, total): each partition ranks its slice locally and a small
-    per-partition summary adds the offsets, so a state with a third of all
-    beneficiaries is still spread over many tasks.
+    (state, total): each range slice of a state is ranked locally, a small
+    per-slice summary adds the counts of the earlier slices, so a state with
+    a third of all beneficiaries is still spread over many tasks.
     """
     totals = (
         clean.groupBy("uf", "cpf_favorecido", "nome_favorecido")
@@ -150,17 +118,19 @@ def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
         .where(F.col("total").isNotNull())
         .select("uf", F.col("total").cast("double").alias("x"))
     )
-    ranked = (
-        totals.repartitionByRange("uf", "x")
-        .sortWithinPartitions("uf", "x")
-        .withColumn("pid", F.spark_partition_id())
-    )
-    ship_package(clean.sparkSession)
-    parts = ranked.mapInPandas(
-        _rank_sums, "pid int, uf string, cnt long, soma double, ponderada double"
+    sliced = totals.repartitionByRange("uf", "x").withColumn("fatia", F.spark_partition_id())
+    local_rank = F.row_number().over(Window.partitionBy("fatia", "uf").orderBy("x"))
+    slices = (
+        sliced.withColumn("r", local_rank)
+        .groupBy("fatia", "uf")
+        .agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.sum("x").alias("soma"),
+            F.sum(F.col("r") * F.col("x")).alias("ponderada"),
+        )
     )
-    earlier = Window.partitionBy("uf").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    with_offset = parts.withColumn("offset", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
+    earlier = Window.partitionBy("uf").orderBy("fatia").rowsBetween(Window.unboundedPreceding, -1)
+    with_offset = slices.withColumn("offset", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)))
     per_state = with_offset.groupBy("uf").agg(
         F.sum("cnt").alias("n"),
         F.sum("soma").alias("s"),
