@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repasse.functions.amounts import decimal_comma_to_point, to_money
 from repasse.functions.periods import period_month, period_year
 from repasse.functions.text import normalize_column_name
-from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, LINE_KEY, MODULAR_FIELDS, MODULAR_NAMES
+from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, MODULAR_FIELDS, MODULAR_NAMES
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = MODULAR_NAMES) -> DataFrame:
