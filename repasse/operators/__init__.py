@@ -69,6 +69,7 @@ from repasse.operators.status import (
 from repasse.operators.timeseries import (
     month_over_month_by_state,
     monthly_kpis_by_state,
+    reference_month_backlog,
     retroactive_payments_summary,
     state_month_pivot,
 )

@@ -108,6 +108,26 @@ def retroactive_payments_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def reference_month_backlog(clean: DataFrame) -> DataFrame:
+    """Per valid accounting month and valid reference month not after it:
+    the lag in months, rows, amount and distinct beneficiaries.  It shows
+    how much each month's payroll settles earlier months."""
+    comp, ref = period_index("data_competencia"), period_index("data_referencia")
+    rows = clean.where(
+        is_valid_period("data_competencia") & is_valid_period("data_referencia") & (ref <= comp)
+    )
+    pairs = rows.groupBy(
+        "data_competencia", "data_referencia", "cpf_favorecido", "nome_favorecido"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(V).alias("s"))
+    return pairs.groupBy("data_competencia", "data_referencia").agg(
+        F.sum("n").alias("parcelas"),
+        F.sum("s").cast(SUM_TYPE).alias("total"),
+        F.count(F.lit(1)).alias("beneficiarios"),
+    ).withColumn(
+        "meses_atraso", (period_index("data_competencia") - period_index("data_referencia")).cast("int")
+    ).select("data_competencia", "data_referencia", "meses_atraso", "parcelas", "total", "beneficiarios")
+
+
 # Expected-result SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
 
 MEAN = exact_mean_sql("valor_parcela")
@@ -148,3 +168,12 @@ RETROACTIVE_PAYMENTS_SUMMARY_SQL = f"""SELECT CAST(lag AS INTEGER) AS meses_atra
 FROM (SELECT *, {_IDX.format(c='data_competencia')} - {_IDX.format(c='data_referencia')} AS lag
   FROM clean WHERE {_VALID.format(c='data_competencia')} AND {_VALID.format(c='data_referencia')}) t
 WHERE lag > 0 GROUP BY lag"""
+
+REFERENCE_MONTH_BACKLOG_SQL = f"""SELECT data_competencia, data_referencia,
+  CAST({_IDX.format(c='data_competencia')} - {_IDX.format(c='data_referencia')} AS INTEGER) AS meses_atraso,
+  count(*) AS parcelas, CAST(sum(valor_parcela) AS DECIMAL(20,2)) AS total,
+  count(DISTINCT (cpf_favorecido, nome_favorecido)) AS beneficiarios
+FROM clean
+WHERE {_VALID.format(c='data_competencia')} AND {_VALID.format(c='data_referencia')}
+  AND {_IDX.format(c='data_referencia')} <= {_IDX.format(c='data_competencia')}
+GROUP BY data_competencia, data_referencia"""

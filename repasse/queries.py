@@ -240,6 +240,12 @@ def retroactive_payments_summary(spark: SparkSession, data_dir: str) -> DataFram
     return op.retroactive_payments_summary(cleaned(spark, data_dir))
 
 
+def reference_month_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accounting month, rows, amount and beneficiaries by the reference
+    month they settle."""
+    return op.reference_month_backlog(cleaned(spark, data_dir))
+
+
 def amount_distribution_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of amounts per state in bands of 100."""
     return op.amount_distribution_by_state(cleaned(spark, data_dir))
