@@ -41,10 +41,15 @@ def _unquote(field: Column) -> Column:
 
 
 def split_fields(text: Column | str) -> Column:
-    """Array of the line's fields, unquoted, empty ones null."""
+    """Array of the line's fields, unquoted, empty ones null.
+
+    Most lines hold no quote at all; they take a plain split on ';', and
+    only lines with a quote pay for the quote-aware split and unquoting.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    raw = F.split(col, SEPARATOR_OUTSIDE_QUOTES, -1)
-    return F.transform(raw, lambda x: _unquote(x))
+    plain = F.transform(F.split(col, ";", -1), lambda x: F.nullif(x, F.lit("")))
+    quoted = F.transform(F.split(col, SEPARATOR_OUTSIDE_QUOTES, -1), lambda x: _unquote(x))
+    return F.when(col.contains('"'), quoted).otherwise(plain)
 
 
 def read_payments(lines: DataFrame) -> DataFrame:
