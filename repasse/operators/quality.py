@@ -16,8 +16,9 @@ def _exact_member(c, values: list[str]):
     return F.coalesce(F.col(c).isin(values), F.lit(False))
 
 
-def _field_is_invalid(field: str):
-    """Column deciding whether a non-empty value of ``field`` breaks its format."""
+def _format_breaks() -> dict:
+    """Per export field, a column deciding whether a non-empty value breaks
+    the field's format."""
     v = F.col("valor")
     clean_text = ~v.startswith(" ") & ~v.endswith(" ") & ~v.contains("  ") & (v == F.upper(v))
     rules = {
@@ -31,7 +32,7 @@ def _field_is_invalid(field: str):
         "nome_favorecido": ~clean_text,
         "valor_parcela": to_money(v).isNull(),
     }
-    return rules[field]
+    return rules
 
 
 def field_quality_profile(payments: DataFrame) -> DataFrame:
@@ -50,9 +51,11 @@ def field_quality_profile(payments: DataFrame) -> DataFrame:
     ).select("p.coluna", "p.valor")
     distinct_values = pairs.groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("valor").isNotNull() & (F.regexp_replace("valor", r"^\s+|\s+$", "") == "")
-    invalid = F.lit(False)
+    rules = _format_breaks()
+    invalid = None
     for field in EXPORT_FIELDS:
-        invalid = F.when(F.col("coluna") == field, _field_is_invalid(field)).otherwise(invalid)
+        test = F.col("coluna") == field
+        invalid = F.when(test, rules[field]) if invalid is None else invalid.when(test, rules[field])
     classified = distinct_values.select(
         "coluna",
         "n",
