@@ -15,10 +15,13 @@ def amount_distribution_by_state(clean: DataFrame, width: int = 100) -> DataFram
     """Rows and total per state and band of ``width``: the band of an amount
     is the largest multiple of ``width`` not above it (-650 is in -700)."""
     band = (F.floor(F.col(V) / F.lit(width)) * F.lit(width)).cast("bigint")
+    # Null amounts fall in a null band, dropped after aggregating: a filter
+    # on the amount before it would be pushed under the cleaning projection
+    # and parse every amount twice.
     return (
-        clean.where(F.col(V).isNotNull())
-        .groupBy("uf", band.alias("faixa"))
+        clean.groupBy("uf", band.alias("faixa"))
         .agg(F.count(F.lit(1)).alias("parcelas"), F.sum(V).alias("total"))
+        .where(F.col("faixa").isNotNull())
     )
 
 
@@ -30,12 +33,12 @@ def exact_median_amount_by_state(clean: DataFrame) -> DataFrame:
     rows.
     """
     return (
-        clean.where(F.col(V).isNotNull())
-        .groupBy("uf")
+        clean.groupBy("uf")
         .agg(
-            F.count(F.lit(1)).alias("parcelas_validas"),
+            F.count(V).alias("parcelas_validas"),
             F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {V})").alias("mediana"),
         )
+        .where(F.col("parcelas_validas") > 0)
         .withColumn("mediana", F.col("mediana").cast(AMOUNT_TYPE))
     )
 
@@ -45,9 +48,9 @@ def approx_amount_quantiles_by_state(clean: DataFrame, accuracy: int = 10_000) -
     fixed-size quantile summary (rank error about ``1/accuracy``)."""
     q = F.percentile_approx(V, [0.5, 0.9, 0.99], accuracy)
     return (
-        clean.where(F.col(V).isNotNull())
-        .groupBy("uf")
-        .agg(q.alias("q"))
+        clean.groupBy("uf")
+        .agg(q.alias("q"), F.count(V).alias("n"))
+        .where(F.col("n") > 0)
         .select(
             "uf",
             F.col("q")[0].cast(AMOUNT_TYPE).alias("p50"),

@@ -62,11 +62,13 @@ def read_payments(lines: DataFrame) -> DataFrame:
     """
     decoded = decode_lines(lines).where((F.col("linha") > 1) & (F.col("texto") != ""))
     fields = decoded.select("arquivo", "linha", split_fields("texto").alias("campos"))
-    return fields.select(
-        "arquivo",
-        "linha",
-        *[F.try_element_at(F.col("campos"), F.lit(i + 1)).alias(name) for i, name in enumerate(EXPORT_FIELDS)],
+    # The nine fields come out of a generator (inline over a one-row array):
+    # filters that callers put on them cannot be pushed below it, so the
+    # split runs once per line instead of once per filtered field.
+    row = F.struct(
+        *[F.try_element_at(F.col("campos"), F.lit(i + 1)).alias(name) for i, name in enumerate(EXPORT_FIELDS)]
     )
+    return fields.select("arquivo", "linha", F.inline(F.array(row)))
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
