@@ -15,10 +15,13 @@ def normalize_export_headers(lines: DataFrame) -> DataFrame:
     ``valido`` is false for an empty name or one repeated in the file.
 
     Only line 1 of each file is read, so the work follows the number of
-    files, and the check for repeats is a window over one file's fields.
+    files, and the check for repeats is an aggregation over one file's
+    fields.  The outer explode gives the same rows here (a header line has
+    at least one field) without the inferred non-empty filter that Spark
+    would push, split expression and all, below the projection.
     """
     fields = header_fields(lines).select(
-        "arquivo", F.posexplode("campos").alias("pos", "cabecalho")
+        "arquivo", F.posexplode_outer("campos").alias("pos", "cabecalho")
     )
     named = fields.select(
         "arquivo",
