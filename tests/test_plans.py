@@ -101,3 +101,16 @@ def test_state_report_stops_on_bad_column_names(spark):
     df = spark.createDataFrame([("1", "2")], "`MÊS` string, `MES` string")
     with pytest.raises(ValueError):
         state_kpi_report(df)
+
+
+def test_export_lines_are_split_once_even_under_filters(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from repasse.sources.export_lines import read_payments
+
+    parsed = read_payments(q.export_lines(spark, data_dir))
+    filtered = op.clean_payments(parsed.where(F.col("uf").isNotNull()))
+    for df in (parsed, filtered):
+        # One quote-aware split and one plain split, in the two branches of
+        # the same CASE.
+        assert plan_of(df).count("split(") <= 4
