@@ -27,15 +27,17 @@ class PermutationIndex:
 
     ``pivots`` vectors are drawn at random; this sample is all that the index
     is fitted on.  Every vector is posted under its ``posted`` nearest pivots,
-    and a query reads ``probed`` files.  ``rerank`` is the share of a file
-    that is scored exactly.  ``block`` bounds the vectors and the queries that
+    and a query reads ``probed`` files.  Out of place are counted the ``compared``
+    pivots nearest to the query.  ``rerank`` is the share of a file that is
+    scored exactly.  ``block`` bounds the vectors and the queries that
     one task compares.
     """
 
     pivots: int = 128
     posted: int = 6
-    probed: int = 32
-    rerank: float = 0.2
+    probed: int = 24
+    compared: int = 40
+    rerank: float = 0.12
     block: int = 20_000
 
 
@@ -125,9 +127,11 @@ def _searched(posted: DataFrame, asked: DataFrame, k: int, index: PermutationInd
     readers = _dealt(readers.join(sizes, "file"), own="reader_part", every="part")
     def search(found: pa.Table, wanted: pa.Table) -> pa.Table:
         ids, vectors, places = _arrays(found)
+        by_pivot = np.ascontiguousarray(places.T)
         out = []
         for query, vector, own in zip(*_arrays(wanted)):
-            off = np.abs(places - own).sum(axis=1, dtype=np.int32)
+            nearest = np.argsort(own)[: index.compared]
+            off = np.abs(by_pivot[nearest] - own[nearest, None]).sum(axis=0, dtype=np.int32)
             off[ids == query] = np.iinfo(np.int32).max
             take = min(len(ids), max(10 * k, int(index.rerank * len(ids))))
             near = np.argpartition(off, take - 1)[:take]
