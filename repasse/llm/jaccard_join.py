@@ -31,6 +31,8 @@ from repasse.runtime import ship_package
 
 # Members of a region that one task compares with its pivot, or block by block.
 BLOCK = 2_000
+# Document ids (8 bytes each) that are sent to every executor instead of moving all texts.
+BROADCAST_IDS = 2_000_000
 
 # Odd factors that make an n-gram's hash depend on the order of its words.
 _FACTORS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
@@ -49,7 +51,7 @@ class Similarity:
 
     def common(self, size: int) -> int:
         """How many of its smallest hashes a set surely shares with a linked set of that size."""
-        return min(size - self.others(size), 1 + self.others(size) // 2)
+        return min(size - self.others(size), 1 + self.others(size) // 4)
 
     def hashes(self, size: int) -> int:
         """How many of the smallest hashes are looked at."""
@@ -137,7 +139,10 @@ def _sets_of(docs: DataFrame, shingled: DataFrame, nodes: DataFrame, words: int)
             yield pa.record_batch({"node": [xxhash.xxh3_128_digest(s) for s in sets], "set": sets})
 
     owners = shingled.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(owners.select("doc_id").distinct(), "doc_id", "left_semi")
+    owners = stored(owners.select("doc_id").distinct(), "region_owners")
+    if owners.count() <= BROADCAST_IDS:
+        owners = F.broadcast(owners)
+    texts = docs.join(owners, "doc_id", "left_semi")
     made = texts.select("text").where("text is not null").mapInArrow(shingle, "node binary, set binary")
     # Where several texts have one id, all of them come; one of each set is kept.
     return made.groupBy("node").agg(F.max("set").alias("set"))
