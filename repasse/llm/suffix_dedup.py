@@ -12,7 +12,9 @@ Sorting every suffix of a corpus together isn't needed for strings of at least
 2. A run whose signature is unique holds no repeated string.  A run that as a
    whole occurs again holds nothing else.  Both are settled by counting.
 3. Runs that share a signature but differ, such as those at the edges of a
-   copied passage, are brought together and their suffixes sorted.
+   copied passage, are brought together and their suffixes sorted.  Where too
+   many share one signature, they are split again by longer grams, at last by
+   the strings themselves.
 """
 
 from __future__ import annotations
@@ -30,16 +32,19 @@ from pyspark.sql.types import StructType
 from repasse.llm.stored import stored
 from repasse.runtime import ship_package
 
-GRAM = 32
+# Bytes in the grams of a signature, and in those that split large groups.
+GRAM, FINER_GRAM = 32, 176
 # Strings of a text looked at together, and the bits that hold a place among them.
 SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
-# Runs whose suffixes one task sorts together.  Larger groups of one signature
-# are settled by counting the digests of their strings, which needs no group.
+# Runs whose suffixes one task sorts together.
 SORTED_TOGETHER = 1_000
 
-RUN_DDL = "owner long, text_hash long, start int, strings int, signature long, content long"
-OWNER = ["owner", "text_hash"]
+# A piece of a text: the document, the text's hash, and where the piece begins.
+PIECE = ["owner", "text_hash", "at"]
+RUN_DDL = (
+    "owner long, text_hash long, at long, start long, strings int, signature long, content long"
+)
 
 
 @dataclass(frozen=True)
@@ -59,8 +64,8 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(1).integers(0, 2**64, size=256, dtype=np.uint64)
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position, from sums that roll along."""
+def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` bytes from each position, from sums that roll along."""
     factor = np.uint64(0x9E3779B97F4A7C15)
     inverse = np.uint64(pow(int(factor), -1, 2**64))
     powers = np.ones(len(data), dtype=np.uint64)
@@ -69,8 +74,8 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     undo[1:] = inverse
     sums = np.cumsum(_byte_values()[data] * np.multiply.accumulate(powers))
     sums = np.concatenate((np.zeros(1, dtype=np.uint64), sums))
-    count = len(data) - GRAM + 1
-    hashes = (sums[GRAM:] - sums[:count]) * np.multiply.accumulate(undo)[:count]
+    count = len(data) - gram + 1
+    hashes = (sums[gram:] - sums[:count]) * np.multiply.accumulate(undo)[:count]
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     return hashes ^ (hashes >> np.uint64(29))
@@ -87,7 +92,9 @@ def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def text_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_runs(
+    data: bytes, length: int, gram: int = GRAM
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First string, number of strings, and signature of each run in a text.
 
     Strings whose smallest gram is the same one, the leftmost of equals, make
@@ -96,10 +103,10 @@ def text_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for at in range(0, len(data) - length + 1, SEGMENT):
         segment = np.frombuffer(data[at : at + SEGMENT + length - 1], dtype=np.uint8)
-        hashes = _gram_hashes(segment)
+        hashes = _gram_hashes(segment, gram)
         # The place in the low bits tells equal grams apart.
         placed = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
-        smallest = _smallest_in_windows(placed, length - GRAM + 1)
+        smallest = _smallest_in_windows(placed, length - gram + 1)
         changes = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
         edges = np.concatenate(([0], changes, [len(smallest)]))
         signatures = hashes[smallest[edges[:-1]] & _PLACE]
@@ -108,32 +115,27 @@ def text_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, strings, signatures
 
 
-def _all_runs(texts: DataFrame, length: int) -> DataFrame:
+def _all_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """The runs of every piece; ``start`` counts from the beginning of the text."""
+
     def cut(batches):
         for batch in batches:
             own = []
-            for owner, text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
-                starts, strings, signatures = text_runs(data, length)
+            for owner, text_hash, at, data in zip(*(c.to_pylist() for c in batch.columns)):
+                starts, strings, signatures = text_runs(data, length, gram)
                 ends = starts + strings + length - 1
                 contents = [
                     xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())
                 ]
-                ids = np.full((2, len(starts)), [[owner], [text_hash]], dtype=np.int64)
-                own.append((*ids, starts, strings, signatures, np.array(contents, dtype=np.uint64)))
-            columns = [np.concatenate(c) for c in zip(*own)]
+                ids = np.full((3, len(starts)), [[owner], [text_hash], [at]], dtype=np.int64)
+                own.append((*ids, starts + at, strings, signatures, np.array(contents, np.uint64)))
+            *ids, starts, strings, signatures, contents = (np.concatenate(c) for c in zip(*own))
             yield pa.record_batch(
-                {
-                    "owner": columns[0],
-                    "text_hash": columns[1],
-                    "start": columns[2].astype(np.int32),
-                    "strings": columns[3].astype(np.int32),
-                    "signature": columns[4].view(np.int64),
-                    "content": columns[5].view(np.int64),
-                }
+                [*ids, starts, strings.astype(np.int32), signatures.view(np.int64), contents.view(np.int64)],
+                [*PIECE, "start", "strings", "signature", "content"],
             )
 
-    return texts.select(*OWNER, "text").mapInArrow(cut, RUN_DDL)
+    return pieces.select(*PIECE, "data").mapInArrow(cut, RUN_DDL)
 
 
 def repeated_after_sorting(strings: np.ndarray, keep_first: bool) -> np.ndarray:
@@ -157,29 +159,27 @@ def _strings_of(data: bytes, length: int) -> np.ndarray:
     return np.ascontiguousarray(windows).view(f"S{length}").ravel()
 
 
-def _fetched(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``runs`` with their bytes as ``data``."""
-    by_text = runs.groupBy(*OWNER).agg(
+def _fetched(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """Cut ``runs`` out of the pieces they are in: new pieces, with their group."""
+    by_piece = runs.groupBy(*PIECE).agg(
         F.collect_list(F.struct("start", "strings", "signature", "group_size")).alias("runs")
     )
 
     def fetch(batches):
         for batch in batches:
             rows = []
-            for owner, text_hash, text, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
+            for owner, text_hash, at, data, runs in zip(*(c.to_pylist() for c in batch.columns)):
                 for run in runs:
-                    own = data[run["start"] : run["start"] + run["strings"] + length - 1]
+                    first = run["start"] - at
+                    own = data[first : first + run["strings"] + length - 1]
                     rows.append((owner, text_hash, run["start"], run["signature"], run["group_size"], own))
-            names = ["owner", "text_hash", "start", "signature", "group_size", "data"]
+            names = [*PIECE, "signature", "group_size", "data"]
             yield pa.record_batch([pa.array(c) for c in zip(*rows)], names)
 
-    ddl = "owner long, text_hash long, start int, signature long, group_size long, data binary"
-    found = texts.select(*OWNER, "text").join(by_text, OWNER)
-    schema = found.select(*OWNER, "text", "runs")
-    rows = schema.mapInArrow(fetch, ddl.replace("start int", "start long"))
+    ddl = "owner long, text_hash long, at long, signature long, group_size long, data binary"
+    found = pieces.select(*PIECE, "data").join(by_piece, PIECE).select(*PIECE, "data", "runs")
     # Repeated rows of a table have the same owner and text.
-    return rows.dropDuplicates([*OWNER, "start"])
+    return found.mapInArrow(fetch, ddl).dropDuplicates(PIECE)
 
 
 def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
@@ -187,7 +187,7 @@ def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
     groups = max(1, -(-runs.count() // SORTED_TOGETHER))
 
     def sort(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("owner", "ascending"), ("text_hash", "ascending"), ("start", "ascending")])
+        rows = rows.sort_by([(name, "ascending") for name in PIECE])
         strings = [_strings_of(data, repeats.length) for data in rows["data"].to_pylist()]
         run = np.repeat(np.arange(len(strings)), [len(s) for s in strings])
         offset = np.concatenate([np.arange(len(s)) for s in strings])
@@ -196,12 +196,12 @@ def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
         begins = found & ~(np.concatenate(([False], found[:-1])) & (offset > 0))
         ends = found & ~(np.concatenate((found[1:], [False])) & np.append(offset[1:] > 0, False))
         first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-        own = rows.select([*OWNER, "start"]).take(run[first])
+        own = rows.select(PIECE).take(run[first])
         return pa.table(
             {
                 "owner": own["owner"],
                 "text_hash": own["text_hash"],
-                "start": own["start"].to_numpy() + offset[first],
+                "start": own["at"].to_numpy() + offset[first],
                 "strings": last - first + 1,
             }
         )
@@ -213,62 +213,36 @@ def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _counted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
-    """Repeated strings in groups of any size, by counting 128-bit digests."""
-
-    def digest(batches):
-        for batch in batches:
-            for owner, text_hash, start, data in zip(*(c.to_pylist() for c in batch.columns)):
-                count = len(data) - repeats.length + 1
-                digests = [xxhash.xxh3_128_digest(data[k : k + repeats.length]) for k in range(count)]
-                yield pa.record_batch(
-                    {
-                        "owner": np.full(count, owner),
-                        "text_hash": np.full(count, text_hash),
-                        "start": np.arange(start, start + count),
-                        "digest": digests,
-                    }
-                )
-
-    strings = stored(
-        runs.select(*OWNER, "start", "data").mapInArrow(
-            digest, "owner long, text_hash long, start long, digest binary"
-        ),
-        "string_digests",
-    )
-    place = F.struct(*OWNER, "start")
-    copies = strings.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    again = strings.join(copies.where("n > 1"), "digest")
-    if repeats.keep_first:
-        again = again.where(place > F.col("first"))
-    return again.select(*OWNER, "start", F.lit(1).cast("long").alias("strings"))
-
-
-def _repeated_strings(texts: DataFrame, repeats: Repeats) -> DataFrame:
+def _repeated_strings(pieces: DataFrame, repeats: Repeats, gram: int = GRAM) -> DataFrame:
     """Spans of neighbouring repeated strings: ``owner``, ``text_hash``, ``start``, ``strings``."""
-    runs = stored(_all_runs(texts, repeats.length), "runs")
+    runs = stored(_all_runs(pieces, repeats.length, gram), "runs")
     frequent = runs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(runs.join(frequent.select("signature"), "signature"), "shared_runs")
-    place = F.struct(*OWNER, "start")
+    place = ["owner", "text_hash", "start"]
     contents = stored(
         shared.groupBy("signature", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct(*OWNER, "start", "strings")).alias("first")
+            F.count("*").alias("copies"), F.min(F.struct(*place, "at", "strings")).alias("first")
         ),
         "run_contents",
     )
     whole = shared.join(contents.where("copies > 1"), ["signature", "content"])
     if repeats.keep_first:
-        whole = whole.where(place > F.struct(*(F.col(f"first.{c}") for c in [*OWNER, "start"])))
+        whole = whole.where(F.struct(*place) > F.struct(*(F.col(f"first.{c}") for c in place)))
+    spans = whole.select(*place, F.col("strings").cast("long"))
+    if gram == repeats.length:
+        # Runs are single strings here, equal if their signatures are.
+        return spans
     # One run of each content is compared with the others of its signature.
     sizes = contents.groupBy("signature").agg(F.count("*").alias("group_size")).where("group_size > 1")
     different = contents.join(sizes, "signature").select("signature", "group_size", "first.*")
-    fetched = stored(_fetched(texts, different, repeats.length), "run_texts")
+    fetched = stored(_fetched(pieces, different, repeats.length), "run_texts")
     small = F.col("group_size") <= SORTED_TOGETHER
-    return (
-        whole.select(*OWNER, F.col("start").cast("long"), F.col("strings").cast("long"))
-        .union(_sorted_repeats(fetched.where(small), repeats))
-        .union(_counted_repeats(fetched.where(~small), repeats))
-    )
+    spans = spans.union(_sorted_repeats(fetched.where(small), repeats))
+    large = fetched.where(~small)
+    if large.isEmpty():
+        return spans
+    finer = FINER_GRAM if gram < FINER_GRAM < repeats.length else repeats.length
+    return spans.union(_repeated_strings(large, repeats, finer))
 
 
 def kept_bytes(data: bytes, spans: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
@@ -311,12 +285,15 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
             "text_hash": F.xxhash64("text"),
         }
     )
+    texts = keyed.where("text is not null").select(
+        "owner", "text_hash", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("data")
+    )
     spans = (
-        _repeated_strings(keyed.where("text is not null"), repeats)
-        .groupBy(*OWNER)
+        _repeated_strings(texts, repeats)
+        .groupBy("owner", "text_hash")
         .agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     )
-    found = keyed.join(spans, OWNER, "left").select(*docs.columns, "spans")
+    found = keyed.join(spans, ["owner", "text_hash"], "left").select(*docs.columns, "spans")
 
     def cut(batches):
         for batch in batches:
