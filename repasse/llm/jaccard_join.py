@@ -143,9 +143,8 @@ def _sets_of(docs: DataFrame, shingled: DataFrame, nodes: DataFrame, words: int)
     if owners.count() <= BROADCAST_IDS:
         owners = F.broadcast(owners)
     texts = docs.join(owners, "doc_id", "left_semi")
-    made = texts.select("text").where("text is not null").mapInArrow(shingle, "node binary, set binary")
-    # Where several texts have one id, all of them come; one of each set is kept.
-    return made.groupBy("node").agg(F.max("set").alias("set"))
+    # Rows equal in id and text give a set twice, which only repeats a comparison.
+    return texts.select("text").where("text is not null").mapInArrow(shingle, "node binary, set binary")
 
 
 def _common_counts(one: np.ndarray, owners: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:

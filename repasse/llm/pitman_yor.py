@@ -73,8 +73,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": words[new], "context": contexts[new], "n": counts})
 
     counted = docs.select("text").mapInArrow(count, "word long, context int, n long")
+    # Counts of a batch are summed already; one shuffle by word serves both groupings.
     return (
-        counted.groupBy("word", "context")
+        counted.repartition("word")
+        .groupBy("word", "context")
         .agg(F.sum("n").alias("n"))
         .groupBy("word")
         .agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
@@ -142,6 +144,15 @@ def _seatings(contexts, counts, word_of, n_words, totals: Totals, seed: int):
         tables = np.where(contexts == 0, counts, seated)
 
 
+def _averaged(contexts, counts, word_of, n_words, totals: Totals, seed: int):
+    """The last seatings' mean customers and tables in the parent, and tables per context.
+
+    The same rows and seed give the same seatings again.
+    """
+    seatings = list(_seatings(contexts, counts, word_of, n_words, totals, seed))
+    return [np.mean(part, axis=0) for part in zip(*seatings[-AVERAGED:])]
+
+
 def _flat(batch: pa.RecordBatch):
     """Contexts and counts of all words in a row, and the word that each belongs to."""
     lists = batch["contexts"]
@@ -160,8 +171,9 @@ def _totals(counts: DataFrame, vocabulary: int, before: Totals | None, round_: i
             customers = np.bincount(word_of, tables, batch.num_rows)
             parent_tables = np.minimum(customers, 1.0)
             if before:
-                seatings = _seatings(contexts, n, word_of, batch.num_rows, before, 1000 * round_ + k)
-                *_, (customers, parent_tables, tables) = seatings
+                customers, parent_tables, tables = _averaged(
+                    contexts, n, word_of, batch.num_rows, before, 1000 * round_ + k
+                )
             sums = [
                 np.bincount(contexts, w, CONTEXTS + 1) for w in (tables, n, n == 1, n == 2)
             ]
@@ -209,18 +221,19 @@ def train(docs: DataFrame, rounds: int = 2) -> PitmanYorModel:
     totals = _totals(counts, vocabulary, None, 0)
     tokens = int(totals.customers.sum())
     for k in range(1, rounds + 1):
-        totals = _totals(counts, vocabulary, totals, k)
+        before, totals = totals, _totals(counts, vocabulary, totals, k)
 
     def predict(batches):
         for k, batch in enumerate(batches):
             contexts, n, word_of = _flat(batch)
-            known, seats = np.zeros(batch.num_rows), np.zeros(len(n))
-            seatings = list(_seatings(contexts, n, word_of, batch.num_rows, totals, k))
-            for customers, parent_tables, tables in seatings[-AVERAGED:]:
-                known += customers - totals.parent_discount * parent_tables
-                seats += n - totals.discount * tables
-            known = (known / AVERAGED + totals.base_mass()) / (CONCENTRATION + totals.parent_customers)
-            seats /= AVERAGED * (CONCENTRATION + totals.customers[contexts])
+            # The seatings that ``totals`` sums up, so that predictions add up to one.
+            customers, parent_tables, tables = _averaged(
+                contexts, n, word_of, batch.num_rows, before, 1000 * rounds + k
+            )
+            known = customers - totals.parent_discount * parent_tables + totals.base_mass()
+            known /= CONCENTRATION + totals.parent_customers
+            seats = n - totals.discount * tables
+            seats /= CONCENTRATION + totals.customers[contexts]
             own = np.flatnonzero(contexts)
             packed = np.empty(len(own), dtype=_SEAT)
             packed["context"], packed["mass"] = contexts[own], seats[own]
