@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly six ASCII digits whose last two are a month from 01 to 12.
-VALID_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+VALID_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -119,7 +119,7 @@ def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
         clean.groupBy("uf", "cpf_favorecido", "nome_favorecido")
         .agg(F.sum(V).alias("total"))
         .where(F.col("total").isNotNull())
-        .select("uf", F.col("total").cast("double").alias("x"))
+        .select("uf", "total", F.col("total").cast("double").alias("x"))
     )
     sliced = totals.repartitionByRange("uf", "x").withColumn("fatia", F.spark_partition_id())
     local_rank = F.row_number().over(Window.partitionBy("fatia", "uf").orderBy("x"))
@@ -129,6 +129,7 @@ def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("cnt"),
             F.sum("x").alias("soma"),
+            F.sum("total").alias("exata"),
             F.sum(F.col("r") * F.col("x")).alias("ponderada"),
         )
     )
@@ -137,13 +138,14 @@ def payment_concentration_gini_by_state(clean: DataFrame) -> DataFrame:
     per_state = with_offset.groupBy("uf").agg(
         F.sum("cnt").alias("n"),
         F.sum("soma").alias("s"),
+        F.sum("exata").alias("exata"),
         F.sum(F.col("ponderada") + F.col("offset") * F.col("soma")).alias("t"),
     )
     g = (F.lit(2.0) * F.col("t") - (F.col("n") + 1) * F.col("s")) / (F.col("n") * F.col("s"))
     return per_state.select(
         "uf",
         F.col("n").cast("bigint").alias("beneficiarios"),
-        F.when(F.col("s") != 0, g).alias("gini"),
+        F.when(F.col("exata") != 0, g).alias("gini"),
     )
 
 

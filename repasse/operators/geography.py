@@ -89,7 +89,7 @@ def municipality_name_mismatch(clean: DataFrame, municipalities: DataFrame) -> D
     differing = names.join(ref, CODE, "inner").where(F.col("nome_municipio") != F.col("nome_oficial"))
 
     def canonical(c: str):
-        return strip_accents(F.upper(F.trim(F.col(c))))
+        return strip_accents(F.upper(F.regexp_replace(c, r"^\s+|\s+\z", "")))
 
     return differing.select(
         CODE,

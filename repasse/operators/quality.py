@@ -25,10 +25,10 @@ def _format_breaks() -> dict:
         "mes_competencia": ~is_valid_period(v),
         "mes_referencia": ~is_valid_period(v),
         "uf": ~F.coalesce(v.isin(STATE_CODES), F.lit(False)),
-        "codigo_municipio_siafi": ~v.rlike(r"^[0-9]{4}$"),
+        "codigo_municipio_siafi": ~v.rlike(r"^[0-9]{4}\z"),
         "nome_municipio": ~clean_text,
-        "cpf_favorecido": ~v.rlike(r"^\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*$"),
-        "nis_favorecido": ~(v.rlike(r"^[0-9]{11}$") & (v != F.lit("0" * 11))),
+        "cpf_favorecido": ~v.rlike(r"^\*\*\*\.[0-9]{3}\.[0-9]{3}-\*\*\z"),
+        "nis_favorecido": ~(v.rlike(r"^[0-9]{11}\z") & (v != F.lit("0" * 11))),
         "nome_favorecido": ~clean_text,
         "valor_parcela": to_money(v).isNull(),
     }
@@ -94,7 +94,7 @@ def quarantine_reason():
             F.lit("periodo_invalido"),
         )
         .when(~_exact_member("uf", STATE_CODES), F.lit("uf_invalida"))
-        .when(~F.col("codigo_municipio_siafi").rlike(r"^[0-9]{4}$"), F.lit("municipio_invalido"))
+        .when(~F.col("codigo_municipio_siafi").rlike(r"^[0-9]{4}\z"), F.lit("municipio_invalido"))
     )
 
 

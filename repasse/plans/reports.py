@@ -48,9 +48,11 @@ def modular_payment_report(payments: DataFrame, cpf: str | None = None, nome: st
     the history and summary of one person (by default the beneficiary with
     the largest total).  The main result is the cleaned table itself (copies
     and null amounts kept)."""
+    if (cpf is None) != (nome is None):
+        raise ValueError("a beneficiary is known by cpf and nome together; give both or neither")
     spark = payments.sparkSession
     clean = persist_table(op.clean_payments(payments).select(*CLEAN_COLUMNS), new_table_path(spark, "clean"))
-    if cpf is None or nome is None:
+    if cpf is None:
         cpf, nome = op.largest_beneficiary(clean)
     return Report(
         main=clean,

@@ -13,7 +13,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
         df = spark.read.schema(schema).parquet(path)
         df.limit(0).collect()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

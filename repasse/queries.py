@@ -165,12 +165,19 @@ def top_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_beneficiaries(cleaned(spark, data_dir), 10)
 
 
+def chosen_beneficiary(clean: DataFrame, cpf: str | None, nome: str | None) -> tuple[str, str]:
+    """The person asked for, or the one with the largest total when none is."""
+    if (cpf is None) != (nome is None):
+        raise ValueError("a beneficiary is known by cpf and nome together; give both or neither")
+    return default_beneficiary(clean) if cpf is None else (cpf, nome)
+
+
 def filter_beneficiary(
     spark: SparkSession, data_dir: str, cpf: str | None = None, nome: str | None = None
 ) -> DataFrame:
     """The cleaned rows of one beneficiary (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    person = chosen_beneficiary(clean, cpf, nome)
     return op.filter_beneficiary(clean, *person)
 
 
@@ -179,7 +186,7 @@ def beneficiary_history(
 ) -> DataFrame:
     """One beneficiary's instalments in time order (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    person = chosen_beneficiary(clean, cpf, nome)
     return op.beneficiary_history(clean, *person)
 
 
@@ -188,7 +195,7 @@ def beneficiary_summary(
 ) -> DataFrame:
     """Instalments, total and mean of one beneficiary (by default the one with the largest total)."""
     clean = cleaned(spark, data_dir)
-    person = (cpf, nome) if cpf is not None and nome is not None else default_beneficiary(clean)
+    person = chosen_beneficiary(clean, cpf, nome)
     return op.beneficiary_summary(clean, *person)
 
 

@@ -34,7 +34,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(quoted, inner).otherwise(field)
     return F.nullif(value, F.lit(""))
