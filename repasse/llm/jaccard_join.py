@@ -176,8 +176,8 @@ def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataF
     """Every member's ``distance`` to its pivot, and whether that is a link (``near``)."""
     parts = regions.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     members = (
-        regions.join(sets, "node")
-        .join(parts, "pivot")
+        regions.join(parts, "pivot")
+        .join(sets, "node")
         .select("pivot", "node", "set", _part(F.col("parts")).alias("part"))
     )
     pivots = parts.join(sets.withColumnRenamed("node", "pivot"), "pivot").select(
