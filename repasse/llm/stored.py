@@ -8,16 +8,26 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from repasse.storage import new_table_path
 
+# Spark's setting to delete a query's shuffle files as soon as the query ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared storage folder and read it back.
 
     The copy cuts the lineage: later steps that use the table several times,
-    or that lose an executor, read files instead of repeating the work.
+    or that lose an executor, read files instead of repeating the work.  Nothing
+    needs the shuffle files of the write after that, so they are deleted.
     """
-    path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
