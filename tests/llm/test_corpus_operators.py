@@ -202,7 +202,7 @@ def test_damaged_archives_are_noticed(tmp_path):
         list(warc.read_records(file))
 
 
-def test_language_model_is_a_distribution_and_beats_counting(spark, docs, empty):
+def test_language_model_is_a_distribution(spark, docs, empty):
     docs = stored(docs, "test_documents")
     model = pitman_yor.train(docs)
     words = model.words.collect()
@@ -216,10 +216,21 @@ def test_language_model_is_a_distribution_and_beats_counting(spark, docs, empty)
     rows = pitman_yor.score(docs, model).collect()
     assert len(rows) == docs.count()
     assert all(r.n_known == r.n_tokens for r in rows)
-    assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
     assert pitman_yor.score(docs, pitman_yor.train(empty)).where("n_known > 0").count() == 0
 
 
+def test_language_model_predicts_new_text_better_than_counting(spark):
+    # Made-up text in which each short word allows only two others after it.
+    rng = random.Random(5)
+    after = {"de": ["casa", "mesa"], "la": ["luna", "noche"], "un": ["perro", "libro"]}
+    pairs = [[(a, rng.choice(after[a])) for a in rng.choices(list(after), k=200)] for _ in range(40)]
+    texts = [(k, " ".join(w for pair in text for w in pair)) for k, text in enumerate(pairs)]
+    known, new = (stored(spark.createDataFrame(t, "doc_id long, text string"), "t") for t in (texts[:30], texts[30:]))
+    rows = pitman_yor.score(new, pitman_yor.train(known)).collect()
+    assert len(rows) == 10
+    assert all(r.score > 0.8 * r.base_score for r in rows)
+
+
 def test_hash_is_of_kept_bytes():
     data = bytes(range(256)) * 4
     kept, cuts = suffix_dedup.kept_bytes(data, [(0, 1), (500, 2), (501, 5)], 200)
