@@ -58,10 +58,11 @@ def _new_lines(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
 
 
 def month_partitions(values: list):
-    """Filter on the partition column for the given months (null included)."""
-    known = [v for v in values if v is not None]
+    """Filter on the partition column for the given months.  An empty month is
+    stored in the partition of null."""
+    known = [v for v in values if v]
     cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if any(v is None for v in values):
+    if not all(values):
         cond = cond | F.col(PARTITION).isNull()
     return cond
 
@@ -73,8 +74,8 @@ def _new_clean_lines(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         return rows
     months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    keys = stored.where(month_partitions(months)).select(*LINE_KEY, PARTITION)
-    return rows.join(keys, [*LINE_KEY, PARTITION], "left_anti")
+    keys = stored.where(month_partitions(months)).select(*LINE_KEY)
+    return rows.join(keys, LINE_KEY, "left_anti")
 
 
 def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str) -> LoadResult:

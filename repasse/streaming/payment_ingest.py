@@ -33,8 +33,8 @@ def upsert_batch(batch: DataFrame, table_path: str) -> None:
         stored = read_if_exists(batch.sparkSession, table_path, CLEAN_TABLE_SCHEMA)
         new = rows
         if stored is not None:
-            keys = stored.where(month_partitions(months)).select(*LINE_KEY, PARTITION)
-            new = rows.join(keys, [*LINE_KEY, PARTITION], "left_anti")
+            keys = stored.where(month_partitions(months)).select(*LINE_KEY)
+            new = rows.join(keys, LINE_KEY, "left_anti")
         write_partitioned(new, table_path, PARTITION)
     finally:
         rows.unpersist()

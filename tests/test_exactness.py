@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from repasse import operators as op
 from repasse import queries
 from repasse.functions.periods import is_valid_period
+from repasse.plans.ingest import read_clean_table
+from repasse.schema import PAYMENTS_SCHEMA
 from repasse.sources.export_lines import read_payments
+from repasse.storage import new_table_path
+from repasse.streaming.payment_ingest import upsert_batch
 
 
 @pytest.mark.parametrize("partitions", [8, 200])
@@ -58,3 +62,11 @@ def test_gini_is_null_when_totals_cancel_out(spark):
 def test_half_a_beneficiary_is_an_error(spark, sf0001):
     with pytest.raises(ValueError):
         queries.beneficiary_history(spark, sf0001, cpf="***.000.000-**")
+
+
+def test_line_with_an_empty_period_is_stored_once(spark):
+    rows = [("a.csv", k, month, "202401", "SP", "7107", "X", "c", "n", "y", "1,00") for k, month in [(2, ""), (3, "202401")]]
+    batch, table = spark.createDataFrame(rows, PAYMENTS_SCHEMA), new_table_path(spark, "t_stream")
+    upsert_batch(batch, table)
+    upsert_batch(batch, table)
+    assert sorted(r.linha for r in read_clean_table(spark, table).collect()) == [2, 3]
