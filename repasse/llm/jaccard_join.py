@@ -2,9 +2,10 @@
 
 The Jaccard distance is a metric, and documents are joined region by region:
 
-1. Documents that could be linked share one of their rarest n-grams, so each
-   of these opens a region.  N-grams of passages that many unrelated documents
-   share are never among the rarest, and open none.
+1. Documents that could be linked share one of their rarest n-grams and are of
+   similar size, so each of these n-grams opens a region per band of sizes.
+   N-grams of passages that many unrelated documents share are never among the
+   rarest, and open none.
 2. The first document of a region is its pivot.  The distance of every member
    to the pivot is computed; those near enough are linked to it, which also
    connects them with each other.
@@ -17,6 +18,7 @@ Pairs inside a group of near copies are never listed.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +64,10 @@ class Similarity:
         smallest_partner = size - self.others(size)
         return self.hashes(size) - self.common(smallest_partner) + 1
 
+    def size_class(self, size: Column) -> Column:
+        """Linked sets are in the same class or in neighbouring ones."""
+        return F.floor(F.log(size) / (math.log(100 / self.percent) + 1e-9))
+
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct word n-grams, A-Z in lower case.
@@ -104,12 +110,16 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(shingle, ddl)
 
 
-def _regions(shingled: DataFrame) -> DataFrame:
-    """Distinct ``pivot`` and ``node`` pairs: who is a member of whose region."""
+def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Who is a member of whose region: ``pivot``, ``node`` and ``members``.
+
+    A pivot may lead the regions of several n-grams; ``members`` is the size of
+    the largest one that the node is in.
+    """
     sets = (
         shingled.where("node is not null")
         .groupBy("node")
-        .agg(F.min(F.struct("rarest", "hashes")).alias("s"))
+        .agg(F.min(F.struct("n_shingles", "rarest", "hashes")).alias("s"))
         .select("node", "s.*")
     )
     sets = stored(sets, "shingle_sets")
@@ -120,14 +130,21 @@ def _regions(shingled: DataFrame) -> DataFrame:
         postings.join(frequent, "hash")
         .groupBy("node")
         .agg(F.array_sort(F.collect_list(F.struct("n", "hash"))).alias("shared"))
-        .join(sets.select("node", "rarest", F.size("hashes").alias("all")), "node")
+        .join(sets.select("node", "n_shingles", "rarest", F.size("hashes").alias("all")), "node")
         .withColumn("left", F.col("rarest") - F.col("all") + F.size("shared"))
         .where("left > 0")
-        .select("node", F.explode(F.expr("slice(shared, 1, left).hash")).alias("hash"))
+        .select(
+            "node",
+            similarity.size_class(F.col("n_shingles")).alias("size_class"),
+            F.explode(F.expr("slice(shared, 1, left).hash")).alias("hash"),
+        )
     )
     tried = stored(tried, "region_members")
-    pivots = tried.groupBy("hash").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    return tried.join(pivots.where("n > 1"), "hash").select("pivot", "node").distinct()
+    # A band holds two neighbouring classes, so linked sets meet in one at least.
+    banded = tried.select("node", "hash", F.explode(F.expr("array(size_class, size_class + 1)")).alias("band"))
+    pivots = banded.groupBy("hash", "band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    regions = banded.join(pivots.where("n > 1"), ["hash", "band"])
+    return regions.groupBy("pivot", "node").agg(F.max("n").alias("members"))
 
 
 def _sets_of(docs: DataFrame, shingled: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -178,7 +195,7 @@ def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataF
     members = (
         regions.join(parts, "pivot")
         .join(sets, "node")
-        .select("pivot", "node", "set", _part(F.col("parts")).alias("part"))
+        .select("pivot", "node", "members", "set", _part(F.col("parts")).alias("part"))
     )
     pivots = parts.join(sets.withColumnRenamed("node", "pivot"), "pivot").select(
         "pivot", "set", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
@@ -192,19 +209,22 @@ def _pivot_distances(regions: DataFrame, sets: DataFrame, percent: int) -> DataF
             {
                 "pivot": found["pivot"],
                 "node": found["node"],
+                "members": found["members"],
                 "distance": pa.array(1 - common / union, pa.float64()),
                 "near": pa.array(100 * common >= percent * union, pa.bool_()),
             }
         )
 
     return cogrouped(members, pivots, "pivot", "part").applyInArrow(
-        measure, "pivot binary, node binary, distance double, near boolean"
+        measure, "pivot binary, node binary, members long, distance double, near boolean"
     )
 
 
 def _further_links(measured: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of members that are not near their pivot, within the window of distances."""
     reach = 1 - percent / 100 + 1e-9
+    # Next to its pivot, a member of a region of two has nobody to be compared with.
+    measured = measured.where("members > 2")
     far = measured.where("not near")
     windows = far.groupBy("pivot").agg(
         F.min("distance").alias("nearest"), F.ceil(F.count("*") / BLOCK).cast("int").alias("far_parts")
@@ -259,7 +279,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     ship_package(docs.sparkSession)
     shingled = stored(_shingled(docs, similarity), "shingled")
-    regions = stored(_regions(shingled), "regions")
+    regions = stored(_regions(shingled, similarity), "regions")
     nodes = regions.select("node").distinct()
     sets = stored(_sets_of(docs, shingled, nodes, similarity.words), "region_sets")
     measured = stored(_pivot_distances(regions, sets, similarity.percent), "pivot_distances")
