@@ -4,7 +4,8 @@ Each municipality of the reference list with payments gets a profile: the
 mix of amounts (shares below 600, 600 to 699.99, 700 to 899.99, 900 and
 above), the retroactive share, the mean amount, amount per inhabitant and
 beneficiaries per thousand inhabitants.  Features are standardized and
-grouped with k-means from Spark ML.
+grouped with k-means from Spark ML.  A municipality without a known population
+has null per-capita figures and is grouped as if they were average.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ PROFILE = [
     "valor_per_capita",
     "beneficiarios_por_mil",
 ]
+PER_CAPITA = ["valor_per_capita", "beneficiarios_por_mil"]
 
 
 def municipality_profiles(clean: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -48,8 +50,10 @@ def municipality_profiles(clean: DataFrame, municipalities: DataFrame) -> DataFr
         *[F.sum(x).alias(x) for x in ["n", "s", "a", "b", "c", "d", "r"]],
         F.count(F.lit(1)).alias("beneficiarios"),
     )
-    ref = municipalities.where(F.col("populacao") > 0).select(
-        F.col("codigo_siafi").alias("codigo_municipio"), "uf", "populacao"
+    ref = municipalities.select(
+        F.col("codigo_siafi").alias("codigo_municipio"),
+        "uf",
+        F.when(F.col("populacao") > 0, F.col("populacao")).alias("populacao"),
     )
     joined = per_code.join(ref, "codigo_municipio", "inner")
     return joined.select(
@@ -69,11 +73,14 @@ def municipality_profiles(clean: DataFrame, municipalities: DataFrame) -> DataFr
 def municipality_payment_clusters(clean: DataFrame, municipalities: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """``codigo_municipio, uf, cluster`` and the profile columns."""
     profiles = municipality_profiles(clean, municipalities)
+    average = profiles.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in PER_CAPITA]).first()
+    filled = profiles.withColumns({f"{c}_ou_media": F.coalesce(c, F.lit(average[c])) for c in PER_CAPITA})
+    inputs = [f"{c}_ou_media" if c in PER_CAPITA else c for c in PROFILE]
     model = Pipeline(
         stages=[
-            VectorAssembler(inputCols=PROFILE, outputCol="bruto", handleInvalid="skip"),
+            VectorAssembler(inputCols=inputs, outputCol="bruto"),
             StandardScaler(inputCol="bruto", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
         ]
-    ).fit(profiles)
-    return model.transform(profiles).select("codigo_municipio", "uf", "cluster", *PROFILE)
+    ).fit(filled)
+    return model.transform(filled).select("codigo_municipio", "uf", "cluster", *PROFILE)

@@ -3,7 +3,7 @@
 With a short monthly history a simple combination forecasts best: the
 average of three forecasts per state, each an aggregation over that state's
 series (one row per valid month): the last month's total, the mean of the
-last three months, and a least-squares trend over the last twelve months
+latest months, and a least-squares trend over a longer window
 (``regr_slope``/``regr_intercept``) projected ahead.  Only the last month
 number is collected to the driver.
 """
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from repasse.functions.periods import is_valid_period, period_from_index, period_index
 
-TREND_MONTHS = 12
-LEVEL_MONTHS = 3
-
 
 def monthly_series(clean: DataFrame) -> DataFrame:
     """One row per state and valid month with the month's total (double)."""
@@ -29,11 +26,19 @@ def monthly_series(clean: DataFrame) -> DataFrame:
     )
 
 
-def monthly_total_forecast(clean: DataFrame, horizon: int = 3, until: str | None = None) -> DataFrame:
+def monthly_total_forecast(
+    clean: DataFrame,
+    horizon: int = 3,
+    until: str | None = None,
+    trend_months: int = 12,
+    level_months: int = 3,
+) -> DataFrame:
     """``uf, data_competencia, total_previsto, meses_historico`` for the
     ``horizon`` months after the last month of history.  ``until`` (a
     ``yyyyMM`` code) ends the history there, to check forecasts against the
-    months held out."""
+    months held out.  The trend is fitted to the last ``trend_months``, so that
+    a year of season weighs evenly; the level is the mean of the last
+    ``level_months``."""
     series = monthly_series(clean)
     if until is not None:
         series = series.where(F.col("data_competencia") <= F.lit(until))
@@ -45,8 +50,8 @@ def monthly_total_forecast(clean: DataFrame, horizon: int = 3, until: str | None
             F.col("total").alias("total_previsto"),
             F.lit(0).cast("bigint").alias("meses_historico"),
         ).where(F.lit(False))
-    recent_trend = F.col("idx") > F.lit(last - TREND_MONTHS)
-    recent_level = F.col("idx") > F.lit(last - LEVEL_MONTHS)
+    recent_trend = F.col("idx") > F.lit(last - trend_months)
+    recent_level = F.col("idx") > F.lit(last - level_months)
     fit = series.groupBy("uf").agg(
         F.max_by("total", "idx").alias("ultimo"),
         F.max("idx").alias("ultimo_idx"),

@@ -2,8 +2,8 @@
 
 Payments are aggregated to one row per municipality code before any join,
 and the reference list (one row per municipality, a fixed national list of
-about 5,600 rows) is broadcast after checking its size, so the join never
-shuffles payment rows.
+about 5,600 rows) is small enough for Spark to broadcast by its measured size, so
+the join never shuffles payment rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from repasse.functions.amounts import SUM_TYPE
 from repasse.functions.periods import is_valid_period, period_from_index, period_index
 from repasse.functions.text import strip_accents
-from repasse.operators.joins import broadcast_if_small
 
 V = "valor_parcela"
 CODE = "codigo_municipio"
@@ -37,12 +36,10 @@ def _per_code(clean: DataFrame) -> DataFrame:
 def totals_by_municipality(clean: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Rows, total and beneficiaries per municipality code as paid, with the
     official name and state of the code when the reference list has it."""
-    ref = broadcast_if_small(
-        municipalities.select(
-            F.col("codigo_siafi").alias(CODE),
-            F.col("nome").alias("nome_oficial"),
-            F.col("uf").alias("uf_oficial"),
-        )
+    ref = municipalities.select(
+        F.col("codigo_siafi").alias(CODE),
+        F.col("nome").alias("nome_oficial"),
+        F.col("uf").alias("uf_oficial"),
     )
     return _per_code(clean).join(ref, CODE, "left").select(
         CODE, "parcelas", "total", "beneficiarios", "nome_oficial", "uf_oficial"
@@ -71,7 +68,7 @@ def per_capita_by_municipality(clean: DataFrame, municipalities: DataFrame) -> D
 def unknown_municipality_codes(clean: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Codes paid that match no reference code exactly, with rows and total."""
     per_code = clean.groupBy(CODE).agg(F.count(F.lit(1)).alias("linhas"), F.sum(V).alias("total"))
-    ref = broadcast_if_small(municipalities.select(F.col("codigo_siafi").alias(CODE)))
+    ref = municipalities.select(F.col("codigo_siafi").alias(CODE))
     return per_code.join(ref, CODE, "left_anti")
 
 
@@ -83,9 +80,7 @@ def municipality_name_mismatch(clean: DataFrame, municipalities: DataFrame) -> D
     Accent folding runs on the aggregated (code, name) pairs only.
     """
     names = clean.groupBy(CODE, "nome_municipio").agg(F.count(F.lit(1)).alias("linhas"))
-    ref = broadcast_if_small(
-        municipalities.select(F.col("codigo_siafi").alias(CODE), F.col("nome").alias("nome_oficial"))
-    )
+    ref = municipalities.select(F.col("codigo_siafi").alias(CODE), F.col("nome").alias("nome_oficial"))
     differing = names.join(ref, CODE, "inner").where(F.col("nome_municipio") != F.col("nome_oficial"))
 
     def canonical(c: str):

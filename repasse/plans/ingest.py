@@ -4,26 +4,30 @@ The cleaned table is Parquet partitioned by accounting month (``competencia``,
 a copy of ``data_competencia``; the column itself is kept as data so odd
 period texts survive exactly).  Loads append only lines whose
 (arquivo, linha) is not in the table yet, so a rerun after a stop, or on
-files already loaded, adds nothing twice.  A backfill rewrites exactly one
-month partition with dynamic partition overwrite.
+files already loaded, adds nothing twice.  A backfill writes a new version of
+one month, and readers follow a log of each month's current version.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from repasse import operators as op
 from repasse.functions.amounts import AMOUNT_TYPE
-from repasse.plans.tables import read_if_exists, write_partitioned
+from repasse.plans.tables import persist_table, read_if_exists, write_partitioned
+from repasse.plans.versions import current_versions, new_version, publish
 from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, LINE_KEY
 from repasse.sources.export_lines import read_payments
+from repasse.storage import new_table_path
 
 PARTITION = "competencia"
+VERSION = "versao"
+# The version of months that were never rebuilt.
+FIRST_VERSION = "0"
 TABLE_COLUMNS = LINE_KEY + CLEAN_COLUMNS
 
 CLEAN_TABLE_SCHEMA = StructType(
@@ -32,7 +36,7 @@ CLEAN_TABLE_SCHEMA = StructType(
         StructField(c, AMOUNT_TYPE if c == "valor_parcela" else StringType())
         for c in CLEAN_COLUMNS
     ]
-    + [StructField(PARTITION, StringType())]
+    + [StructField(PARTITION, StringType()), StructField(VERSION, StringType())]
 )
 
 QUARANTINE_SCHEMA = StructType(
@@ -46,9 +50,27 @@ class LoadResult:
     quarantined: DataFrame
 
 
-def read_clean_table(spark, path: str) -> DataFrame:
-    """The stored cleaned table, without its partition column."""
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path).select(*TABLE_COLUMNS)
+def _log_path(table_path: str) -> str:
+    return f"{table_path}_versoes"
+
+
+def _with_current_version(rows: DataFrame, table_path: str) -> DataFrame:
+    """Add ``atual``, the current version of each row's month."""
+    versions = current_versions(rows.sparkSession, _log_path(table_path))
+    if versions is None:
+        return rows.withColumn("atual", F.lit(FIRST_VERSION))
+    joined = rows.join(versions.withColumnRenamed("parte", PARTITION), PARTITION, "left")
+    return joined.withColumn("atual", F.coalesce("atual", F.lit(FIRST_VERSION)))
+
+
+def _current_lines(stored: DataFrame, table_path: str) -> DataFrame:
+    return _with_current_version(stored, table_path).where(F.col(VERSION) == F.col("atual"))
+
+
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cleaned table, each month in its current version."""
+    stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
+    return _current_lines(stored, path).select(*TABLE_COLUMNS)
 
 
 def _new_lines(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
@@ -67,22 +89,30 @@ def month_partitions(values: list):
     return cond
 
 
-def _new_clean_lines(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Rows whose line is not stored yet.  A line keeps its accounting month,
-    so only the month partitions present in ``rows`` (a short list) are read
-    from the stored table."""
-    if stored is None:
-        return rows
-    months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-    keys = stored.where(month_partitions(months)).select(*LINE_KEY)
-    return rows.join(keys, LINE_KEY, "left_anti")
+def append_new_lines(clean: DataFrame, table_path: str) -> None:
+    """Append the cleaned lines that the table lacks.
+
+    A line keeps its accounting month, so only the months present in ``clean``
+    (a short list) are read from the stored table.  The lines are written to the
+    shared folder first, so they are parsed once.
+    """
+    spark = clean.sparkSession
+    rows = clean.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
+    rows = persist_table(rows, new_table_path(spark, "load"))
+    stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
+    new = rows
+    if stored is not None:
+        months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+        new = _new_lines(rows, _current_lines(stored.where(month_partitions(months)), table_path))
+    new = _with_current_version(new, table_path).withColumnRenamed("atual", VERSION)
+    write_partitioned(new, table_path, PARTITION, VERSION)
 
 
 def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str) -> LoadResult:
     """Load raw export lines into the cleaned table.
 
     Files whose header does not normalize to the nine expected names are
-    rejected and all their lines quarantined as 'cabecalho_invalido'; lines
+    rejected and all their lines, header and blank ones too, quarantined as 'cabecalho_invalido'; lines
     of accepted files with a null among the nine fields are quarantined as
     'incompleto'; the rest are cleaned and appended, partitioned by month.
     """
@@ -90,27 +120,18 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     # One row per file; adaptive execution broadcasts it once its measured
     # size is known to be small.
     verdicts = op.validate_export_headers(lines).select("arquivo", F.col("aceito"))
-    parsed = read_payments(lines).join(verdicts, "arquivo", "left")
+    parsed = read_payments(lines).join(verdicts.where("aceito"), "arquivo", "left_semi")
     complete = F.lit(True)
     for c in EXPORT_FIELDS:
         complete = complete & F.col(c).isNotNull()
-    accepted = F.coalesce(F.col("aceito"), F.lit(False))
-    reason = F.when(~accepted, F.lit("cabecalho_invalido")).when(~complete, F.lit("incompleto"))
-    tagged = parsed.withColumn("motivo", reason)
-
-    rows = op.clean_payments(tagged.where(F.col("motivo").isNull()).select(*LINE_KEY, *EXPORT_FIELDS))
-    # Kept for the two actions below (listing months, writing) so lines are
-    # parsed once; a lost executor recomputes its blocks from the input.
-    rows = rows.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
-        write_partitioned(_new_clean_lines(rows, stored), table_path, PARTITION)
-    finally:
-        rows.unpersist()
+    tagged = parsed.withColumn("motivo", F.when(~complete, F.lit("incompleto")))
 
-    bad = tagged.where(F.col("motivo").isNotNull()).select(*LINE_KEY, "motivo")
+    append_new_lines(op.clean_payments(tagged.where(F.col("motivo").isNull())), table_path)
+
+    rejected = lines.join(verdicts.where(~F.col("aceito")), "arquivo", "left_semi")
+    bad = rejected.select(*LINE_KEY, F.lit("cabecalho_invalido").alias("motivo")).union(
+        tagged.where(F.col("motivo").isNotNull()).select(*LINE_KEY, "motivo")
+    )
     held = read_if_exists(spark, quarantine_path, QUARANTINE_SCHEMA)
     _new_lines(bad, held).write.mode("append").parquet(quarantine_path)
 
@@ -135,20 +156,24 @@ def build_clean_table(payments: DataFrame, table_path: str) -> DataFrame:
     """Write the whole cleaned table (distinct lines, all months) at a new
     ``table_path``."""
     rows = op.dedup_lines(op.clean_payments(payments)).select(
-        *TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION)
+        *TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION), F.lit(FIRST_VERSION).alias(VERSION)
     )
-    write_partitioned(rows, table_path, PARTITION, mode="errorifexists")
+    write_partitioned(rows, table_path, PARTITION, VERSION, mode="errorifexists")
     return read_clean_table(payments.sparkSession, table_path)
 
 
 def backfill_month(payments: DataFrame, table_path: str, mes: str) -> DataFrame:
     """Rebuild month ``mes`` of the stored table from all files; other
-    months are untouched and running it twice gives the same table.
-    Returns the month as stored afterwards."""
+    months are untouched and running it twice gives the same table.  A month
+    without rows in the files ends empty.  Returns the month as stored
+    afterwards."""
     spark = payments.sparkSession
-    write_partitioned(clean_month(payments, mes), table_path, PARTITION, mode="overwrite", dynamic=True)
-    stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path)
-    return stored.where(F.col(PARTITION) == F.lit(mes)).select(*TABLE_COLUMNS)
+    version = new_version()
+    rows = clean_month(payments, mes).withColumn(VERSION, F.lit(version))
+    write_partitioned(rows, table_path, PARTITION, VERSION)
+    publish(spark, _log_path(table_path), mes, version)
+    stored = spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(table_path).where(F.col(PARTITION) == F.lit(mes))
+    return _current_lines(stored, table_path).select(*TABLE_COLUMNS)
 
 
 # Expected-result SQL (DuckDB) for the month as stored after a backfill of 202406;

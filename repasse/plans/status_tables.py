@@ -3,12 +3,11 @@ validity history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from repasse import operators as op
-from repasse.plans.tables import read_if_exists
-from repasse.storage import reliable_checkpoint
+from repasse.plans.versions import current_versions, new_version, publish
 
 CURRENT_SCHEMA = StructType(
     [
@@ -22,18 +21,26 @@ CURRENT_SCHEMA = StructType(
 )
 
 
+def read_current_status(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The current-status table, or None before the first merge."""
+    versions = current_versions(spark, f"{table_path}/log")
+    if versions is None:
+        return None
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_path}/{versions.first().atual}")
+
+
 def merge_status_events(events: DataFrame, table_path: str) -> DataFrame:
     """Upsert ``events`` into the current-status table at ``table_path``.
 
-    The merged table is checkpointed to the shared folder before it replaces
-    the stored one, so the overwrite never reads the files it deletes.
-    Returns the table as stored after the merge.
+    The merged table is written as a new version, which readers follow once it
+    is complete.  Returns the table as stored after the merge.
     """
     spark = events.sparkSession
-    current = read_if_exists(spark, table_path, CURRENT_SCHEMA)
-    merged = reliable_checkpoint(op.merge_status(current, events).select(*CURRENT_SCHEMA.names))
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(table_path)
+    merged = op.merge_status(read_current_status(spark, table_path), events)
+    version = new_version()
+    merged.select(*CURRENT_SCHEMA.names).write.parquet(f"{table_path}/{version}")
+    publish(spark, f"{table_path}/log", "current", version)
+    return read_current_status(spark, table_path)
 
 
 def write_status_history(events: DataFrame, table_path: str) -> DataFrame:

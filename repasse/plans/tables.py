@@ -31,20 +31,19 @@ def persist_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-
 def write_partitioned(
-    df: DataFrame, path: str, partition_col: str, mode: str = "append", dynamic: bool = False
+    df: DataFrame, path: str, *partition_by: str, mode: str = "append", dynamic: bool = False
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col`` with few, well-sized files.
+    """Write ``df`` partitioned by ``partition_by`` with few, well-sized files.
 
-    The ``REBALANCE`` hint shuffles rows by the partition column, so each
+    The ``REBALANCE`` hint shuffles rows by the partition columns, so each
     task writes few partition values instead of every task writing a file
     for every value; adaptive execution then splits a value holding many
     rows (a hot month or day) over several tasks and merges small ones,
     using the sizes measured in the shuffle.  ``dynamic`` overwrites only
     the partition values present in ``df``.
     """
-    writer = df.hint("rebalance", partition_col).write.mode(mode)
+    writer = df.hint("rebalance", *partition_by).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_col).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path)

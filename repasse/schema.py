@@ -48,19 +48,6 @@ MODULAR_NAMES = {
     "codigo_municipio_siafi": "codigo_municipio",
 }
 
-# The same scheme keyed by the published header names.
-HEADER_TO_MODULAR = {
-    "MÊS COMPETÊNCIA": "data_competencia",
-    "MÊS REFERÊNCIA": "data_referencia",
-    "UF": "uf",
-    "CÓDIGO MUNICÍPIO SIAFI": "codigo_municipio",
-    "NOME MUNICÍPIO": "nome_municipio",
-    "CPF FAVORECIDO": "cpf_favorecido",
-    "NIS FAVORECIDO": "nis_favorecido",
-    "NOME FAVORECIDO": "nome_favorecido",
-    "VALOR PARCELA": "valor_parcela",
-}
-
 MODULAR_FIELDS = [MODULAR_NAMES.get(c, c) for c in EXPORT_FIELDS]
 
 # Columns of the cleaned payment table.
@@ -82,8 +69,6 @@ PAYMENTS_SCHEMA = StructType(
     + [StructField(c, StringType()) for c in EXPORT_FIELDS]
 )
 
-EXPORT_FIELDS_SCHEMA = StructType([StructField(c, StringType()) for c in EXPORT_FIELDS])
-
 EXPORT_LINES_SCHEMA = StructType(
     [
         StructField("arquivo", StringType()),

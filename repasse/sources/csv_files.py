@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from repasse.schema import EXPORT_FIELDS_SCHEMA
+from repasse.functions.text import normalize_column_name
+from repasse.schema import EXPORT_FIELDS
 
 
 def read_export_csv(
@@ -12,19 +15,20 @@ def read_export_csv(
 ) -> DataFrame:
     """Read export files as nine text fields, without a type-inference pass.
 
-    Columns take the split-table names by position; the header line of each
-    file is skipped.  Amounts stay text: a decimal schema would read '600,00'
-    as 60000.  Short lines get nulls, extra fields are dropped, an empty field
-    is null.
+    Columns are found by their header names, normalized, in any order; other
+    names raise an error, and so does a file whose header differs from that of
+    the first.  Amounts stay text: a decimal schema would read '600,00' as
+    60000.  Short lines get nulls, extra fields are dropped, an empty field is
+    null.
     """
-    return spark.read.csv(
-        path,
-        schema=EXPORT_FIELDS_SCHEMA,
-        header=True,
-        sep=sep,
-        encoding=encoding,
-        mode="PERMISSIVE",
-    )
+    options = {"header": True, "sep": sep, "encoding": encoding}
+    header = spark.read.csv(path, **options).columns
+    names = {normalize_column_name(h): h for h in header}
+    if len(header) != len(EXPORT_FIELDS) or set(names) != set(EXPORT_FIELDS):
+        raise ValueError(f"unexpected header in {path}: {header}")
+    schema = StructType([StructField(h, StringType()) for h in header])
+    rows = spark.read.csv(path, schema=schema, enforceSchema=False, mode="PERMISSIVE", **options)
+    return rows.select([F.col(f"`{names[c]}`").alias(c) for c in EXPORT_FIELDS])
 
 
 def read_export_csv_inferred(

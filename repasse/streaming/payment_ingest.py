@@ -10,34 +10,15 @@ restart finds its lines already stored and appends nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repasse import operators as op
-from repasse.plans.ingest import CLEAN_TABLE_SCHEMA, PARTITION, TABLE_COLUMNS, month_partitions
-from repasse.plans.tables import read_if_exists, write_partitioned
-from repasse.schema import LINE_KEY
+from repasse.plans.ingest import append_new_lines
 
 
 def upsert_batch(batch: DataFrame, table_path: str) -> None:
     """Append the batch's distinct clean lines that the table lacks."""
-    rows = (
-        op.dedup_lines(op.clean_payments(batch))
-        .select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
-        .persist()
-    )
-    try:
-        months = [r[0] for r in rows.select(PARTITION).distinct().collect()]
-        if not months:
-            return
-        stored = read_if_exists(batch.sparkSession, table_path, CLEAN_TABLE_SCHEMA)
-        new = rows
-        if stored is not None:
-            keys = stored.where(month_partitions(months)).select(*LINE_KEY)
-            new = rows.join(keys, LINE_KEY, "left_anti")
-        write_partitioned(new, table_path, PARTITION)
-    finally:
-        rows.unpersist()
+    append_new_lines(op.dedup_lines(op.clean_payments(batch)), table_path)
 
 
 def start_payment_ingest(

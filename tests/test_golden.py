@@ -128,3 +128,18 @@ def test_flat_cleaning_matches_modular_values(raw, clean):
     assert sorted(tuple(r) for r in flat.collect()) == sorted(
         tuple(r) for r in clean.select(*CLEAN_COLUMNS[:9]).collect()
     )
+
+
+def test_csv_columns_are_found_by_name(spark, raw):
+    folder = tempfile.mkdtemp(prefix="golden-", dir="/tmp")
+    turned = os.path.join(folder, "turned.csv")
+    rows = [r for r in raw.collect() if ";" not in (r.nome_municipio or "")]
+    with open(turned, "wb") as fh:
+        for fields in [EXPORT_HEADERS, *rows]:
+            fh.write((";".join(f or "" for f in reversed(fields)) + "\n").encode("iso-8859-1"))
+    assert [tuple(r) for r in read_export_csv(spark, turned).collect()] == [tuple(r) for r in rows]
+    unknown = os.path.join(folder, "unknown.csv")
+    with open(unknown, "wb") as fh:
+        fh.write(b"UF;VALOR\nSP;600,00\n")
+    with pytest.raises(ValueError, match="unexpected header"):
+        read_export_csv(spark, unknown)

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from repasse import operators as op
 from repasse import queries as q
 from repasse.plans import ingest
 from repasse.storage import new_table_path
@@ -54,3 +55,32 @@ def test_backfill_replaces_only_its_month(spark, data_root):
     assert any(not r.arquivo.startswith("pgto_202406") for r in month)
     after = ingest.read_clean_table(spark, table)
     assert {tuple(r) for r in after.where(F.col("data_competencia") != "202406").collect()} == others
+
+
+def test_backfill_empties_a_month_without_source_rows(spark, data_root):
+    raw = q.payments(spark, os.path.join(data_root, "sf0.001"))
+    table = new_table_path(spark, "t_backfill")
+    before = ingest.build_clean_table(raw, table)
+    others = before.where("data_competencia <> '202406'").count()
+    assert before.count() > others
+    gone = raw.where("mes_competencia <> '202406'")
+    assert ingest.backfill_month(gone, table, "202406").count() == 0
+    assert ingest.read_clean_table(spark, table).count() == others
+    # Lines that arrive later join the month's current version.
+    late = op.dedup_lines(op.clean_payments(raw.where("mes_competencia = '202406'")))
+    ingest.append_new_lines(late, table)
+    ingest.append_new_lines(late, table)
+    assert ingest.read_clean_table(spark, table).count() == others + late.count()
+
+
+def test_every_line_of_a_rejected_file_is_quarantined(spark):
+    # Made-up lines: the header lacks most names, and one line is blank.
+    lines = [("a.csv", 1, b"UF;VALOR"), ("a.csv", 2, b""), ("a.csv", 3, b"SP;600,00")]
+    df = spark.createDataFrame(lines, "arquivo string, linha bigint, conteudo binary")
+    paths = new_table_path(spark, "t_ingest"), new_table_path(spark, "t_quarantine")
+    for _ in range(2):
+        result = ingest.ingest_export_files(df, *paths)
+        assert sorted(map(tuple, result.quarantined.collect())) == [
+            ("a.csv", n, "cabecalho_invalido") for n in (1, 2, 3)
+        ]
+        assert result.loaded.count() == 0

@@ -62,12 +62,13 @@ def test_anomaly_scores_cover_lines_and_flag_broken_amounts(spark, data_root):
 
 
 def test_clusters_assign_every_profiled_municipality(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.01")
+    data_dir = os.path.join(data_root, "sf0.1")
     clean, munis = q.cleaned(spark, data_dir), q.municipalities(spark, data_dir)
+    assert munis.where("populacao is null").count() > 0
     got = municipality_payment_clusters(clean, munis, k=4)
     paid_known = (
         clean.select("codigo_municipio").distinct()
-        .join(munis.where("populacao > 0").select(F.col("codigo_siafi").alias("codigo_municipio")), "codigo_municipio")
+        .join(munis.select(F.col("codigo_siafi").alias("codigo_municipio")), "codigo_municipio")
     )
     assert got.count() == paid_known.count()
     assert {r.cluster for r in got.select("cluster").distinct().collect()} <= set(range(4))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repasse import operators as op
 from repasse import queries as q
 from repasse.operators import status as st
-from repasse.plans.status_tables import merge_status_events
+from repasse.plans.status_tables import merge_status_events, read_current_status
 from repasse.storage import new_table_path
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -31,7 +31,7 @@ def test_merge_ignores_batching_and_is_idempotent(spark, data_root):
     merge_status_events(events.where(F.col("recebido_em") >= F.lit("2024-06-01").cast("timestamp")), in_pieces)
     merge_status_events(events.where(F.col("recebido_em") < F.lit("2024-06-01").cast("timestamp")), in_pieces)
     again = merge_status_events(events, in_pieces)
-    first = {tuple(r) for r in spark.read.parquet(one_go).collect()}
+    first = {tuple(r) for r in read_current_status(spark, one_go).collect()}
     assert {tuple(r) for r in again.collect()} == first
 
 
