@@ -88,7 +88,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 
 def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document: size and key of its n-gram set, its smallest hashes, how many to try."""
+    """Per document: its text's hash, size and key of its n-gram set, its smallest hashes, how many to try."""
 
     def shingle(batches):
         for batch in batches:
@@ -96,6 +96,7 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
+                    "text_hash": batch["text_hash"],
                     "n_shingles": pa.array(map(len, sets), pa.int64()),
                     "node": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                     "hashes": pa.array(
@@ -106,8 +107,8 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    ddl = "doc_id long, n_shingles long, node binary, hashes array<long>, rarest int"
-    return docs.select("doc_id", "text").mapInArrow(shingle, ddl)
+    ddl = "doc_id long, text_hash long, n_shingles long, node binary, hashes array<long>, rarest int"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(shingle, ddl)
 
 
 def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,13 +156,23 @@ def _sets_of(docs: DataFrame, shingled: DataFrame, nodes: DataFrame, words: int)
             sets = [shingle_set(text.as_py(), words).tobytes() for text in batch["text"]]
             yield pa.record_batch({"node": [xxhash.xxh3_128_digest(s) for s in sets], "set": sets})
 
-    owners = shingled.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    owners = stored(owners.select("doc_id").distinct(), "region_owners")
+    owners = (
+        shingled.join(nodes, "node", "left_semi")
+        .groupBy("node")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
+    )
+    # A text that only rows without an id hold is found by its hash.
+    by_hash = F.when(F.col("doc_id").isNull(), F.col("text_hash")).alias("text_hash")
+    owners = stored(owners.select("doc_id", by_hash).distinct(), "region_owners")
+    ids, hashes = owners.select("doc_id"), owners.where("doc_id is null").select("text_hash")
     if owners.count() <= BROADCAST_IDS:
-        owners = F.broadcast(owners)
-    texts = docs.join(owners, "doc_id", "left_semi")
+        ids, hashes = F.broadcast(ids), F.broadcast(hashes)
     # Rows equal in id and text give a set twice, which only repeats a comparison.
-    return texts.select("text").where("text is not null").mapInArrow(shingle, "node binary, set binary")
+    named = docs.join(ids, "doc_id", "left_semi").select("text")
+    unnamed = docs.where("doc_id is null").select("text", F.xxhash64("text").alias("text_hash"))
+    unnamed = unnamed.join(hashes, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text")
+    texts = named.union(unnamed).where("text is not null")
+    return texts.mapInArrow(shingle, "node binary, set binary")
 
 
 def _common_counts(one: np.ndarray, owners: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:

@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -105,22 +106,29 @@ def test_vector_searches(spark):
 
 
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_near_duplicate_groups(docs, empty, words, percent):
-    docs = docs.where("doc_id is not null")
+def test_near_duplicate_groups(spark, docs, empty, words, percent):
+    # Made-up texts that only rows without an id hold: near copies of a document, and of each other.
+    text = docs.where("doc_id = 48").first().text
+    unnamed = [text + " once", text + " twice", text + " twice"] + [prose(random.Random(8), 99) + end for end in ("", " end")]
+    docs = stored(docs.union(spark.createDataFrame([(None, t, None, None) for t in unnamed], DOC)), "test_documents")
     rows = docs.collect()
     sets = {}
-    for r in rows:
+    for k, r in enumerate(rows):
         split = (r.text or "").lower().split()
         n = min(words, len(split))
-        sets[r.doc_id] = {tuple(split[k : k + n]) for k in range(len(split) - n + 1)} if n else set()
+        sets[k] = {tuple(split[k : k + n]) for k in range(len(split) - n + 1)} if n else set()
     label = {k: k for k in sets}
     for _ in sets:
         for a, b in ((a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]):
             if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 label = {k: min(label[a], label[b]) if v in (label[a], label[b]) else v for k, v in label.items()}
     found = jaccard_join.near_duplicates(docs, jaccard_join.Similarity(words, percent)).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(
-        (r.doc_id, len(sets[r.doc_id]), label[r.doc_id]) for r in rows
+    ids = {}
+    for k, r in enumerate(rows):
+        ids.setdefault(label[k], []).append(r.doc_id)
+    smallest = {k: min((i for i in group if i is not None), default=None) for k, group in ids.items()}
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == Counter(
+        (r.doc_id, len(sets[k]), smallest[label[k]]) for k, r in enumerate(rows)
     )
     assert jaccard_join.near_duplicates(empty).count() == 0
 
