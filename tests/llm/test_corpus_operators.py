@@ -164,7 +164,6 @@ def test_packed_matrices_round_trip(docs, vocabulary):
 def test_token_ids_equal_those_of_the_tokenizers_library(vocabulary):
     library = pytest.importorskip("tokenizers")
     same = library.Tokenizer.from_file(vocabulary.replace(".tiktoken", ".json"))
-    same.encode_special_tokens = True
     rng = random.Random(5)
     parts = ["a", " the", "  ", "\n", "é", "1", "'s", ".", "<|endoftext|>", "\0", "日本", "　"]
     for _ in range(500):
