@@ -1,15 +1,17 @@
 """A hierarchical Pitman-Yor language model, trained and applied on Spark.
 
-Words are customers of restaurants.  A word that follows a short word, mostly
-a function word, sits in that word's restaurant; the first customer at each
-table also sits in the parent that all restaurants share, as does every word
-after a long one.  The parent's own parent serves every known word, and one
-unknown word, alike.
+Words are customers of restaurants.  Every word has a restaurant, in which the
+words that follow it sit; those that begin a text sit in that of the end token.
+The first customer at each table also sits in the parent that all restaurants
+share.  The parent's own parent serves every known word, and one unknown word,
+alike.
 
 Gibbs sampling seats the customers of one word anew, given the seating of all
 others.  Others matter only through the number of tables and customers in each
-restaurant, so words are sampled in parallel and these totals are brought up
-to date between rounds.  Predictions are averaged over several seatings.
+restaurant, so words are sampled in parallel and these totals, a table with a
+row per restaurant, are brought up to date between rounds.  A word seen once in
+a restaurant has one table there in any seating, so only repeated pairs of words
+are sampled.  Predictions are averaged over several seatings.
 """
 
 from __future__ import annotations
@@ -19,77 +21,63 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repasse.llm.stored import cogrouped, stored
 from repasse.runtime import ship_package
 
-# Words up to this many bytes have restaurants, shared when their hashes agree.
-CONTEXT_BYTES = 3
-CONTEXTS = 4_096
 # Seatings per round, and how many of the last are averaged.
 SEATINGS, AVERAGED = 5, 3
 CONCENTRATION = 1.0
 # Ends every text.  No word has the hash of no bytes.
 END = xxhash.xxh3_64_intdigest(b"")
 
-_SEAT = np.dtype([("context", "<u2"), ("mass", "<f4")])
-_PARENT = -1
-_TOTALS_DDL = "context int, tables double, customers double, once double, twice double"
 
-
-def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of all texts in a row, the context of each, and the length of each text.
+def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all texts in a row, and the length of each text.
 
     A-Z are lower-cased, words are separated by ASCII white space, and an end
-    token follows every text.  Context 0 is the shared parent.
+    token follows every text.
     """
     split = [(text or "").encode().lower().split() for text in texts]
-    lengths = np.array([len(words) + 1 for words in split])
-    ends = lengths.cumsum() - 1
+    lengths = np.array([len(words) + 1 for words in split], dtype=np.int64)
     inside = np.ones(lengths.sum(), dtype=bool)
-    inside[ends] = False
+    inside[lengths.cumsum() - 1] = False
     hashes = np.full(len(inside), END, dtype=np.uint64)
-    sizes = np.full(len(inside), CONTEXT_BYTES + 1)
     words = [word for words in split for word in words]
     hashes[inside] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    sizes[inside] = np.fromiter(map(len, words), np.int64, len(words))
-    own = np.where(sizes <= CONTEXT_BYTES, hashes % np.uint64(CONTEXTS) + np.uint64(1), np.uint64(0))
-    return hashes.view(np.int64), np.concatenate(([0], own[:-1])).astype(np.int32), lengths
+    return hashes.view(np.int64), lengths
+
+
+def _pairs_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts; each distinct pair's word, context and count."""
+    words, at = np.unique(tokens_of(texts)[0], return_inverse=True)
+    # The last token is an end, which also stands before the first.
+    pairs, counts = np.unique(at * len(words) + np.roll(at, 1), return_counts=True)
+    word, context = np.divmod(pairs, max(1, len(words)))
+    return words, words[word], words[context], counts
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Each word's ``contexts`` and its ``counts`` there, over all documents."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` follows each ``context``, over all documents."""
 
     def count(batches):
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            words, contexts, _ = tokens_of(texts)
-            order = np.lexsort((contexts, words))
-            words, contexts = words[order], contexts[order]
-            new = np.flatnonzero((np.diff(words, prepend=~words[:1]) != 0) | (np.diff(contexts, prepend=-1) != 0))
-            counts = np.diff(np.append(new, len(words)))
-            yield pa.record_batch({"word": words[new], "context": contexts[new], "n": counts})
-
-    counted = docs.select("text").mapInArrow(count, "word long, context int, n long")
-    # Counts of a batch are summed already; one shuffle by word serves both groupings.
-    return (
-        counted.repartition("word")
-        .groupBy("word", "context")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.collect_list("context").alias("contexts"), F.collect_list("n").alias("counts"))
-    )
+            _, words, contexts, counts = _pairs_of(batch["text"].to_pylist())
+            yield pa.record_batch({"word": words, "context": contexts, "n": counts})
+
+    counted = docs.select("text").mapInArrow(count, "word long, context long, n long")
+    # Counts of a batch are summed already.
+    return counted.repartition("word", "context").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Tables and customers of every restaurant, and the discounts, after a round."""
+    """Tables and customers of the shared parent after a round, and the discounts."""
 
     vocabulary: int
-    tables: np.ndarray
-    customers: np.ndarray
     parent_tables: float
     parent_customers: float
     discount: float
@@ -100,13 +88,6 @@ class Totals:
         open_tables = CONCENTRATION + self.parent_discount * self.parent_tables
         return open_tables / (self.vocabulary + 1)
 
-    def backoff(self) -> np.ndarray:
-        """How much of each restaurant's prediction comes from the parent."""
-        share = CONCENTRATION + self.discount * self.tables
-        share = share / (CONCENTRATION + self.customers)
-        share[0] = 1
-        return share
-
 
 def seat(customers: np.ndarray, mass: np.ndarray, discount: float, random: np.random.Generator):
     """Tables that ``customers`` of one word take, each array element for itself.
@@ -128,75 +109,67 @@ def seat(customers: np.ndarray, mass: np.ndarray, discount: float, random: np.ra
     return tables
 
 
-def _seatings(contexts, counts, word_of, n_words, totals: Totals, seed: int):
-    """Yield parent customers and tables per word, and tables per word and context."""
-    random = np.random.default_rng(seed)
-    tables = np.where(contexts == 0, counts, 1.0)
-    new_table = CONCENTRATION + totals.discount * totals.tables[contexts]
-    base = np.full(n_words, totals.base_mass())
+def _seatings(counts, tables_there, word_of, once, totals: Totals, random: np.random.Generator):
+    """Yield parent customers and tables per word, and tables per repeated pair.
+
+    ``tables_there`` are all tables of a pair's restaurant; ``once`` is in how
+    many restaurants each word was seen once.
+    """
+    tables = np.ones(len(counts))
+    new_table = CONCENTRATION + totals.discount * tables_there
+    base = np.full(len(once), totals.base_mass())
     for _ in range(SEATINGS):
-        customers = np.bincount(word_of, tables, n_words)
+        customers = once + np.bincount(word_of, tables, len(once))
         parent_tables = seat(customers, base, totals.parent_discount, random)
         yield customers, parent_tables, tables
         known = customers - totals.parent_discount * parent_tables + base
         known /= CONCENTRATION + totals.parent_customers
-        seated = seat(counts, new_table * known[word_of], totals.discount, random)
-        tables = np.where(contexts == 0, counts, seated)
+        tables = seat(counts, new_table * known[word_of], totals.discount, random)
 
 
-def _averaged(contexts, counts, word_of, n_words, totals: Totals, seed: int):
-    """The last seatings' mean customers and tables in the parent, and tables per context.
+def _seated(pairs: DataFrame, words: DataFrame, restaurants: DataFrame, totals: Totals, round_: int) -> DataFrame:
+    """Every word's mean ``customers`` and ``parent_tables``, and ``tables`` by context, after a round."""
 
-    The same rows and seed give the same seatings again.
-    """
-    seatings = list(_seatings(contexts, counts, word_of, n_words, totals, seed))
-    return [np.mean(part, axis=0) for part in zip(*seatings[-AVERAGED:])]
-
-
-def _flat(batch: pa.RecordBatch):
-    """Contexts and counts of all words in a row, and the word that each belongs to."""
-    lists = batch["contexts"]
-    word_of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    counts = batch["counts"].flatten().to_numpy().astype(np.float64)
-    return lists.flatten().to_numpy(), counts, word_of
+    def sample(batches):
+        for k, batch in enumerate(batches):
+            random = np.random.default_rng([round_, TaskContext.get().partitionId(), k])
+            contexts = batch["contexts"]
+            word_of = np.repeat(np.arange(len(contexts)), contexts.value_lengths().to_numpy(zero_copy_only=False))
+            counts, there = (batch[c].flatten().to_numpy().astype(np.float64) for c in ("counts", "tables_there"))
+            once = batch["once"].to_numpy().astype(np.float64)
+            seatings = list(_seatings(counts, there, word_of, once, totals, random))
+            customers, parent_tables, tables = (np.mean(part, axis=0) for part in zip(*seatings[-AVERAGED:]))
+            tables = pa.ListArray.from_arrays(
+                np.append(0, np.bincount(word_of, minlength=len(once)).cumsum()).astype(np.int32), tables
+            )
+            columns = [batch["word"], customers, parent_tables, contexts, batch["counts"], tables]
+            yield pa.record_batch(columns, ["word", "customers", "parent_tables", "contexts", "counts", "tables"])
 
+    repeated = pairs.where("n > 1").join(restaurants, "context")
+    # Words without a repeated pair sit in the parent too.
+    by_word = (
+        repeated.unionByName(words.select("word", "once"), allowMissingColumns=True)
+        .groupBy("word")
+        .agg(
+            F.max("once").alias("once"),
+            F.collect_list("context").alias("contexts"),
+            F.collect_list("n").alias("counts"),
+            F.collect_list("tables").alias("tables_there"),
+        )
+    )
+    ddl = (
+        "word long, customers double, parent_tables double, "
+        "contexts array<long>, counts array<long>, tables array<double>"
+    )
+    return by_word.mapInArrow(sample, ddl)
 
-def _totals(counts: DataFrame, vocabulary: int, before: Totals | None, round_: int) -> Totals:
-    """Totals after a round of seatings, or with one table each when there are none before."""
 
-    def total(batches):
-        for k, batch in enumerate(batches):
-            contexts, n, word_of = _flat(batch)
-            tables = np.where(contexts == 0, n, 1.0)
-            customers = np.bincount(word_of, tables, batch.num_rows)
-            parent_tables = np.minimum(customers, 1.0)
-            if before:
-                customers, parent_tables, tables = _averaged(
-                    contexts, n, word_of, batch.num_rows, before, 1000 * round_ + k
-                )
-            sums = [
-                np.bincount(contexts, w, CONTEXTS + 1) for w in (tables, n, n == 1, n == 2)
-            ]
-            parent = parent_tables.sum(), customers.sum(), (customers == 1).sum(), (customers == 2).sum()
-            columns = [np.append(s, p).astype(np.float64) for s, p in zip(sums, parent)]
-            names = np.append(np.arange(CONTEXTS + 1), _PARENT).astype(np.int32)
-            yield pa.record_batch([names, *columns], ["context", "tables", "customers", "once", "twice"])
-
-    names = ["tables", "customers", "once", "twice"]
-    summed = counts.mapInArrow(total, _TOTALS_DDL).groupBy("context").agg(
-        *(F.sum(c).alias(c) for c in names)
+def _repeated(seated: DataFrame) -> DataFrame:
+    """The repeated pairs of a round, one a row: ``word``, ``context``, ``n`` and ``tables``."""
+    pair = F.explode(F.arrays_zip("contexts", "counts", "tables")).alias("p")
+    return seated.select("word", pair).selectExpr(
+        "word", "p.contexts as context", "p.counts as n", "p.tables as tables"
     )
-    # One row for each restaurant, a fixed number.
-    rows = {r["context"]: [r[c] for c in names] for r in summed.collect()}
-    tables, customers, once, twice = np.array(
-        [rows.get(k, [0.0] * 4) for k in range(CONTEXTS + 1)]
-    ).T
-    parent = rows.get(_PARENT, [0.0] * 4)
-    if before:
-        discounts = before.discount, before.parent_discount
-    else:
-        discounts = _discount(once[1:].sum(), twice[1:].sum()), _discount(parent[2], parent[3])
-    return Totals(vocabulary, tables, customers, parent[0], parent[1], *discounts)
 
 
 def _discount(once: float, twice: float) -> float:
@@ -206,9 +179,17 @@ def _discount(once: float, twice: float) -> float:
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """``words`` holds a row per known word: training count, parent prediction, seats."""
+    """What was learned of words and of pairs.
+
+    ``words``: training count ``n``, which is also the number of customers in
+    the word's restaurant, the parent's prediction ``known``, and ``backoff``,
+    how much of the restaurant's predictions comes from the parent.
+    ``pairs``: the ``seats`` of a ``word`` in the restaurant of ``context``,
+    less discounts.
+    """
 
     words: DataFrame
+    pairs: DataFrame
     totals: Totals
     tokens: int
 
@@ -216,41 +197,54 @@ class PitmanYorModel:
 def train(docs: DataFrame, rounds: int = 2) -> PitmanYorModel:
     """Learn from every ``text`` of ``docs``; null texts count as empty."""
     ship_package(docs.sparkSession)
-    counts = stored(word_counts(docs), "word_counts")
-    vocabulary = counts.count()
-    totals = _totals(counts, vocabulary, None, 0)
-    tokens = int(totals.customers.sum())
+    pairs = stored(pair_counts(docs), "pair_counts")
+    seen = pairs.groupBy("word").agg(
+        F.sum("n").alias("n"), F.count("*").alias("contexts"), F.count_if(F.col("n") == 1).alias("once")
+    )
+    # With one table each at first, a restaurant has as many tables as different words.
+    followed = pairs.groupBy(F.col("context").alias("word")).agg(F.count("*").alias("followers"))
+    words = stored(seen.join(followed, "word"), "word_counts")
+    once, twice = pairs.select(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    vocabulary, tokens, customers, parent_once, parent_twice = words.select(
+        F.count("*"),
+        F.coalesce(F.sum("n"), F.lit(0)),
+        F.coalesce(F.sum("contexts"), F.lit(0)),
+        F.count_if(F.col("contexts") == 1),
+        F.count_if(F.col("contexts") == 2),
+    ).first()
+    discounts = _discount(once, twice), _discount(parent_once, parent_twice)
+    totals = Totals(vocabulary, vocabulary, customers, *discounts)
+    first = words.select(F.col("word").alias("context"), F.col("followers").cast("double").alias("tables"))
+    restaurants = first
     for k in range(1, rounds + 1):
-        before, totals = totals, _totals(counts, vocabulary, totals, k)
-
-    def predict(batches):
-        for k, batch in enumerate(batches):
-            contexts, n, word_of = _flat(batch)
-            # The seatings that ``totals`` sums up, so that predictions add up to one.
-            customers, parent_tables, tables = _averaged(
-                contexts, n, word_of, batch.num_rows, before, 1000 * rounds + k
-            )
-            known = customers - totals.parent_discount * parent_tables + totals.base_mass()
-            known /= CONCENTRATION + totals.parent_customers
-            seats = n - totals.discount * tables
-            seats /= CONCENTRATION + totals.customers[contexts]
-            own = np.flatnonzero(contexts)
-            packed = np.empty(len(own), dtype=_SEAT)
-            packed["context"], packed["mass"] = contexts[own], seats[own]
-            ends = np.cumsum(np.bincount(word_of[own], minlength=batch.num_rows))
-            raw = packed.tobytes()
-            parts = zip(np.append(0, ends[:-1]) * _SEAT.itemsize, ends * _SEAT.itemsize)
-            yield pa.record_batch(
-                {
-                    "word": batch["word"],
-                    "n": np.bincount(word_of, n, batch.num_rows).astype(np.int64),
-                    "known": known,
-                    "seats": pa.array([raw[a:b] or None for a, b in parts], pa.binary()),
-                }
-            )
-
-    words = counts.mapInArrow(predict, "word long, n long, known double, seats binary")
-    return PitmanYorModel(stored(words, "word_model"), totals, tokens)
+        seated = stored(_seated(pairs, words, restaurants, totals, k), "seated")
+        more = _repeated(seated).groupBy("context").agg(F.sum(F.col("tables") - 1).alias("more"))
+        restaurants = stored(
+            first.join(more, "context", "left").select(
+                "context", (F.col("tables") + F.coalesce("more", F.lit(0.0))).alias("tables")
+            ),
+            "restaurants",
+        )
+        sums = seated.select(F.sum("parent_tables"), F.sum("customers")).first()
+        totals = Totals(vocabulary, *(x or 0.0 for x in sums), *discounts)
+
+    known = F.col("customers") - totals.parent_discount * F.col("parent_tables") + totals.base_mass()
+    backoff = (CONCENTRATION + totals.discount * F.col("tables")) / (CONCENTRATION + F.col("n"))
+    model = (
+        words.select("word", "n")
+        .join(seated.select("word", "customers", "parent_tables"), "word")
+        .join(restaurants.withColumnRenamed("context", "word"), "word")
+        .select(
+            "word",
+            "n",
+            (known / (CONCENTRATION + totals.parent_customers)).alias("known"),
+            backoff.alias("backoff"),
+        )
+    )
+    single = pairs.where("n = 1").select("word", "context", F.lit(1 - totals.discount).alias("seats"))
+    seats = (F.col("n") - totals.discount * F.col("tables")).alias("seats")
+    seats_of = single.union(_repeated(seated).select("word", "context", seats))
+    return PitmanYorModel(stored(model, "word_model"), seats_of, totals, tokens)
 
 
 def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
@@ -263,7 +257,7 @@ def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
     otherwise the job stops with an error.
     """
     ship_package(docs.sparkSession)
-    # Neighbouring documents are scored together, so that they ask for each word once.
+    # Neighbouring documents are scored together, so that they ask for each word and pair once.
     blocks = docs.select(
         "doc_id", "text", F.shiftright(F.monotonically_increasing_id(), 12).alias("block")
     )
@@ -272,36 +266,50 @@ def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
         for batch in batches:
             blocks, texts = batch["block"].to_numpy(), batch["text"].to_pylist()
             for block in np.unique(blocks):
-                words, _, _ = tokens_of([texts[k] for k in np.flatnonzero(blocks == block)])
-                words = np.unique(words)
-                yield pa.record_batch({"block": np.full(len(words), block), "word": words})
-
-    asked = blocks.select("block", "text").mapInArrow(ask, "block long, word long")
-    answers = asked.join(model.words, "word", "left")
+                alone, words, contexts, _ = _pairs_of([texts[k] for k in np.flatnonzero(blocks == block)])
+                # A word without a context asks for what is known of the word itself.
+                for word, context in ((alone, pa.nulls(len(alone), pa.int64())), (words, contexts)):
+                    yield pa.record_batch({"block": np.full(len(word), block), "word": word, "context": context})
+
+    asked = blocks.select("block", "text").mapInArrow(ask, "block long, word long, context long")
+    # ``mass`` is the parent's prediction of a word, or the seats of a pair.
+    facts = model.words.selectExpr("word as w", "null as c", "n", "known as mass", "backoff").unionByName(
+        model.pairs.selectExpr("word as w", "context as c", "seats as mass"), allowMissingColumns=True
+    )
+    same = (F.col("word") == F.col("w")) & F.col("context").eqNullSafe(F.col("c"))
+    answers = (
+        asked.join(facts, same, "left")
+        .where("context is null or mass is not null")
+        .select("block", "word", "context", "n", "mass", "backoff")
+    )
     totals, tokens = model.totals, model.tokens
     unknown = totals.base_mass() / (CONCENTRATION + totals.parent_customers)
-    backoff = totals.backoff()
 
     def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.group_by("word").aggregate([("n", "max"), ("known", "max"), ("seats", "max")])
-        answers = answers.sort_by("word")
-        known_words = answers["word"].to_numpy()
-        n = answers["n_max"].fill_null(0).to_numpy()
-        known = answers["known_max"].fill_null(unknown).to_numpy()
-        seats = [s or b"" for s in answers["seats_max"].to_pylist()]
-        packed = np.frombuffer(b"".join(seats), dtype=_SEAT)
-        seat_word = np.repeat(np.arange(len(seats)), [len(s) // _SEAT.itemsize for s in seats])
-        keys = seat_word * (CONTEXTS + 1) + packed["context"]
+        alone = answers["context"].is_null().to_numpy()
+        pairs, answers = answers.filter(pa.array(~alone)), answers.filter(pa.array(alone))
+        known_words, first = np.unique(answers["word"].to_numpy(), return_index=True)
+        n = answers["n"].fill_null(0).to_numpy()[first]
+        known = answers["mass"].fill_null(unknown).to_numpy()[first]
+        backoff = answers["backoff"].fill_null(1.0).to_numpy()[first]
+
+        def place_of(words: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(known_words, words), len(known_words) - 1)
+            if (known_words[at] != words).any():
+                raise RuntimeError("the documents changed between two reads; store them first")
+            return at
+
+        keys = place_of(pairs["word"].to_numpy()) * len(known_words) + place_of(pairs["context"].to_numpy())
         order = np.argsort(keys)
-        keys, mass = np.append(keys[order], -1), np.append(packed["mass"][order], 0.0)
+        keys, seats = np.append(keys[order], -1), np.append(pairs["mass"].to_numpy()[order], 0.0)
 
-        words, contexts, lengths = tokens_of(texts["text"].to_pylist())
-        at = np.minimum(np.searchsorted(known_words, words), len(known_words) - 1)
-        if (known_words[at] != words).any():
-            raise RuntimeError("the documents changed between two reads; store them first")
-        wanted = at * (CONTEXTS + 1) + contexts
+        words, lengths = tokens_of(texts["text"].to_pylist())
+        at = place_of(words)
+        context = np.roll(at, 1)
+        wanted = at * len(known_words) + context
         place = np.searchsorted(keys[:-1], wanted)
-        chance = np.where(keys[place] == wanted, mass[place], 0.0) + backoff[contexts] * known[at]
+        own = np.where(keys[place] == wanted, seats[place], 0.0) / (CONCENTRATION + n[context])
+        chance = own + backoff[context] * known[at]
         starts = lengths.cumsum() - lengths
         base = np.log10((n[at] + 1) / (tokens + totals.vocabulary + 1))
         return pa.table(

@@ -215,21 +215,21 @@ def test_language_model_is_a_distribution(spark, docs, empty):
     words = model.words.collect()
     unknown = model.totals.base_mass() / (pitman_yor.CONCENTRATION + model.totals.parent_customers)
     assert sum(r.known for r in words) + unknown == pytest.approx(1)
-    mass = model.totals.backoff()
-    for r in words:
-        for seat in np.frombuffer(r.seats or b"", pitman_yor._SEAT):
-            mass[seat["context"]] += seat["mass"]
-    assert mass == pytest.approx(1, abs=1e-5)
+    mass, customers = {r.word: r.backoff for r in words}, {r.word: r.n for r in words}
+    for r in model.pairs.collect():
+        mass[r.context] += r.seats / (pitman_yor.CONCENTRATION + customers[r.context])
+    assert list(mass.values()) == pytest.approx([1] * len(words), abs=1e-5)
     rows = pitman_yor.score(docs, model).collect()
     assert len(rows) == docs.count()
     assert all(r.n_known == r.n_tokens for r in rows)
     assert pitman_yor.score(docs, pitman_yor.train(empty)).where("n_known > 0").count() == 0
 
 
-def test_language_model_predicts_new_text_better_than_counting(spark):
-    # Made-up text in which each short word allows only two others after it.
+@pytest.mark.parametrize("contexts", [("de", "la", "un"), ("zwischen", "pourquoi", "потому")])
+def test_language_model_predicts_new_text_better_than_counting(spark, contexts):
+    # Made-up text in which each context, short or long, allows only two other words after it.
     rng = random.Random(5)
-    after = {"de": ["casa", "mesa"], "la": ["luna", "noche"], "un": ["perro", "libro"]}
+    after = dict(zip(contexts, [["casa", "mesa"], ["luna", "noche"], ["perro", "libro"]]))
     pairs = [[(a, rng.choice(after[a])) for a in rng.choices(list(after), k=200)] for _ in range(40)]
     texts = [(k, " ".join(w for pair in text for w in pair)) for k, text in enumerate(pairs)]
     known, new = (stored(spark.createDataFrame(t, "doc_id long, text string"), "t") for t in (texts[:30], texts[30:]))
