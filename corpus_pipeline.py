@@ -15,15 +15,26 @@ from repasse.llm import language_id as lid
 from repasse.llm.stored import stored
 from repasse.llm.tokens import vocabulary_path
 
-# Closeness to its language's profile below which a text is no prose of any language.
-LEAST_CLOSENESS = 0.2
+# A text is no prose of any language when its closeness to the nearest one is below this
+# share of what is usual for texts of that language and length.
+LEAST_SHARE = 1 / 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those near to no language; ``lang`` becomes the one found."""
-    found = lid.identify_language(docs, lid.language_profiles(docs))
-    known = (F.col("lang_pred") != lid.UNDETERMINED) & (F.col("score") >= LEAST_CLOSENESS)
-    return found.where(known).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop texts without letters and those near to no language; ``lang`` becomes the one found.
+
+    Without any labelled text no language can be told, and all texts with letters stay.
+    Where a language has no labelled text of similar length, its least usual closeness counts.
+    """
+    profiles = stored(lid.language_profiles(docs), "language_profiles")
+    if profiles.isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = lid.identify_language(docs, profiles).where(F.col("lang_pred") != lid.UNDETERMINED)
+    usual = lid.usual_scores(docs, profiles).withColumnRenamed("lang", "lang_pred")
+    of_its_length = F.try_element_at("by_size", lid.size_class("text"))
+    near = F.col("score") >= LEAST_SHARE * F.coalesce(of_its_length, "least", F.lit(0.0))
+    kept = found.join(F.broadcast(usual), "lang_pred", "left").where(near)
+    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -153,3 +153,29 @@ def identify_language(
     ship_package(docs.sparkSession)
     schema = StructType([*docs.schema]).add("lang_pred", "string").add("score", "double")
     return docs.mapInArrow(identify, schema)
+
+
+def size_class(text: str) -> Column:
+    """The class of a text column's length, which doubles from one class to the next."""
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1))))
+
+
+def usual_scores(docs: DataFrame, profiles: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
+    """Per ``lang``, the median scores of its labelled documents.
+
+    ``by_size`` maps each ``size_class`` to its median, ``least`` is the lowest.
+    Short texts, and those in scripts of many letters, score low in their own
+    language too.  Only documents found to be in the language of their label count.
+    """
+    labelled = docs.select("lang", "text").where("lang is not null")
+    return (
+        identify_language(labelled, profiles, size)
+        .where("lang = lang_pred")
+        .groupBy("lang", size_class("text").alias("size_class"))
+        .agg(F.percentile_approx("score", 0.5).alias("usual"))
+        .groupBy("lang")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("size_class", "usual"))).alias("by_size"),
+            F.min("usual").alias("least"),
+        )
+    )

@@ -10,7 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from repasse.llm import ball_tree_search, best_fit_packing, bin_slack_packing, jaccard_join
 from repasse.llm import language_id, mixing, permutation_index, pitman_yor, suffix_dedup, tokens, warc
 from repasse.llm.stored import stored
@@ -59,6 +61,22 @@ def test_language_profiles_tell_two_alphabets_apart(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_clean_texts_of_any_script_stay(spark):
+    # Made-up texts: short ones of many different Chinese characters, and longer ones in Latin letters.
+    rng = random.Random(9)
+    han, weights = [chr(0x4E00 + k) for k in range(3_000)], [1 / (k + 30) for k in range(3_000)]
+    rows = [(k, "".join(rng.choices(han, weights, k=40)), "zh", "") for k in range(300)]
+    rows += [(k, prose(rng, 40), "xx", "") for k in range(300, 400)]
+    # No language is near to these.
+    odd = [(900, "ωψζ" * 13, None, ""), (901, "1 2 3 !", None, ""), (902, None, "zh", "")]
+    docs = spark.createDataFrame(rows + odd, DOC)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(k, lang) for k, _, lang, _ in rows]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in kept) == [*range(400), 900]
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 @pytest.mark.parametrize("together", [1_000, 3])
 def test_repeated_strings_are_cut(docs, monkeypatch, keep_first, together):
