@@ -13,6 +13,7 @@ from repasse.llm import (
     ball_tree_search,
     best_fit_packing,
     bin_slack_packing,
+    decontamination,
     jaccard_join,
     mixing,
     permutation_index,
@@ -108,3 +109,19 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pitman_yor.train(docs.where(fold(7) != 2))
     scored = pitman_yor.score(docs, model)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is found in benchmark items, ten words at a time, and in which items."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"), words=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    items = F.array_sort(F.transform("items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
