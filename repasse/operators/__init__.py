@@ -20,6 +20,7 @@ from repasse.operators.cleaning import (
     normalize_headers,
     rename_columns,
 )
+from repasse.operators.cohorts import entry_cohort_retention
 from repasse.operators.distribution import (
     amount_distribution_by_state,
     approx_amount_quantiles_by_state,
@@ -58,6 +59,7 @@ from repasse.operators.reports import (
     top_states,
     totals_by_state,
 )
+from repasse.operators.reversals import match_reversals
 from repasse.operators.status import (
     latest_status,
     merge_status,
@@ -66,6 +68,11 @@ from repasse.operators.status import (
     status_transition_counts,
     with_next_event,
 )
+from repasse.operators.status_periods import (
+    month_end_status_restated,
+    status_duration_by_state,
+    unpaid_active_months,
+)
 from repasse.operators.timeseries import (
     month_over_month_by_state,
     monthly_kpis_by_state,

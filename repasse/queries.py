@@ -288,6 +288,16 @@ def audit_sample_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.audit_sample_by_state(clean_lines(spark, data_dir), 0.01)
 
 
+def entry_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the beneficiaries first paid in each month, how many are paid again months later."""
+    return op.entry_cohort_retention(cleaned(spark, data_dir))
+
+
+def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reversal with the instalment it cancels, if any."""
+    return op.match_reversals(clean_lines(spark, data_dir))
+
+
 # Municipalities ---------------------------------------------------------------
 
 
@@ -377,6 +387,21 @@ def payments_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.payments_while_blocked(clean_lines(spark, data_dir), history)
 
 
+def month_end_status_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses at each month's end as known then and as known now."""
+    return op.month_end_status_restated(status_events(spark, data_dir))
+
+
+def status_duration_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long benefits stay blocked, suspended or cancelled, per state."""
+    return op.status_duration_by_state(status_events(spark, data_dir), clean_lines(spark, data_dir))
+
+
+def unpaid_active_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months never paid to a social id whose benefit was active."""
+    return op.unpaid_active_months(payments(spark, data_dir), status_events(spark, data_dir))
+
+
 # Jobs that keep tables -----------------------------------------------------
 
 
