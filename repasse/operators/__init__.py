@@ -44,6 +44,7 @@ from repasse.operators.geography import (
     unknown_municipality_codes,
 )
 from repasse.operators.identity import beneficiary_identity_resolution
+from repasse.operators.integrity import integrity_review_list
 from repasse.operators.quality import (
     duplicate_payment_suspects,
     field_quality_profile,
@@ -51,6 +52,7 @@ from repasse.operators.quality import (
     nis_identity_conflicts,
     quarantine_bad_rows,
 )
+from repasse.operators.repair import repair_payments
 from repasse.operators.reports import (
     global_kpis,
     global_mean,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE
 from repasse.functions.periods import is_valid_period, period_from_index, period_index
-from repasse.functions.text import strip_accents
+from repasse.functions.text import canonical_name
 
 V = "valor_parcela"
 CODE = "codigo_municipio"
@@ -83,15 +83,12 @@ def municipality_name_mismatch(clean: DataFrame, municipalities: DataFrame) -> D
     ref = municipalities.select(F.col("codigo_siafi").alias(CODE), F.col("nome").alias("nome_oficial"))
     differing = names.join(ref, CODE, "inner").where(F.col("nome_municipio") != F.col("nome_oficial"))
 
-    def canonical(c: str):
-        return strip_accents(F.upper(F.regexp_replace(c, r"^\s+|\s+\z", "")))
-
     return differing.select(
         CODE,
         "nome_municipio",
         "nome_oficial",
         "linhas",
-        (canonical("nome_municipio") == canonical("nome_oficial")).alias("equivalente"),
+        (canonical_name("nome_municipio") == canonical_name("nome_oficial")).alias("equivalente"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repasse import operators as op
 from repasse.models import anomaly, classifier, clusters, forecast
 from repasse.operators.cleaning import with_amount_point, with_money, with_period_month, with_period_year
-from repasse.plans import ingest, reports, status_tables
+from repasse.plans import ingest, repair, reports, status_tables
 from repasse.schema import CLEAN_COLUMNS, PAYMENTS_SCHEMA, STATUS_EVENTS_SCHEMA
 from repasse.sources import export_lines as lines_src
 from repasse.sources.tables import read_table
@@ -355,6 +355,12 @@ def nis_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.nis_identity_conflicts(cleaned(spark, data_dir))
 
 
+def integrity_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Social ids with signs of wrong payment, and the money involved."""
+    history = op.status_history(status_events(spark, data_dir))
+    return op.integrity_review_list(payments(spark, data_dir), history, read_table(spark, data_dir, "audit_findings"))
+
+
 def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: its header line and whether it names the nine expected fields."""
     return op.validate_export_headers(export_lines(spark, data_dir))
@@ -455,6 +461,14 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def repair_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment lines with recoverable fields repaired, written as a table
+    beside a quarantine that names the fields still missing."""
+    table, quarantine = new_table_path(spark, "repaired_payments"), new_table_path(spark, "quarantine")
+    raw, reference = payments(spark, data_dir), municipalities(spark, data_dir)
+    return repair.write_repaired_payments(raw, reference, table, quarantine).repaired
+
+
 def benefit_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the events in two overlapping batches (arrivals before 2024,
     then all events) into a fresh current-status table."""
