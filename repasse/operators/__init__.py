@@ -63,6 +63,7 @@ from repasse.operators.reports import (
 )
 from repasse.operators.reversals import match_reversals
 from repasse.operators.status import (
+    EVENT_ORDER,
     latest_status,
     merge_status,
     payments_while_blocked,

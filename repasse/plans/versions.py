@@ -28,12 +28,15 @@ def new_version() -> str:
     return uuid.uuid4().hex
 
 
-def publish(spark: SparkSession, log_path: str, part: str, version: str) -> None:
-    """Make ``version`` the current one of ``part``."""
-    line = spark.range(1, numPartitions=1).select(
-        F.lit(part).alias("parte"), F.lit(version).alias("versao"), F.current_timestamp().alias("gravada_em")
+def publish(spark: SparkSession, log_path: str, parts: str | list[str], version: str) -> None:
+    """Make ``version`` the current one of one part, or of several at once."""
+    parts = [parts] if isinstance(parts, str) else parts
+    lines = spark.range(1, numPartitions=1).select(
+        F.explode(F.array(*map(F.lit, parts))).alias("parte"),
+        F.lit(version).alias("versao"),
+        F.current_timestamp().alias("gravada_em"),
     )
-    line.write.mode("append").parquet(log_path)
+    lines.write.mode("append").parquet(log_path)
 
 
 def current_versions(spark: SparkSession, log_path: str) -> DataFrame | None:

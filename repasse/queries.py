@@ -22,7 +22,7 @@ from repasse.sources.tables import read_table
 from repasse.storage import new_table_path
 from repasse.streaming.payment_ingest import start_payment_ingest
 from repasse.streaming.sources import stream_parquet
-from repasse.streaming.state_totals import start_state_totals
+from repasse.streaming.state_totals import read_state_totals, start_state_totals
 from repasse.streaming.status_counts import read_counts, start_status_counts
 
 
@@ -501,7 +501,7 @@ def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_table_path(spark, "stream_state_totals")
     stream = stream_parquet(spark, _table_file(data_dir, "payments"), PAYMENTS_SCHEMA)
     start_state_totals(stream, table, new_table_path(spark, "stream_checkpoints")).awaitTermination()
-    return spark.read.parquet(table)
+    return read_state_totals(spark, table)
 
 
 def stream_status_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,28 @@
 """Running totals per state while payment rows stream in.
 
 The streaming aggregation keeps one state row per state value in the
-checkpointed state store; after every micro-batch the complete result
-replaces the stored totals table, so a restart resumes from the checkpoint
-without losing or repeating rows.
+checkpointed state store, so a restart resumes from the checkpoint without
+losing or repeating rows.  After every micro-batch the complete result is written
+as a new version, which readers follow once it is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repasse import operators as op
+from repasse.plans.versions import current_versions, new_version, publish
+
+
+# The one part that the log of versions names.
+TOTALS = "totais"
+
+
+def read_state_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The totals as of the last complete micro-batch."""
+    return spark.read.parquet(f"{table_path}/{current_versions(spark, f'{table_path}/log').first().atual}")
 
 
 def state_totals(payments_stream: DataFrame) -> DataFrame:
@@ -26,7 +36,9 @@ def start_state_totals(
     payments_stream: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        version = new_version()
+        batch.write.parquet(f"{table_path}/{version}")
+        publish(batch.sparkSession, f"{table_path}/log", TOTALS, version)
 
     writer = (
         state_totals(payments_stream)

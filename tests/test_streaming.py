@@ -13,8 +13,13 @@ from repasse.schema import PAYMENTS_SCHEMA, STATUS_EVENTS_SCHEMA
 from repasse.storage import new_table_path
 from repasse.streaming.payment_ingest import start_payment_ingest
 from repasse.streaming.sources import stream_parquet
-from repasse.streaming.state_totals import start_state_totals
-from repasse.streaming.status_counts import STREAM_STATUS_DAILY_COUNTS_SQL, read_counts, start_status_counts
+from repasse.streaming.state_totals import read_state_totals, start_state_totals
+from repasse.streaming.status_counts import (
+    STREAM_STATUS_DAILY_COUNTS_SQL,
+    process_batch,
+    read_counts,
+    start_status_counts,
+)
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
@@ -81,7 +86,7 @@ def test_state_totals_survive_restart(spark, data_root, payments_parts):
     for p in paths[3:]:
         os.link(p, os.path.join(stage, os.path.basename(p)))
     start_state_totals(stream_parquet(spark, stage, PAYMENTS_SCHEMA, 1), table, ckpt).awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(table).collect()}
+    got = {tuple(r) for r in read_state_totals(spark, table).collect()}
     assert got == want
 
 
@@ -108,3 +113,27 @@ def test_status_counts_match_batch_and_keep_late_events(spark, data_root):
     )
     assert late_rows.count() == expected_late
     assert late_rows.select("evento_id").distinct().count() == expected_late
+
+
+def stored_files(path):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
+
+
+def test_a_batch_writes_only_its_own_changes(spark, data_root):
+    events = q.status_events(spark, os.path.join(data_root, "odd"))
+    base = new_table_path(spark, "t_own")
+    seen, counts, late = out = [f"{base}/{name}" for name in ("events", "counts", "late")]
+    first, second = events.where("evento_id % 2 = 0"), events.where("evento_id % 3 = 0")
+    process_batch(first, "a_0", *out)
+    before = {path: stored_files(path) for path in out}
+    process_batch(second, "a_1", *out)
+    assert all(before[path] <= stored_files(path) for path in out)
+    assert all("lote=a_1" in file for path in out for file in stored_files(path) - before[path])
+    once = sorted(map(tuple, read_counts(spark, counts).collect()))
+    # A replay writes the same again; a third batch of events already seen adds no counts.
+    process_batch(second, "a_1", *out)
+    process_batch(first.union(second), "a_2", *out)
+    assert sorted(map(tuple, read_counts(spark, counts).collect())) == once
+    assert not any("lote=a_2" in file for path in out for file in stored_files(path))
+    distinct = events.where("evento_id % 2 = 0 or evento_id % 3 = 0").select("evento_id").distinct().count()
+    assert spark.read.parquet(seen).count() == distinct
