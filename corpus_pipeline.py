@@ -38,14 +38,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares 80 % of its 5-grams."""
+    """Keep one document, that with the smallest id, of each group that shares 80 % of its 5-grams."""
     return jaccard_join.without_near_duplicates(docs, jaccard_join.Similarity(words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes and more that occurred earlier; drop texts with nothing left."""
-    left = suffix_dedup.remove_repeats(docs, suffix_dedup.Repeats(length=200, keep_first=True))
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    """Cut passages of 200 bytes and more that occurred earlier; drop texts with nothing left.
+
+    Cuts never split a character.
+    """
+    repeats = suffix_dedup.Repeats(length=200, keep_first=True, whole_characters=True)
+    left = suffix_dedup.remove_repeats(docs, repeats)
+    text = F.col("kept").cast("string")
     return (
         left.where(F.length("kept") > 0)
         .withColumn("text", text)

@@ -13,6 +13,10 @@ The Jaccard distance is a metric, and documents are joined region by region:
    triangle inequality only with members whose distance to the pivot differs
    by no more than the distance of a link.
 
+Most regions hold a few documents that met by chance.  Their members are first
+compared by their smallest hashes, a small part of a set, of which linked sets
+share a certain number.  Whole sets are fetched only for the others.
+
 Pairs inside a group of near copies are never listed.
 """
 
@@ -33,6 +37,8 @@ from repasse.runtime import ship_package
 
 # Members of a region that one task compares with its pivot, or block by block.
 BLOCK = 2_000
+# Regions of up to this many members are first compared by their smallest hashes.
+SMALL_REGION = 64
 # Document ids (8 bytes each) that are sent to every executor instead of moving all texts.
 BROADCAST_IDS = 2_000_000
 
@@ -64,6 +70,14 @@ class Similarity:
         smallest_partner = size - self.others(size)
         return self.hashes(size) - self.common(smallest_partner) + 1
 
+    def may_link(self, one: Column, other: Column) -> Column:
+        """Whether two sets, given by ``n_shingles`` and ``hashes``, share as many hashes as linked ones do."""
+        smaller = F.least(one["n_shingles"], other["n_shingles"])
+        lacking = F.floor(smaller * (100 - self.percent) / 100)
+        common = F.least(smaller - lacking, 1 + F.floor(lacking / 2))
+        alike = 100 * smaller >= self.percent * F.greatest(one["n_shingles"], other["n_shingles"])
+        return alike & (F.size(F.array_intersect(one["hashes"], other["hashes"])) >= common)
+
     def size_class(self, size: Column) -> Column:
         """Linked sets are in the same class or in neighbouring ones."""
         return F.floor(F.log(size) / (math.log(100 / self.percent) + 1e-9))
@@ -145,7 +159,31 @@ def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
     banded = tried.select("node", "hash", F.explode(F.expr("array(size_class, size_class + 1)")).alias("band"))
     pivots = banded.groupBy("hash", "band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     regions = banded.join(pivots.where("n > 1"), ["hash", "band"])
-    return regions.groupBy("pivot", "node").agg(F.max("n").alias("members"))
+    regions = regions.groupBy("pivot", "node").agg(F.max("n").alias("members"))
+    return _without_strangers(stored(regions, "all_regions"), sets, similarity)
+
+
+def _without_strangers(regions: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``regions`` less the members of small ones that can't be linked to any other member.
+
+    A region that loses its pivot gets the next one.
+    """
+    large = regions.groupBy("pivot").agg(F.count("*").alias("n")).where(F.col("n") > SMALL_REGION).select("pivot")
+    member = F.struct("node", "n_shingles", "hashes")
+    small = (
+        regions.join(large, "pivot", "left_anti")
+        .join(sets.select("node", "n_shingles", "hashes"), "node")
+        .groupBy("pivot")
+        .agg(F.collect_list(member).alias("found"))
+    )
+
+    def has_partner(one: Column) -> Column:
+        return F.exists("found", lambda other: (one["node"] != other["node"]) & similarity.may_link(one, other))
+
+    kept = F.transform(F.filter("found", has_partner), lambda one: one["node"])
+    small = small.select(kept.alias("kept")).where(F.size("kept") > 1)
+    small = small.select(F.array_min("kept").alias("pivot"), F.explode("kept").alias("node"), F.size("kept").alias("members"))
+    return regions.join(large, "pivot", "left_semi").union(small).groupBy("pivot", "node").agg(F.max("members").alias("members"))
 
 
 def _sets_of(docs: DataFrame, shingled: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -280,13 +318,10 @@ def _further_links(measured: DataFrame, sets: DataFrame, percent: int) -> DataFr
     return cogrouped(left, right, "pivot", "part", "far_part").applyInArrow(link, "a binary, b binary")
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The group of linked documents that each document belongs to.
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document's ``doc_id``, ``text_hash``, ``n_shingles``, and ``label`` of its group.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_shingles`` (size of
-    its n-gram set) and ``component_id``, the smallest id that links lead to,
-    its own included.  Documents without words link with nothing; a null id
-    never names a group of others.  Repeated rows stay.
+    The label is null for documents without words, which are in no group.
     """
     ship_package(docs.sparkSession)
     shingled = stored(_shingled(docs, similarity), "shingled")
@@ -300,12 +335,23 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         .union(_further_links(measured, sets, similarity.percent))
     )
     labels = connected_components(links)
-    grouped = stored(
-        shingled.select("doc_id", "n_shingles", "node")
+    labelled = (
+        shingled.select("doc_id", "text_hash", "n_shingles", "node")
         .join(labels, "node", "left")
-        .select("doc_id", "n_shingles", F.coalesce("label", "node").alias("label")),
-        "labelled",
+        .select("doc_id", "text_hash", "n_shingles", F.coalesce("label", "node").alias("label"))
     )
+    return stored(labelled, "labelled")
+
+
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The group of linked documents that each document belongs to.
+
+    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``n_shingles`` (size of
+    its n-gram set) and ``component_id``, the smallest id that links lead to,
+    its own included.  Documents without words link with nothing; a null id
+    never names a group of others.  Repeated rows stay.
+    """
+    grouped = _grouped(docs, similarity)
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest.where("label is not null"), "label", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -315,15 +361,15 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest id stays.
 
-    Of rows equal in id and text one stays.
+    In a group without ids, one text stays.  Of rows equal in id and text one
+    stays, and so do documents without words.
     """
-    groups = near_duplicates(docs, similarity)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("leader")
-    )
-    return (
-        docs.join(leaders.distinct(), docs["doc_id"].eqNullSafe(F.col("leader")), "left_semi")
-        .withColumn("text_hash", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "text_hash"])
-        .select(docs.columns)
-    )
+    grouped = _grouped(docs, similarity)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("first")
+    leaders = grouped.where("label is not null").groupBy("label").agg(first).select("first.doc_id", "first.text_hash")
+    leaders = leaders.union(grouped.where("label is null").select("doc_id", "text_hash")).distinct()
+    leaders = leaders.select(F.col("doc_id").alias("leader"), F.col("text_hash").alias("leader_hash"))
+    # The caller's columns travel as one, so that none meets a name used here.
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("leader")) & (F.col("text_hash") == F.col("leader_hash"))
+    return keyed.join(leaders, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("doc.*")

@@ -20,8 +20,10 @@ from repasse.llm.stored import collect_at_most, stored
 WORD = r"[^\x20\x09-\x0D]+"
 # Sources whose sizes and quotas the driver may hold.
 MAX_SOURCES = 100_000
-# Blocks that all sources are cut into together, besides one for each source.
+# Blocks that all sources are cut into together, at least, besides one for each source.
 BLOCKS = 65_536
+# Words in a shard, about 25 MB of text.
+SHARD_WORDS = 4_000_000
 # A document's place in its source is a number below this.
 _PLACES = 1 << 40
 
@@ -31,15 +33,19 @@ class MixPlan:
     """What to take: ``weights`` repeat over the sources in order (null last).
 
     ``share`` of all words is taken in total, no source more than ``repeats``
-    times its size.
+    times its size.  The mix is dealt to ``shards``, unless that is None one for every
+    ``SHARD_WORDS`` words and at least 16.
     """
 
     weights: tuple[float, ...] = (3, 1, 2)
     share: float = 1.5
     repeats: int = 2
-    shards: int = 16
+    shards: int | None = None
     seed: int = 20
 
+    def shards_for(self, words: float) -> int:
+        return self.shards or max(16, -int(-words // SHARD_WORDS))
+
 
 def source_targets(sizes: list[int], plan: MixPlan) -> list[float]:
     """Words to take of each source.
@@ -83,6 +89,10 @@ def _block(place: Column, blocks: Column) -> Column:
     return F.shiftright(place * blocks, 40)
 
 
+# What the mix tells of every document.
+MIXED = ["size", "source_size", "target", "copies", "taken", "shards", "place"]
+
+
 def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """How often the mix takes every document, and into which shards.
 
@@ -99,10 +109,17 @@ def mix_sources(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     allow, give or take a small one; identical rows are taken or left together.  Columns of these names in
     ``docs`` are replaced.  An empty table gives an empty one.
     """
-    docs = docs.drop("size", "source_size", "target", "copies", "taken", "shards", "place")
-    sized = docs.withColumns(
-        {"size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")}
-        | {"place": _place(plan.seed)}
+    return _mixed(docs.drop(*MIXED), plan)[0].select("doc.*", *MIXED)
+
+
+def _mixed(docs: DataFrame, plan: MixPlan) -> tuple[DataFrame, int]:
+    """The rows of ``docs`` in ``doc``, what the mix tells of them, and the number of shards."""
+    # The caller's columns travel as one, so that none meets a name used here.
+    sized = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        "source",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _place(plan.seed).alias("place"),
     )
     small = stored(sized.select("source", "place", "size"), "mix_sizes")
     sources = _planned_sources(small, plan)
@@ -117,13 +134,14 @@ def _planned_sources(small: DataFrame, plan: MixPlan) -> DataFrame:
     rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["source_size"] for r in rows]
     targets, all_words = source_targets(sizes, plan), max(1, sum(sizes))
+    blocks = max(BLOCKS, 16 * plan.shards_for(sum(targets)))
     planned = [
         (
             k,
             row["source"],
             size,
             target,
-            1 + BLOCKS * size // all_words,
+            1 + blocks * size // all_words,
             int(target // size) if size else 0,
         )
         for k, (row, size, target) in enumerate(zip(rows, sizes, targets))
@@ -180,7 +198,7 @@ def _with_cuts(small: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _taken(sized: DataFrame, sources: DataFrame, plan: MixPlan) -> DataFrame:
+def _taken(sized: DataFrame, sources: DataFrame, plan: MixPlan) -> tuple[DataFrame, int]:
     rows = collect_at_most(sources, MAX_SOURCES, "sources")
     # Blocks that the mix takes of each source, the last one perhaps in part.
     last = [max(0, r["cut"]) * r["blocks"] >> 40 for r in rows]
@@ -191,7 +209,8 @@ def _taken(sized: DataFrame, sources: DataFrame, plan: MixPlan) -> DataFrame:
         ],
         dtype=np.int64,
     )
-    ends = split_blocks(quotas, plan.shards, np.random.default_rng(plan.seed)).cumsum(axis=0)
+    shards = plan.shards_for(sum(r["target"] for r in rows))
+    ends = split_blocks(quotas, shards, np.random.default_rng(plan.seed)).cumsum(axis=0)
     kept = ["source_size", "target", "blocks", "rounds", "cut", "extra"]
     plans = sized.sparkSession.createDataFrame(
         [
@@ -212,13 +231,13 @@ def _taken(sized: DataFrame, sources: DataFrame, plan: MixPlan) -> DataFrame:
         return F.size(F.filter("ends", lambda end: end <= number))
 
     again = (F.col("place") <= F.col("cut")) | extra
-    return (
+    mixed = (
         sized.join(F.broadcast(plans), sized["source"].eqNullSafe(plans["mix_source"]))
         .withColumn("copies", F.col("rounds") + again.cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
         .withColumn("shards", F.transform(F.expr("slice(sequence(0, copies), 1, copies)"), shard_of))
-        .drop("mix_source", *kept[2:], "last_block", "ends")
     )
+    return mixed, shards
 
 
 def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
@@ -226,9 +245,10 @@ def mixed_documents(docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
 
     Returns the columns of ``docs``.
     """
-    copies = mix_sources(docs, plan).withColumn("shard", F.explode("shards"))
+    mixed, shards = _mixed(docs, plan)
+    copies = mixed.select("doc", "place", F.explode("shards").alias("shard"))
     return (
-        copies.repartition(plan.shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64("place", "doc_id"))
-        .select(*docs.columns)
+        copies.repartition(shards, "shard")
+        .sortWithinPartitions("shard", F.xxhash64("place", "doc.doc_id"))
+        .select("doc.*")
     )

@@ -54,11 +54,13 @@ class Repeats:
     """What counts as repeated: strings of ``length`` bytes that occur more than once.
 
     With ``keep_first`` the first copy (smallest document id, then position)
-    stays; otherwise all copies go.
+    stays; otherwise all copies go.  With ``whole_characters`` a UTF-8 character
+    that a repeated string holds only in part stays.
     """
 
     length: int = 200
     keep_first: bool = True
+    whole_characters: bool = False
 
 
 @lru_cache(maxsize=1)
@@ -261,21 +263,34 @@ def _repeated_strings(pieces: DataFrame, repeats: Repeats, gram: int = GRAM) ->
     return spans.union(_repeated_strings(large, repeats, finer))
 
 
-def kept_bytes(data: bytes, spans: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
+def _inside_character(data: bytes, at: int) -> bool:
+    return at < len(data) and data[at] & 0xC0 == 0x80
+
+
+def kept_bytes(
+    data: bytes, spans: list[tuple[int, int]], length: int, whole_characters: bool = False
+) -> tuple[bytes, int]:
     """What is left of a text, and how many separate pieces were cut out.
 
     ``spans`` are first string and number of strings, in any order.
     """
-    kept, end, cuts = [], 0, 0
-    reached = -1
+    pieces = []
     for start, strings in sorted(spans):
-        if start > reached:
-            kept.append(data[end:start])
-            cuts += 1
-        reached = max(reached, start + strings + length - 1)
-        end = reached
-    kept.append(data[end:])
-    return b"".join(kept), cuts
+        end = start + strings + length - 1
+        if pieces and start <= pieces[-1][1]:
+            pieces[-1][1] = max(pieces[-1][1], end)
+        else:
+            pieces.append([start, end])
+    kept, at = [], 0
+    for start, end in pieces:
+        while whole_characters and _inside_character(data, start):
+            start += 1
+        while whole_characters and _inside_character(data, end):
+            end -= 1
+        kept.append(data[at:start])
+        at = end
+    kept.append(data[at:])
+    return b"".join(kept), len(pieces)
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -285,7 +300,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     these names:
 
     - ``kept``: the remaining UTF-8 bytes joined together (null text: empty);
-      a cut may fall inside a character;
+      a cut may fall inside a character unless ``whole_characters`` is set;
     - ``n_bytes``, ``n_removed``, ``n_spans``: size before, bytes removed, and
       separate pieces removed.
 
@@ -295,29 +310,28 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans")
-    keyed = docs.withColumns(
-        {
-            "owner": F.coalesce("doc_id", F.lit(-(2**63))),
-            "text_hash": F.xxhash64("text"),
-        }
-    )
-    texts = keyed.where("text is not null").select(
-        "owner", "text_hash", F.lit(0).cast("long").alias("at"), F.col("text").cast("binary").alias("data")
+    # The caller's columns travel as one, so that none meets a name used here.
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        F.coalesce("doc_id", F.lit(-(2**63))).alias("owner"),
+        F.xxhash64("text").alias("text_hash"),
     )
+    data = F.col("doc.text").cast("binary").alias("data")
+    texts = keyed.where("doc.text is not null").select("owner", "text_hash", F.lit(0).cast("long").alias("at"), data)
     spans = (
         _repeated_strings(texts, repeats)
         .groupBy("owner", "text_hash")
         .agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     )
-    found = keyed.join(spans, ["owner", "text_hash"], "left").select(*docs.columns, "spans")
+    found = keyed.join(spans, ["owner", "text_hash"], "left").select("doc.*", F.col("spans").alias("cut_spans"))
 
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
+            for text, spans in zip(batch["text"], batch.column(batch.num_columns - 1).to_pylist()):
                 data = (text.as_py() or "").encode()
                 own = [(s["start"], s["strings"]) for s in spans or ()]
-                kept, cuts = kept_bytes(data, own, repeats.length) if own else (data, 0)
+                kept, cuts = kept_bytes(data, own, repeats.length, repeats.whole_characters) if own else (data, 0)
                 rows.append((kept, len(data), len(data) - len(kept), cuts))
             types = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch(
