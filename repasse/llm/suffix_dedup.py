@@ -1,8 +1,8 @@
 """Removing byte strings that repeat across a corpus, by suffix order.
 
-In a suffix array, the copies of a string stand next to each other.  If copies
-are ordered by position, the suffix just before one is its previous smaller
-position with the longest match, and tells whether the string occurred earlier.
+A suffix array and its longest-previous-factor array tell for every position how
+long a string from there on also begins at an earlier position.  Where that is at
+least ``length``, the string is a later copy and goes; the first one stays.
 
 Sorting every suffix of a corpus together isn't needed for strings of at least
 ``length`` bytes:
@@ -37,6 +37,8 @@ GRAM, FINER_GRAM = 32, 176
 # Strings of a text looked at together, and the bits that hold a place among them.
 SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
+# Neighbours in suffix order whose bytes are compared at once.
+COMPARED_TOGETHER = 1 << 16
 # Runs whose suffixes one task sorts together.
 SORTED_TOGETHER = 1_000
 # Keys that hold more than one row in this many, so never more keys than this.
@@ -142,18 +144,46 @@ def _all_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     return pieces.select(*PIECE, "data").mapInArrow(cut, RUN_DDL)
 
 
-def repeated_after_sorting(strings: np.ndarray, keep_first: bool) -> np.ndarray:
-    """Which strings occur more than once, or with ``keep_first`` occurred earlier.
+def longest_previous_factors(strings: np.ndarray) -> np.ndarray:
+    """For each string, how many of its first bytes an earlier string begins with.
 
-    ``strings`` are suffixes cut to one length, in the order of their
-    positions.  A stable sort keeps that order among equal ones.
+    ``strings`` are suffixes cut to one length, in the order of their positions.
+    In suffix order, the earlier string that shares most with one is either the
+    nearest before it or the nearest after it that has a smaller position.  What
+    two strings share is the least that neighbours between them share.
     """
     order = np.argsort(strings, kind="stable")
-    same = strings[order[1:]] == strings[order[:-1]]
-    repeated = np.zeros(len(strings), dtype=bool)
-    repeated[order[1:][same]] = True
+    width = strings.dtype.itemsize
+    shared = np.zeros(len(order) + 1, dtype=np.int64)
+    for at in range(1, len(order), COMPARED_TOGETHER):
+        rows = strings[order[at - 1 : at + COMPARED_TOGETHER]].view(np.uint8).reshape(-1, width)
+        differ = rows[1:] != rows[:-1]
+        shared[at : at + len(differ)] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    # Both ends of the order are closed by a position smaller than all.
+    position = np.concatenate(([-1], order, [-1]))
+    longest = np.zeros(len(position), dtype=np.int64)
+    for step, common in ((-1, np.append(0, shared)), (1, np.append(shared, 0))):
+        smaller = np.arange(len(position)) + step
+        smaller[[0, -1]] = 0, len(position) - 1
+        common[[0, -1]] = 0
+        while len(larger := np.flatnonzero(position[smaller] > position)):
+            # Everything up to the next one's own smaller position is larger too.
+            following = smaller[larger]
+            common[larger] = np.minimum(common[larger], common[following])
+            smaller[larger] = smaller[following]
+        longest = np.maximum(longest, common)
+    factors = np.empty(len(order), dtype=np.int64)
+    factors[order] = longest[1:-1]
+    return factors
+
+
+def repeated_strings(strings: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Which strings occur more than once, or with ``keep_first`` occurred earlier."""
+    width = strings.dtype.itemsize
+    repeated = longest_previous_factors(strings) == width
     if not keep_first:
-        repeated[order[:-1][same]] = True
+        # Read backwards, the strings that occur again are those that occurred earlier.
+        repeated |= longest_previous_factors(strings[::-1])[::-1] == width
     return repeated
 
 
@@ -195,7 +225,7 @@ def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
         strings = [_strings_of(data, repeats.length) for data in rows["data"].to_pylist()]
         run = np.repeat(np.arange(len(strings)), [len(s) for s in strings])
         offset = np.concatenate([np.arange(len(s)) for s in strings])
-        found = repeated_after_sorting(np.concatenate(strings), repeats.keep_first)
+        found = repeated_strings(np.concatenate(strings), repeats.keep_first)
         # Neighbouring repeated strings of a run are one span.
         begins = found & ~(np.concatenate(([False], found[:-1])) & (offset > 0))
         ends = found & ~(np.concatenate((found[1:], [False])) & np.append(offset[1:] > 0, False))

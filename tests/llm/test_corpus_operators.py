@@ -98,6 +98,18 @@ def test_repeated_strings_are_cut(docs, monkeypatch, keep_first, together):
         assert kept[doc_id] == np.frombuffer(data, np.uint8)[~gone[doc_id]].tobytes()
 
 
+def test_longest_previous_factors():
+    rng = random.Random(11)
+    for length in (1, 3, 8):
+        for _ in range(60):
+            data = bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(length, 60)))
+            strings = [data[k : k + length] for k in range(len(data) - length + 1)]
+            shared = lambda a, b: next((n for n in range(length) if a[n] != b[n]), length)
+            want = [max((shared(strings[j], s) for j in range(k)), default=0) for k, s in enumerate(strings)]
+            found = suffix_dedup.longest_previous_factors(suffix_dedup._strings_of(data, length))
+            assert found.tolist() == want
+
+
 def test_vector_searches(spark):
     rng = np.random.default_rng(4)
     rows = [(k, [float(x) for x in rng.integers(-9, 9, 6)]) for k in range(200)]
