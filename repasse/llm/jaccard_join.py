@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repasse.llm.components import connected_components
-from repasse.llm.stored import cogrouped, stored
+from repasse.llm.stored import Scratch, cogrouped, stored
 from repasse.runtime import ship_package
 
 # Members of a region that one task compares with its pivot, or block by block.
@@ -125,7 +125,7 @@ def _shingled(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(shingle, ddl)
 
 
-def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
+def _regions(shingled: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Who is a member of whose region: ``pivot``, ``node`` and ``members``.
 
     A pivot may lead the regions of several n-grams; ``members`` is the size of
@@ -137,7 +137,7 @@ def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(F.struct("n_shingles", "rarest", "hashes")).alias("s"))
         .select("node", "s.*")
     )
-    sets = stored(sets, "shingle_sets")
+    sets = scratch.stored(sets, "shingle_sets")
     postings = sets.select("node", F.explode("hashes").alias("hash"))
     frequent = postings.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     # A hash that no other set has is the rarest of all, but leads nowhere.
@@ -154,13 +154,13 @@ def _regions(shingled: DataFrame, similarity: Similarity) -> DataFrame:
             F.explode(F.expr("slice(shared, 1, left).hash")).alias("hash"),
         )
     )
-    tried = stored(tried, "region_members")
+    tried = scratch.stored(tried, "region_members")
     # A band holds two neighbouring classes, so linked sets meet in one at least.
     banded = tried.select("node", "hash", F.explode(F.expr("array(size_class, size_class + 1)")).alias("band"))
     pivots = banded.groupBy("hash", "band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     regions = banded.join(pivots.where("n > 1"), ["hash", "band"])
     regions = regions.groupBy("pivot", "node").agg(F.max("n").alias("members"))
-    return _without_strangers(stored(regions, "all_regions"), sets, similarity)
+    return _without_strangers(scratch.stored(regions, "all_regions"), sets, similarity)
 
 
 def _without_strangers(regions: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -325,15 +325,18 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     shingled = stored(_shingled(docs, similarity), "shingled")
-    regions = stored(_regions(shingled, similarity), "regions")
-    nodes = regions.select("node").distinct()
-    sets = stored(_sets_of(docs, shingled, nodes, similarity.words), "region_sets")
-    measured = stored(_pivot_distances(regions, sets, similarity.percent), "pivot_distances")
-    links = (
-        measured.where("near and pivot <> node")
-        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-        .union(_further_links(measured, sets, similarity.percent))
-    )
+    with Scratch() as scratch:
+        regions = stored(_regions(shingled, similarity, scratch), "regions")
+    with Scratch() as scratch:
+        nodes = regions.select("node").distinct()
+        sets = scratch.stored(_sets_of(docs, shingled, nodes, similarity.words), "region_sets")
+        measured = scratch.stored(_pivot_distances(regions, sets, similarity.percent), "pivot_distances")
+        links = (
+            measured.where("near and pivot <> node")
+            .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+            .union(_further_links(measured, sets, similarity.percent))
+        )
+        links = stored(links, "near_links")
     labels = connected_components(links)
     labelled = (
         shingled.select("doc_id", "text_hash", "n_shingles", "node")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -19,6 +19,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     or that lose an executor, read files instead of repeating the work.  Nothing
     needs the shuffle files of the write after that, so they are deleted.
     """
+    return _written(df, name)[0]
+
+
+def _written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = new_table_path(spark, name)
     before = spark.conf.get(FREE_SHUFFLES, "false")
@@ -27,7 +31,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+class Scratch:
+    """Stored tables that are deleted together, once nothing reads them any more.
+
+    Use it in a ``with`` statement, and store what is built on its tables before
+    that ends.
+    """
+
+    def __init__(self) -> None:
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """:func:`stored`, until the end of the ``with`` statement."""
+        table, path = _written(df, name)
+        self._made.append((df.sparkSession, path))
+        return table
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for spark, folder in self._made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

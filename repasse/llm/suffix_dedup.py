@@ -144,33 +144,46 @@ def _all_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     return pieces.select(*PIECE, "data").mapInArrow(cut, RUN_DDL)
 
 
-def longest_previous_factors(strings: np.ndarray) -> np.ndarray:
-    """For each string, how many of its first bytes an earlier string begins with.
+def suffix_order(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted order of ``strings``, and how many first bytes each shares with the one before it.
 
     ``strings`` are suffixes cut to one length, in the order of their positions.
-    In suffix order, the earlier string that shares most with one is either the
-    nearest before it or the nearest after it that has a smaller position.  What
-    two strings share is the least that neighbours between them share.
     """
     order = np.argsort(strings, kind="stable")
     width = strings.dtype.itemsize
-    shared = np.zeros(len(order) + 1, dtype=np.int64)
+    shared = np.zeros(len(order), dtype=np.int64)
     for at in range(1, len(order), COMPARED_TOGETHER):
-        rows = strings[order[at - 1 : at + COMPARED_TOGETHER]].view(np.uint8).reshape(-1, width)
-        differ = rows[1:] != rows[:-1]
-        shared[at : at + len(differ)] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+        rows = strings[order[at - 1 : at + COMPARED_TOGETHER]]
+        # Most neighbours are copies, and equal strings are found faster than the first difference.
+        shared[at : at + len(rows) - 1] = width
+        differ = np.flatnonzero(rows[1:] != rows[:-1])
+        one, other = (r.view(np.uint8).reshape(-1, width) for r in (rows[differ], rows[differ + 1]))
+        shared[at + differ] = (one != other).argmax(axis=1)
+    return order, shared
+
+
+def longest_previous_factors(order: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """For each string, how many of its first bytes an earlier string begins with.
+
+    In suffix order, the earlier string that shares most with one is either the
+    nearest before it or the nearest after it that has a smaller position.  What
+    two strings share is the least that neighbours between them share.
+    """
     # Both ends of the order are closed by a position smaller than all.
     position = np.concatenate(([-1], order, [-1]))
     longest = np.zeros(len(position), dtype=np.int64)
-    for step, common in ((-1, np.append(0, shared)), (1, np.append(shared, 0))):
+    before, after = np.concatenate(([0], shared, [0])), np.concatenate((shared, [0, 0]))
+    for step, common in ((-1, before), (1, after)):
         smaller = np.arange(len(position)) + step
         smaller[[0, -1]] = 0, len(position) - 1
-        common[[0, -1]] = 0
-        while len(larger := np.flatnonzero(position[smaller] > position)):
+        common[0] = 0
+        larger = np.flatnonzero(position[smaller] > position)
+        while len(larger):
             # Everything up to the next one's own smaller position is larger too.
             following = smaller[larger]
             common[larger] = np.minimum(common[larger], common[following])
             smaller[larger] = smaller[following]
+            larger = larger[position[smaller[larger]] > position[larger]]
         longest = np.maximum(longest, common)
     factors = np.empty(len(order), dtype=np.int64)
     factors[order] = longest[1:-1]
@@ -180,10 +193,11 @@ def longest_previous_factors(strings: np.ndarray) -> np.ndarray:
 def repeated_strings(strings: np.ndarray, keep_first: bool) -> np.ndarray:
     """Which strings occur more than once, or with ``keep_first`` occurred earlier."""
     width = strings.dtype.itemsize
-    repeated = longest_previous_factors(strings) == width
+    order, shared = suffix_order(strings)
+    repeated = longest_previous_factors(order, shared) == width
     if not keep_first:
-        # Read backwards, the strings that occur again are those that occurred earlier.
-        repeated |= longest_previous_factors(strings[::-1])[::-1] == width
+        # Counted from the end, the strings that occur again are those that occurred earlier.
+        repeated |= longest_previous_factors(len(order) - 1 - order, shared)[::-1] == width
     return repeated
 
 

@@ -106,7 +106,7 @@ def test_longest_previous_factors():
             strings = [data[k : k + length] for k in range(len(data) - length + 1)]
             shared = lambda a, b: next((n for n in range(length) if a[n] != b[n]), length)
             want = [max((shared(strings[j], s) for j in range(k)), default=0) for k, s in enumerate(strings)]
-            found = suffix_dedup.longest_previous_factors(suffix_dedup._strings_of(data, length))
+            found = suffix_dedup.longest_previous_factors(*suffix_dedup.suffix_order(suffix_dedup._strings_of(data, length)))
             assert found.tolist() == want
 
 
