@@ -148,32 +148,30 @@ def beneficiary_payment_gaps(clean: DataFrame) -> DataFrame:
 def beneficiary_entries_exits(clean: DataFrame) -> DataFrame:
     """Per valid accounting month: beneficiaries paid (``ativos``), those
     whose first month it is (``entradas``) and those whose last month it is
-    (``saidas``; 0 for the latest month, whose future is unseen)."""
-    paid = _paid_months(clean)
-    spans = paid.groupBy(CPF, NOME).agg(F.min("idx").alias("primeiro"), F.max("idx").alias("ultimo"))
-    active = paid.groupBy("idx").agg(F.count(F.lit(1)).alias("ativos"))
-    entries = spans.groupBy(F.col("primeiro").alias("idx")).agg(F.count(F.lit(1)).alias("entradas"))
-    exits = spans.groupBy(F.col("ultimo").alias("idx")).agg(F.count(F.lit(1)).alias("saidas_brutas"))
-    latest = Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # One row per calendar month: the un-keyed window below runs over a few
-    # dozen rows.
-    months = (
-        active.join(entries, "idx", "left")
-        .join(exits, "idx", "left")
-        .withColumn("ultimo_idx", F.max("idx").over(latest))
+    (``saidas``; 0 for the latest month, whose future is unseen).
+
+    The first and last month are marked on the rows of a beneficiary's months, of
+    which there are only as many as calendar months, so payments are read once.
+    """
+    person = Window.partitionBy(CPF, NOME)
+    paid = _paid_months(clean).select(
+        "idx",
+        (F.col("idx") == F.min("idx").over(person)).alias("entra"),
+        (F.col("idx") == F.max("idx").over(person)).alias("sai"),
     )
+    months = paid.groupBy("idx").agg(
+        F.count(F.lit(1)).alias("ativos"), F.count_if("entra").alias("entradas"), F.count_if("sai").alias("saidas")
+    )
+    # One row per calendar month: the un-keyed window runs over a few dozen rows.
+    latest = F.max("idx").over(Window.partitionBy())
     return months.select(
         period_from_index(F.col("idx")).alias("data_competencia"),
         "ativos",
-        F.coalesce("entradas", F.lit(0)).cast("bigint").alias("entradas"),
-        F.when(F.col("idx") == F.col("ultimo_idx"), F.lit(0))
-        .otherwise(F.coalesce("saidas_brutas", F.lit(0)))
-        .cast("bigint")
-        .alias("saidas"),
+        "entradas",
+        F.when(F.col("idx") == latest, F.lit(0)).otherwise(F.col("saidas")).cast("bigint").alias("saidas"),
     )
 
 
-
 # Expected-result SQL (DuckDB) over the cleaned table; see ``cleaning.with_clean``.
 
 MEAN = exact_mean_sql("valor_parcela")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repasse.functions.text import normalize_header_field, normalize_header_fields
@@ -39,15 +39,16 @@ def normalize_export_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _is_expected_header(fields: str) -> Column:
+    """Whether a header line's fields, normalized, are exactly the nine expected names in order."""
+    normalized = F.transform(normalize_header_fields(fields), lambda f: F.coalesce(f, F.lit("")))
+    return F.coalesce(normalized == F.array(*[F.lit(c) for c in EXPORT_FIELDS]), F.lit(False))
+
+
 def validate_export_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header line and whether its fields, normalized,
     are exactly the nine expected names in order."""
-    headers = header_fields(lines)
-    normalized = F.transform(normalize_header_fields("campos"), lambda f: F.coalesce(f, F.lit("")))
-    expected = F.array(*[F.lit(c) for c in EXPORT_FIELDS])
-    checked = headers.select(
-        "arquivo", "cabecalho", F.coalesce(normalized == expected, F.lit(False)).alias("aceito")
-    )
+    checked = header_fields(lines).select("arquivo", "cabecalho", _is_expected_header("campos").alias("aceito"))
     files = lines.select("arquivo").distinct()
     return files.join(checked, "arquivo", "left").select(
         "arquivo", "cabecalho", F.coalesce("aceito", F.lit(False)).alias("aceito")
@@ -58,7 +59,7 @@ def export_file_reconciliation(lines: DataFrame) -> DataFrame:
     """Per file: all lines, blank lines, data lines, short and long data
     lines (fewer or more than nine fields), complete data lines and whether
     the header was accepted.  Counts are combined map-side, so a very large
-    file is spread over many tasks."""
+    file is spread over many tasks, and every line is read once."""
     decoded = decode_lines(lines).select("arquivo", "linha", "texto", split_fields("texto").alias("campos"))
     is_header = F.col("linha") == 1
     blank = ~is_header & (F.col("texto") == "")
@@ -75,21 +76,18 @@ def export_file_reconciliation(lines: DataFrame) -> DataFrame:
         (data & (n_fields < 9)).alias("curta"),
         (data & (n_fields > 9)).alias("longa"),
         (data & complete).alias("completa"),
+        F.when(is_header, _is_expected_header("campos")).alias("cabecalho_ok"),
     )
 
     def count_if(c: str):
         return F.count(F.when(F.col(c), F.lit(1)))
 
-    per_file = counted.groupBy("arquivo").agg(
+    return counted.groupBy("arquivo").agg(
         F.count(F.lit(1)).alias("linhas"),
         count_if("vazia").alias("vazias"),
         count_if("dado").alias("dados"),
         count_if("curta").alias("curtas"),
         count_if("longa").alias("longas"),
         count_if("completa").alias("completas"),
-    )
-    headers = validate_export_headers(lines).select("arquivo", F.col("aceito").alias("cabecalho_ok"))
-    return per_file.join(headers, "arquivo", "left").select(
-        "arquivo", "linhas", "vazias", "dados", "curtas", "longas", "completas",
-        F.coalesce("cabecalho_ok", F.lit(False)).alias("cabecalho_ok"),
+        F.coalesce(F.max("cabecalho_ok"), F.lit(False)).alias("cabecalho_ok"),
     )

@@ -8,7 +8,7 @@ the join never shuffles payment rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE
@@ -97,9 +97,8 @@ def beneficiary_municipality_moves(clean: DataFrame) -> DataFrame:
     accounting months: one row per beneficiary and code with the first and
     last month paid there, the rows, and how many codes the beneficiary has.
 
-    Rows are folded to (beneficiary, code) first; the count of codes per
-    beneficiary is a second aggregation joined back on the beneficiary, so
-    no step holds more than one beneficiary's codes.
+    Rows are folded to (beneficiary, code) first.  The codes of a beneficiary are
+    then counted in a window, which holds no more rows than there are codes.
     """
     person = ["cpf_favorecido", "nome_favorecido"]
     idx = period_index("data_competencia")
@@ -108,8 +107,8 @@ def beneficiary_municipality_moves(clean: DataFrame) -> DataFrame:
         .groupBy(*person, CODE)
         .agg(F.min(idx).alias("primeiro"), F.max(idx).alias("ultimo"), F.count(F.lit(1)).alias("parcelas"))
     )
-    movers = places.groupBy(*person).agg(F.count(F.lit(1)).alias("municipios")).where(F.col("municipios") >= 2)
-    return places.join(movers, person, "inner").select(
+    places = places.withColumn("municipios", F.count(F.lit(1)).over(Window.partitionBy(*person)))
+    return places.where(F.col("municipios") >= 2).select(
         *person,
         CODE,
         period_from_index(F.col("primeiro")).alias("primeiro_mes"),

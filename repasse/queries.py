@@ -538,8 +538,7 @@ def irregular_payment_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unsupervised score in [0, 1) per distinct payment line, with its components."""
-    history = op.status_history(status_events(spark, data_dir))
-    return anomaly.payment_anomaly_scores(payments(spark, data_dir), municipalities(spark, data_dir), history)
+    return anomaly.payment_anomaly_scores(payments(spark, data_dir), municipalities(spark, data_dir))
 
 
 def monthly_total_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

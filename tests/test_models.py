@@ -48,10 +48,7 @@ def test_forecast_beats_a_flat_mean_on_held_out_months(spark, data_root):
 
 def test_anomaly_scores_cover_lines_and_flag_broken_amounts(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
-    scores = payment_anomaly_scores(
-        q.payments(spark, data_dir), q.municipalities(spark, data_dir),
-        op.status_history(q.status_events(spark, data_dir)),
-    )
+    scores = payment_anomaly_scores(q.payments(spark, data_dir), q.municipalities(spark, data_dir))
     lines = q.payments(spark, data_dir).select("arquivo", "linha", "valor_parcela").dropDuplicates(["arquivo", "linha"])
     joined = scores.join(lines, ["arquivo", "linha"])
     assert scores.count() == lines.count() == joined.count()

@@ -58,6 +58,30 @@ def test_reports_have_no_python_evaluation(spark, data_dir):
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, job.__name__
 
 
+def table_reads(df):
+    """How often the executed plan scans a stored table."""
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+@pytest.mark.parametrize(
+    "job,reads",
+    [
+        (q.beneficiary_entries_exits, 1),
+        (q.beneficiary_municipality_moves, 1),
+        (q.export_file_reconciliation, 1),
+        (q.entry_cohort_retention, 1),
+    ],
+)
+def test_tables_are_read_once(spark, data_dir, job, reads):
+    assert table_reads(job(spark, data_dir)) == reads
+
+
+def test_blocked_payments_read_the_payments_once(spark, data_dir):
+    plan = q.payments_while_blocked(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("nome_favorecido") and plan.count("Relation [") == 1
+
+
 def test_totals_add_up(spark, data_dir):
     clean = q.cleaned(spark, data_dir)
     total = op.global_kpis(clean).first().total_pago
@@ -95,6 +119,40 @@ def test_report_jobs_return_their_main_results(spark, data_dir):
     assert q.modular_payment_report(spark, data_dir).count() == q.clean_payments(spark, data_dir).count()
 
 
+def test_side_reports_equal_the_jobs_they_are_named_for(spark, data_dir):
+    from repasse.plans import reports
+    from repasse.storage import new_table_path
+
+    raw, clean = q.payments(spark, data_dir), q.cleaned(spark, data_dir)
+    person = op.largest_beneficiary(clean)
+    jobs = {
+        "global_kpis": op.global_kpis(clean),
+        "global_mean": op.global_mean(clean),
+        "totals_by_state": op.totals_by_state(clean),
+        "top_states": op.top_states(clean, 10),
+        "beneficiary_history": op.beneficiary_history(clean, *person),
+        "beneficiary_summary": op.beneficiary_summary(clean, *person),
+    }
+    wanted = {name: sorted(map(tuple, df.collect()), key=str) for name, df in jobs.items()}
+    for job, top in ((reports.modular_payment_report, 10), (reports.state_kpi_report, 30), (reports.exploratory_kpi_report, 30)):
+        report, path = job(raw), new_table_path(spark, "t_reports")
+        report.write(path)
+        assert len(report.side) >= 4
+        for name in report.side:
+            stored = sorted(map(tuple, spark.read.parquet(f"{path}/{name}").collect()), key=str)
+            if name == "top_beneficiaries":
+                assert stored == sorted(map(tuple, op.top_beneficiaries(clean, top).collect()), key=str)
+            elif name == "preview":
+                assert len(stored) == 5 and set(stored) <= set(map(tuple, op.clean_payments_flat(raw).collect()))
+            else:
+                assert stored == wanted[name], (job.__name__, name)
+
+
+def test_preview_shows_rows_of_the_cleaned_table(spark, data_dir):
+    rows = [tuple(r) for r in q.preview(spark, data_dir).collect()]
+    assert len(rows) == 5 and set(rows) <= set(map(tuple, q.cleaned(spark, data_dir).collect()))
+
+
 def test_state_report_stops_on_bad_column_names(spark):
     from repasse.plans.reports import state_kpi_report
 
