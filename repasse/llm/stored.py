@@ -10,6 +10,8 @@ from repasse.storage import new_table_path
 
 # Spark's setting to delete a query's shuffle files as soon as the query ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Keys that hold more than one row in this many, so never more keys than this.
+FREQUENT_KEYS = 10_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -67,6 +69,18 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def joined_evenly(rows: DataFrame, counted: DataFrame, on: list[str], count: str) -> DataFrame:
+    """``rows`` with the row that ``counted`` has for their key; others go.
+
+    ``count`` is how many rows have the key.  The most frequent keys, fewer than
+    ``FREQUENT_KEYS``, are sent to the rows, which would otherwise gather in one task.
+    """
+    often = F.col(count) > rows.count() // FREQUENT_KEYS
+    frequent = F.broadcast(counted.where(often))
+    others = rows.join(F.broadcast(counted.where(often).select(*on)), on, "left_anti")
+    return rows.join(frequent, on).unionByName(others.join(counted.where(~often), on))
+
+
 def cogrouped(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Both tables grouped by ``keys``, also when they stem from one table.
 

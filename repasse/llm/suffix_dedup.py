@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repasse.llm.stored import stored
+from repasse.llm.stored import joined_evenly, stored
 from repasse.runtime import ship_package
 
 # Bytes in the grams of a signature, and in those that split large groups.
@@ -41,8 +41,6 @@ _PLACE = np.uint64((1 << 21) - 1)
 COMPARED_TOGETHER = 1 << 16
 # Runs whose suffixes one task sorts together.
 SORTED_TOGETHER = 1_000
-# Keys that hold more than one row in this many, so never more keys than this.
-FREQUENT_KEYS = 10_000
 
 # A piece of a text: the document, the text's hash, and where the piece begins.
 PIECE = ["owner", "text_hash", "at"]
@@ -261,23 +259,11 @@ def _sorted_repeats(runs: DataFrame, repeats: Repeats) -> DataFrame:
     )
 
 
-def _joined(runs: DataFrame, counted: DataFrame, on: list[str], count: str) -> DataFrame:
-    """``runs`` with the row that ``counted`` has for their key; others go.
-
-    ``count`` is how many runs have the key.  The most frequent keys, fewer than
-    ``FREQUENT_KEYS``, are sent to the runs, which would otherwise gather in one task.
-    """
-    often = F.col(count) > runs.count() // FREQUENT_KEYS
-    frequent = F.broadcast(counted.where(often))
-    others = runs.join(F.broadcast(counted.where(often).select(*on)), on, "left_anti")
-    return runs.join(frequent, on).unionByName(others.join(counted.where(~often), on))
-
-
 def _repeated_strings(pieces: DataFrame, repeats: Repeats, gram: int = GRAM) -> DataFrame:
     """Spans of neighbouring repeated strings: ``owner``, ``text_hash``, ``start``, ``strings``."""
     runs = stored(_all_runs(pieces, repeats.length, gram), "runs")
     frequent = runs.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(_joined(runs, frequent, ["signature"], "n").drop("n"), "shared_runs")
+    shared = stored(joined_evenly(runs, frequent, ["signature"], "n").drop("n"), "shared_runs")
     place = ["owner", "text_hash", "start"]
     contents = stored(
         shared.groupBy("signature", "content").agg(
@@ -285,7 +271,7 @@ def _repeated_strings(pieces: DataFrame, repeats: Repeats, gram: int = GRAM) ->
         ),
         "run_contents",
     )
-    whole = _joined(shared, contents.where("copies > 1"), ["signature", "content"], "copies")
+    whole = joined_evenly(shared, contents.where("copies > 1"), ["signature", "content"], "copies")
     if repeats.keep_first:
         whole = whole.where(F.struct(*place) > F.struct(*(F.col(f"first.{c}") for c in place)))
     spans = whole.select(*place, F.col("strings").cast("long"))
@@ -294,7 +280,7 @@ def _repeated_strings(pieces: DataFrame, repeats: Repeats, gram: int = GRAM) ->
         return spans
     # One run of each content is compared with the others of its signature.
     sizes = contents.groupBy("signature").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    different = _joined(contents, sizes, ["signature"], "group_size").select(
+    different = joined_evenly(contents, sizes, ["signature"], "group_size").select(
         "signature", "group_size", "first.*"
     )
     fetched = stored(_fetched(pieces, different, repeats.length), "run_texts")

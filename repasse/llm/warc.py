@@ -12,6 +12,7 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repasse.llm.stored import joined_evenly
 from repasse.runtime import ship_package
 from repasse.storage import new_table_path
 
@@ -46,20 +48,22 @@ class WarcRecord:
     block: bytes
 
     def http(self) -> tuple[dict[str, str], bytes]:
-        """The HTTP header fields and the payload of the block."""
+        """The HTTP header fields and the payload; without HTTP the whole block is the payload."""
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return {}, self.block
         head, _, payload = self.block.partition(b"\r\n\r\n")
         return _fields(head), payload
 
 
 def _fields(head: bytes) -> dict[str, str]:
-    lines = (line.partition(":") for line in head.decode("utf-8").split("\r\n")[1:])
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in lines}
 
 
 def record_bytes(
-    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
 ) -> bytes:
-    """One page as a gzip member; a revisit when ``refers_to`` is given."""
+    """One page as a gzip member; a revisit when ``refers_to`` is given.  ``date`` is UTC, as in 2024-01-31T23:59:59Z."""
     http = (
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(payload)}\r\n\r\n"
@@ -68,6 +72,7 @@ def record_bytes(
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": PAGE_ID.format("" if page_id is None else page_id),
+        "WARC-Date": date,
         # A line break would end the header field.
         "WARC-Target-URI": " ".join((url or "").split()),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -100,6 +105,12 @@ def gzip_members(file: BinaryIO) -> Iterator[bytes]:
         raise ValueError("the archive ends within a record")
 
 
+def _matches(digest: str | None, data: bytes) -> bool:
+    """Whether ``data`` has this digest; digests are optional, and only SHA-1 is checked."""
+    algorithm, _, value = (digest or "").partition(":")
+    return algorithm.lower() != "sha1" or value.upper() == sha1_base32(data)
+
+
 def read_records(file: BinaryIO) -> Iterator[WarcRecord]:
     """The records of an archive in order; an error if a length or digest is wrong."""
     for data in gzip_members(file):
@@ -109,7 +120,7 @@ def read_records(file: BinaryIO) -> Iterator[WarcRecord]:
         if not head.startswith(b"WARC/") or rest[length:] != b"\r\n\r\n":
             raise ValueError(f"record {fields.get('warc-record-id')} is not framed by its length")
         record = WarcRecord(fields, rest[:length])
-        if fields["warc-block-digest"] != f"sha1:{sha1_base32(record.block)}":
+        if not _matches(fields.get("warc-block-digest"), record.block):
             raise ValueError(f"record {fields.get('warc-record-id')} doesn't match its digest")
         yield record
 
@@ -117,12 +128,8 @@ def read_records(file: BinaryIO) -> Iterator[WarcRecord]:
 def _with_response_ids(pages: DataFrame) -> DataFrame:
     """Add ``refers_to``: the smallest page with the same payload, null for that page itself."""
     hashed = pages.withColumn("sha1", F.sha1(F.coalesce("html", F.lit("")).cast("binary")))
-    first = (
-        hashed.groupBy("sha1")
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    return hashed.join(first, "sha1", "left").select(
+    first = hashed.groupBy("sha1").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+    return joined_evenly(hashed, first, ["sha1"], "n").select(
         "page_id",
         "url",
         "html",
@@ -137,8 +144,10 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
     path or address that every executor reaches.  A task that runs again
     writes a new file, and only finished files are returned.  Of pages with
     equal payloads (null: empty) those with the smallest id are responses, the
-    others revisits of it; pages without an id revisit one that has one.
+    others revisits of it; pages without an id revisit one that has one.  Records
+    carry the time at which the job began.
     """
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
@@ -152,7 +161,7 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
                     payload = (html.as_py() or "").encode()
                     digest = sha1_base32(payload)
                     out.write(
-                        record_bytes(page_id.as_py(), url.as_py(), payload, digest, refers_to.as_py())
+                        record_bytes(page_id.as_py(), url.as_py(), payload, digest, refers_to.as_py(), date)
                     )
                     records += 1
         yield pa.record_batch({"archive": [f"{folder}/{name}"], "records": [records]})
@@ -170,9 +179,12 @@ def write_warc(pages: DataFrame, folder: str) -> DataFrame:
 def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     """The records of all archives in column ``archive``, each archive read in sequence.
 
-    Payload digest and size are those of the whole payload, also for revisits,
-    whose payload is null.  A record whose length or digest is wrong stops the
-    job.  Without ``with_payload`` that column is null.
+    Records of all types are read.  The payload is what follows the HTTP header,
+    or the whole block where there is none.  Its digest and size are those of the
+    whole payload, also for revisits, whose payload is null; they are null there
+    if the archive doesn't tell them, as are a missing address or reference.  A
+    record whose length or digest is wrong stops the job.  Without
+    ``with_payload`` that column is null.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,19 +209,22 @@ def read_warc(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
 
 def _record_row(archive: str, record: WarcRecord, with_payload: bool) -> tuple:
-    http, payload = record.http()
-    digest = record.fields["warc-payload-digest"].removeprefix("sha1:")
-    whole = record.fields["warc-type"] != "revisit"
-    if whole and sha1_base32(payload) != digest:
-        raise ValueError(f"the payload of {record.fields['warc-record-id']} is damaged")
+    fields, (http, payload) = record.fields, record.http()
+    digest, size = fields.get("warc-payload-digest"), http.get("content-length")
+    whole = fields["warc-type"] != "revisit"
+    if whole:
+        # The digest of a payload sent in parts may be that of the parts joined.
+        if "transfer-encoding" not in http and not _matches(digest, payload):
+            raise ValueError(f"the payload of {fields.get('warc-record-id')} is damaged")
+        digest, size = digest or sha1_base32(payload), len(payload)
     return (
         archive,
-        record.fields["warc-record-id"],
-        record.fields["warc-type"],
-        record.fields["warc-target-uri"],
-        record.fields.get("warc-refers-to"),
-        digest,
-        int(http["content-length"]),
+        fields.get("warc-record-id"),
+        fields["warc-type"],
+        fields.get("warc-target-uri"),
+        fields.get("warc-refers-to"),
+        digest and digest.removeprefix("sha1:"),
+        None if size is None else int(size),
         payload if whole and with_payload else None,
     )
 

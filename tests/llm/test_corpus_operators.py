@@ -3,6 +3,7 @@
 All texts, pages and vectors here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
@@ -231,8 +232,29 @@ def test_archives_round_trip(spark, tmp_path):
         assert record.payload == (payload if to == k else None)
 
 
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # Made-up records with only the mandatory fields, as other tools write them.
+    http = b"HTTP/1.1 200 OK\r\nX-Name: caf\xe9\r\n"
+    records = [
+        ("warcinfo", "", b"software: x\r\n", b"software: x\r\n"),
+        ("request", "Content-Type: application/http; msgtype=request\r\n", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", b""),
+        ("response", "Content-Type: application/http\r\nWARC-Block-Digest: md5:0\r\n", http + b"\r\n<p>", b"<p>"),
+        ("response", "Content-Type: application/http\r\nWARC-Payload-Digest: sha1:x\r\n", http + b"Transfer-Encoding: chunked\r\n\r\n0\r\n", b"0\r\n"),
+        ("revisit", "Content-Type: application/http\r\n", http + b"\r\n", None),
+        ("metadata", "WARC-Target-URI: http://x\r\n", b"", b""),
+    ]
+    with open(tmp_path / "a.warc.gz", "wb") as file:
+        for kind, fields, block, _ in records:
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+            file.write(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    archives = spark.createDataFrame([(f"file://{tmp_path}/a.warc.gz",)], "archive string")
+    got = [(r.record_type, r.payload) for r in warc.read_warc(archives).collect()]
+    assert got == [(kind, payload) for kind, _, _, payload in records]
+
+
 def test_damaged_archives_are_noticed(tmp_path):
-    good = warc.record_bytes(1, "u", b"abc", warc.sha1_base32(b"abc"), None)
+    good = warc.record_bytes(1, "u", b"abc", warc.sha1_base32(b"abc"), None, "2024-01-31T00:00:00Z")
+    assert b"WARC-Date: 2024-01-31T00:00:00Z\r\n" in gzip.decompress(good)
     path = tmp_path / "a"
     path.write_bytes(good + good[:-9])
     with path.open("rb") as file, pytest.raises(ValueError):
