@@ -1,5 +1,6 @@
 """DataFrame operators: each takes DataFrames and returns a lazy DataFrame."""
 
+from repasse.operators.audits import irregular_amount_estimate
 from repasse.operators.beneficiaries import (
     beneficiary_entries_exits,
     beneficiary_history,
@@ -33,6 +34,7 @@ from repasse.operators.distribution import (
 from repasse.operators.exports import (
     export_file_reconciliation,
     normalize_export_headers,
+    overlapping_export_files,
     validate_export_headers,
 )
 from repasse.operators.geography import (
@@ -45,6 +47,7 @@ from repasse.operators.geography import (
 )
 from repasse.operators.identity import beneficiary_identity_resolution
 from repasse.operators.integrity import integrity_review_list
+from repasse.operators.people import repair_beneficiaries
 from repasse.operators.quality import (
     duplicate_payment_suspects,
     field_quality_profile,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repasse.functions.text import normalize_header_field, normalize_header_fields
 from repasse.schema import EXPORT_FIELDS
 from repasse.sources.export_lines import decode_lines, header_fields, split_fields
+from repasse.storage import reliable_checkpoint
 
 
 def normalize_export_headers(lines: DataFrame) -> DataFrame:
@@ -91,3 +92,49 @@ def export_file_reconciliation(lines: DataFrame) -> DataFrame:
         count_if("completa").alias("completas"),
         F.coalesce(F.max("cabecalho_ok"), F.lit(False)).alias("cabecalho_ok"),
     )
+
+
+def overlapping_export_files(lines: DataFrame) -> DataFrame:
+    """Pairs of files with equal lines: how many lines each has, how many they share, and that share.
+
+    ``lines`` are parsed export lines.  Two are equal if all nine fields are, null
+    and empty text alike; lines without any text are left out, and copies of a
+    line count once.  A line found several times in both files is shared as often
+    as in the one that has it less often.
+
+    Lines that lie in the same files equally often are counted together before
+    any pair of files is formed, so a lot delivered again makes one such group,
+    however many lines it has.
+    """
+    texts = [F.coalesce(c, F.lit("")) for c in EXPORT_FIELDS]
+    content = F.unhex(F.sha2(F.to_json(F.array(*texts)), 256)).alias("conteudo")
+    found = (
+        lines.select("arquivo", "linha", *EXPORT_FIELDS)
+        .distinct()
+        .where(F.concat(*texts) != "")
+        .groupBy("arquivo", content)
+        .agg(F.count(F.lit(1)).alias("vezes"))
+    )
+    found = reliable_checkpoint(found)
+    sizes = found.groupBy("arquivo").agg(F.sum("vezes").alias("linhas"))
+    in_same_files = (
+        found.groupBy("conteudo")
+        .agg(F.array_sort(F.collect_list(F.struct("arquivo", "vezes"))).alias("arquivos"))
+        .where(F.size("arquivos") > 1)
+        .groupBy("arquivos")
+        .agg(F.count(F.lit(1)).alias("conteudos"))
+    )
+    first = in_same_files.select("arquivos", "conteudos", F.posexplode("arquivos").alias("pos", "a"))
+    pairs = first.select("conteudos", "a", F.explode(F.expr("slice(arquivos, pos + 2, size(arquivos))")).alias("b"))
+    shared = pairs.groupBy(F.col("a.arquivo").alias("arquivo_a"), F.col("b.arquivo").alias("arquivo_b")).agg(
+        F.sum(F.least("a.vezes", "b.vezes") * F.col("conteudos")).alias("comuns")
+    )
+    of_a, of_b = (sizes.select(F.col("arquivo").alias(f"arquivo_{x}"), F.col("linhas").alias(f"linhas_{x}")) for x in "ab")
+    return shared.join(of_a, "arquivo_a").join(of_b, "arquivo_b").select(
+        "arquivo_a",
+        "arquivo_b",
+        "linhas_a",
+        "linhas_b",
+        "comuns",
+        (F.col("comuns") / F.least("linhas_a", "linhas_b")).alias("parte"),
+    )

@@ -1,8 +1,8 @@
 """Loading export files into the cleaned payment table, and month backfills.
 
-The cleaned table is Parquet partitioned by accounting month (``competencia``,
-a copy of ``data_competencia``; the column itself is kept as data so odd
-period texts survive exactly).  Loads append only lines whose
+The cleaned table is Parquet partitioned by accounting month (``competencia``).
+Lines whose ``data_competencia`` is no valid month share one partition, and the
+column itself is kept as data, so odd period texts survive exactly.  Loads append only lines whose
 (arquivo, linha) is not in the table yet, so a rerun after a stop, or on
 files already loaded, adds nothing twice.  A backfill writes a new version of
 one month, and readers follow a log of each month's current version.
@@ -10,14 +10,16 @@ one month, and readers follow a log of each month's current version.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from repasse import operators as op
 from repasse.functions.amounts import AMOUNT_TYPE
+from repasse.functions.periods import VALID_PERIOD, is_valid_period
 from repasse.plans.tables import persist_table, read_if_exists, write_partitioned
 from repasse.plans.versions import current_versions, new_version, publish
 from repasse.schema import CLEAN_COLUMNS, EXPORT_FIELDS, LINE_KEY
@@ -80,8 +82,7 @@ def _new_lines(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
 
 
 def month_partitions(values: list):
-    """Filter on the partition column for the given months.  An empty month is
-    stored in the partition of null."""
+    """Filter on the partition column for the given months; null is that of lines without a valid one."""
     known = [v for v in values if v]
     cond = F.col(PARTITION).isin(known) if known else F.lit(False)
     if not all(values):
@@ -89,6 +90,11 @@ def month_partitions(values: list):
     return cond
 
 
+def partition_month() -> Column:
+    """The partition of a cleaned line: its accounting month if that is valid, else null."""
+    return F.when(is_valid_period("data_competencia"), F.col("data_competencia")).alias(PARTITION)
+
+
 def append_new_lines(clean: DataFrame, table_path: str) -> None:
     """Append the cleaned lines that the table lacks.
 
@@ -97,7 +103,7 @@ def append_new_lines(clean: DataFrame, table_path: str) -> None:
     shared folder first, so they are parsed once.
     """
     spark = clean.sparkSession
-    rows = clean.select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
+    rows = clean.select(*TABLE_COLUMNS, partition_month())
     rows = persist_table(rows, new_table_path(spark, "load"))
     stored = read_if_exists(spark, table_path, CLEAN_TABLE_SCHEMA)
     new = rows
@@ -125,6 +131,8 @@ def ingest_export_files(lines: DataFrame, table_path: str, quarantine_path: str)
     for c in EXPORT_FIELDS:
         complete = complete & F.col(c).isNotNull()
     tagged = parsed.withColumn("motivo", F.when(~complete, F.lit("incompleto")))
+    # Written once, so that lines are parsed once for the table and the quarantine.
+    tagged = persist_table(tagged, new_table_path(spark, "parsed_lines"))
 
     append_new_lines(op.clean_payments(tagged.where(F.col("motivo").isNull())), table_path)
 
@@ -148,7 +156,7 @@ def clean_month(payments: DataFrame, mes: str) -> DataFrame:
     month = payments.where(F.col("mes_competencia") == F.lit(mes))
     return (
         op.dedup_lines(op.clean_payments(month))
-        .select(*TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION))
+        .select(*TABLE_COLUMNS, partition_month())
     )
 
 
@@ -156,7 +164,7 @@ def build_clean_table(payments: DataFrame, table_path: str) -> DataFrame:
     """Write the whole cleaned table (distinct lines, all months) at a new
     ``table_path``."""
     rows = op.dedup_lines(op.clean_payments(payments)).select(
-        *TABLE_COLUMNS, F.col("data_competencia").alias(PARTITION), F.lit(FIRST_VERSION).alias(VERSION)
+        *TABLE_COLUMNS, partition_month(), F.lit(FIRST_VERSION).alias(VERSION)
     )
     write_partitioned(rows, table_path, PARTITION, VERSION, mode="errorifexists")
     return read_clean_table(payments.sparkSession, table_path)
@@ -166,7 +174,9 @@ def backfill_month(payments: DataFrame, table_path: str, mes: str) -> DataFrame:
     """Rebuild month ``mes`` of the stored table from all files; other
     months are untouched and running it twice gives the same table.  A month
     without rows in the files ends empty.  Returns the month as stored
-    afterwards."""
+    afterwards.  ``mes`` must be a valid month."""
+    if not re.fullmatch(VALID_PERIOD.removesuffix(r"\z"), mes):
+        raise ValueError(f"not a month: {mes}")
     spark = payments.sparkSession
     version = new_version()
     rows = clean_month(payments, mes).withColumn(VERSION, F.lit(version))

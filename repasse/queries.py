@@ -361,6 +361,21 @@ def integrity_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.integrity_review_list(payments(spark, data_dir), history, read_table(spark, data_dir, "audit_findings"))
 
 
+def irregular_amount_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money paid irregularly in each state, estimated from the audits."""
+    return op.irregular_amount_estimate(clean_lines(spark, data_dir), read_table(spark, data_dir, "audit_findings"))
+
+
+def repair_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment line's social id, masked CPF and name, recovered from the person's other lines."""
+    return op.repair_beneficiaries(payments(spark, data_dir))
+
+
+def overlapping_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of export files that share lines, and how much of the smaller one."""
+    return op.overlapping_export_files(payments(spark, data_dir).unionByName(read_payments(spark, data_dir)))
+
+
 def validate_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: its header line and whether it names the nine expected fields."""
     return op.validate_export_headers(export_lines(spark, data_dir))

@@ -1,7 +1,9 @@
 """Loads, quarantine and backfills keep each line once."""
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from repasse import operators as op
@@ -84,3 +86,15 @@ def test_every_line_of_a_rejected_file_is_quarantined(spark):
             ("a.csv", n, "cabecalho_invalido") for n in (1, 2, 3)
         ]
         assert result.loaded.count() == 0
+
+
+def test_malformed_months_share_one_partition(spark, data_root):
+    raw = q.payments(spark, os.path.join(data_root, "odd"))
+    table = new_table_path(spark, "t_partitions")
+    stored = ingest.build_clean_table(raw, table)
+    odd = stored.where("not data_competencia rlike '^[0-9]{4}(0[1-9]|1[0-2])$'")
+    assert odd.select("data_competencia").distinct().count() > 1
+    folders = {r.competencia for r in spark.read.parquet(table).select("competencia").distinct().collect()}
+    assert None in folders and all(re.fullmatch("[0-9]{6}", str(f)) for f in folders - {None})
+    with pytest.raises(ValueError, match="not a month"):
+        ingest.backfill_month(raw, table, "2023-05")
