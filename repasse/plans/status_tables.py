@@ -26,7 +26,7 @@ CURRENT_SCHEMA = StructType(
 
 # The current-status table is kept in this many parts by social id.  The number is
 # fixed for the life of a table.
-BUCKETS = 64
+BUCKETS = 32
 BUCKET = "balde"
 
 
@@ -52,10 +52,12 @@ def read_current_status(spark: SparkSession, table_path: str) -> DataFrame | Non
     return _read_buckets(spark, table_path)
 
 
-def _changes(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return rows.agg(F.collect_set(BUCKET)).first()[0]
+
+
+def _newer(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming statuses that are newer than the stored ones of their social ids."""
-    if stored is None:
-        return incoming
     event = F.struct(*op.EVENT_ORDER)
     known = stored.select("nis", event.alias("gravado"))
     newer = F.col("gravado").isNull() | (event > F.col("gravado"))
@@ -71,12 +73,12 @@ def merge_status_events(events: DataFrame, table_path: str) -> DataFrame | None:
     as stored after the merge.
     """
     spark = events.sparkSession
-    incoming = op.latest_status(events).withColumn(BUCKET, _bucket())
-    incoming = persist_table(incoming, new_table_path(spark, "status_merge"))
-    met = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    changes = _changes(_read_buckets(spark, table_path, met), incoming)
+    changes = op.latest_status(events).withColumn(BUCKET, _bucket())
     changes = persist_table(changes, new_table_path(spark, "status_merge"))
-    changed = [r[0] for r in changes.select(BUCKET).distinct().collect()]
+    stored = _read_buckets(spark, table_path, _buckets_of(changes))
+    if stored is not None:
+        changes = persist_table(_newer(changes, stored), new_table_path(spark, "status_merge"))
+    changed = _buckets_of(changes)
     if changed:
         merged = changes
         stored = _read_buckets(spark, table_path, changed)
