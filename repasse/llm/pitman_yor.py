@@ -8,10 +8,14 @@ alike.
 
 Gibbs sampling seats the customers of one word anew, given the seating of all
 others.  Others matter only through the number of tables and customers in each
-restaurant, so words are sampled in parallel and these totals, a table with a
-row per restaurant, are brought up to date between rounds.  A word seen once in
-a restaurant has one table there in any seating, so only repeated pairs of words
-are sampled.  Predictions are averaged over several seatings.
+restaurant, so words are sampled in parallel and these totals are brought up to
+date between rounds.  The probabilities that several rounds predict are averaged.
+
+The corpus is cut into blocks of documents.  A pair of words travels once for
+each block that has it, to be counted, and its count travels back.  After that
+only what is known of single words is exchanged: random numbers are drawn from
+the pair itself, so that every block which holds a pair seats it alike, also if
+a lost block is sampled again.
 """
 
 from __future__ import annotations
@@ -20,19 +24,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repasse.llm.stored import cogrouped, stored
+from repasse.llm.packed import (
+    SENT_DDL,
+    Received,
+    answered,
+    packed,
+    packed_keys,
+    sent,
+    unpacked,
+    unpacked_keys,
+)
+from repasse.llm.stored import Scratch, cogrouped, stored
 from repasse.runtime import ship_package
 
-# Seatings per round, and how many of the last are averaged.
-SEATINGS, AVERAGED = 5, 3
+# Rounds of sampling, and how many of the last are averaged.
+ROUNDS, AVERAGED = 4, 3
 CONCENTRATION = 1.0
 # Ends every text.  No word has the hash of no bytes.
 END = xxhash.xxh3_64_intdigest(b"")
+# Text in a block; a longer document is a block of its own.
+BLOCK_BYTES = 8 << 20
+# Tokens for each part of the pairs; words are fewer and need fewer parts.
+PART_TOKENS = 1 << 20
+WORD_PART_TOKENS = 1 << 22
+
+SCORED_DDL = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,128 +70,71 @@ def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.full(len(inside), END, dtype=np.uint64)
     words = [word for words in split for word in words]
     hashes[inside] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return hashes.view(np.int64), lengths
-
+    return hashes, lengths
 
-def _pairs_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of some texts; each distinct pair's word, context and count."""
-    words, at = np.unique(tokens_of(texts)[0], return_inverse=True)
-    # The last token is an end, which also stands before the first.
-    pairs, counts = np.unique(at * len(words) + np.roll(at, 1), return_counts=True)
-    word, context = np.divmod(pairs, max(1, len(words)))
-    return words, words[word], words[context], counts
 
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit keys with the last step of the SplitMix64 generator."""
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` follows each ``context``, over all documents."""
 
-    def count(batches):
-        for batch in batches:
-            _, words, contexts, counts = _pairs_of(batch["text"].to_pylist())
-            yield pa.record_batch({"word": words, "context": contexts, "n": counts})
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mixed(words ^ mixed(contexts))
 
-    counted = docs.select("text").mapInArrow(count, "word long, context long, n long")
-    # Counts of a batch are summed already.
-    return counted.repartition("word", "context").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
+def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
+    """A random number in [0, 1) for each key, another one for each ``draw``."""
+    step = np.uint64(draw * 0x9E3779B97F4A7C15 % 2**64)
+    return (mixed(keys + step) >> 11) * 2.0**-53
 
-@dataclass(frozen=True)
-class Totals:
-    """Tables and customers of the shared parent after a round, and the discounts."""
-
-    vocabulary: int
-    parent_tables: float
-    parent_customers: float
-    discount: float
-    parent_discount: float
 
-    def base_mass(self) -> float:
-        """Weight of a new table in the parent, for each known word and the unknown one."""
-        open_tables = CONCENTRATION + self.parent_discount * self.parent_tables
-        return open_tables / (self.vocabulary + 1)
+def successes(count: np.ndarray, chance: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Binomial draws from two uniform numbers each; those with a large mean by the normal curve."""
+    rare = np.minimum(chance, 1 - chance)
+    mean = count * rare
+    normal = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * v)
+    drawn = np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - rare))), 0, count)
+    few = np.flatnonzero(mean < 30)
+    n, p, left, k = count[few], rare[few], u[few], np.zeros(len(few))
+    weight = (1 - p) ** n
+    busy = np.arange(len(few))
+    while len(busy):
+        left[busy] -= weight[busy]
+        # With a mean below 30, more than 200 never happen.
+        busy = busy[(left[busy] >= 0) & (k[busy] < np.minimum(n[busy], 200))]
+        weight[busy] *= (n[busy] - k[busy]) / (k[busy] + 1) * p[busy] / (1 - p[busy])
+        k[busy] += 1
+    drawn[few] = k
+    return np.where(chance > 0.5, count - drawn, drawn)
 
 
-def seat(customers: np.ndarray, mass: np.ndarray, discount: float, random: np.random.Generator):
+def seat(customers: np.ndarray, mass: np.ndarray, discount: float, keys: np.ndarray, round_: int) -> np.ndarray:
     """Tables that ``customers`` of one word take, each array element for itself.
 
     ``mass`` is the weight of a new table.  Customers come one by one at
     first, later in groups of a sixteenth of those seated, among whom the
-    chance of a new table hardly changes.
+    chance of a new table hardly changes.  Equal arguments get equal tables.
     """
-    tables = np.minimum(customers, 1.0)
+    tables = np.minimum(customers, 1).astype(np.float64)
     busy = np.flatnonzero(customers > 1)
-    seated = np.ones(len(busy))
+    seated, draw = np.ones(len(busy)), round_ << 32
     while len(busy):
         arriving = np.minimum(np.maximum(1, seated // 16), customers[busy] - seated)
         chance = mass[busy] / (seated - discount * tables[busy] + mass[busy])
-        tables[busy] += random.binomial(arriving.astype(np.int64), chance)
+        u = uniform(keys[busy], draw)
+        new = (u < chance).astype(np.float64)
+        group = np.flatnonzero(arriving > 1)
+        if len(group):
+            v = uniform(keys[busy[group]], draw + 1)
+            new[group] = successes(arriving[group], chance[group], u[group], v)
+        tables[busy] += new
         seated += arriving
+        draw += 2
         left = seated < customers[busy]
         busy, seated = busy[left], seated[left]
-    return tables
-
-
-def _seatings(counts, tables_there, word_of, once, totals: Totals, random: np.random.Generator):
-    """Yield parent customers and tables per word, and tables per repeated pair.
-
-    ``tables_there`` are all tables of a pair's restaurant; ``once`` is in how
-    many restaurants each word was seen once.
-    """
-    tables = np.ones(len(counts))
-    new_table = CONCENTRATION + totals.discount * tables_there
-    base = np.full(len(once), totals.base_mass())
-    for _ in range(SEATINGS):
-        customers = once + np.bincount(word_of, tables, len(once))
-        parent_tables = seat(customers, base, totals.parent_discount, random)
-        yield customers, parent_tables, tables
-        known = customers - totals.parent_discount * parent_tables + base
-        known /= CONCENTRATION + totals.parent_customers
-        tables = seat(counts, new_table * known[word_of], totals.discount, random)
-
-
-def _seated(pairs: DataFrame, words: DataFrame, restaurants: DataFrame, totals: Totals, round_: int) -> DataFrame:
-    """Every word's mean ``customers`` and ``parent_tables``, and ``tables`` by context, after a round."""
-
-    def sample(batches):
-        for k, batch in enumerate(batches):
-            random = np.random.default_rng([round_, TaskContext.get().partitionId(), k])
-            contexts = batch["contexts"]
-            word_of = np.repeat(np.arange(len(contexts)), contexts.value_lengths().to_numpy(zero_copy_only=False))
-            counts, there = (batch[c].flatten().to_numpy().astype(np.float64) for c in ("counts", "tables_there"))
-            once = batch["once"].to_numpy().astype(np.float64)
-            seatings = list(_seatings(counts, there, word_of, once, totals, random))
-            customers, parent_tables, tables = (np.mean(part, axis=0) for part in zip(*seatings[-AVERAGED:]))
-            tables = pa.ListArray.from_arrays(
-                np.append(0, np.bincount(word_of, minlength=len(once)).cumsum()).astype(np.int32), tables
-            )
-            columns = [batch["word"], customers, parent_tables, contexts, batch["counts"], tables]
-            yield pa.record_batch(columns, ["word", "customers", "parent_tables", "contexts", "counts", "tables"])
-
-    repeated = pairs.where("n > 1").join(restaurants, "context")
-    # Words without a repeated pair sit in the parent too.
-    by_word = (
-        repeated.unionByName(words.select("word", "once"), allowMissingColumns=True)
-        .groupBy("word")
-        .agg(
-            F.max("once").alias("once"),
-            F.collect_list("context").alias("contexts"),
-            F.collect_list("n").alias("counts"),
-            F.collect_list("tables").alias("tables_there"),
-        )
-    )
-    ddl = (
-        "word long, customers double, parent_tables double, "
-        "contexts array<long>, counts array<long>, tables array<double>"
-    )
-    return by_word.mapInArrow(sample, ddl)
-
-
-def _repeated(seated: DataFrame) -> DataFrame:
-    """The repeated pairs of a round, one a row: ``word``, ``context``, ``n`` and ``tables``."""
-    pair = F.explode(F.arrays_zip("contexts", "counts", "tables")).alias("p")
-    return seated.select("word", pair).selectExpr(
-        "word", "p.contexts as context", "p.counts as n", "p.tables as tables"
-    )
+    return tables.astype(np.int64)
 
 
 def _discount(once: float, twice: float) -> float:
@@ -178,152 +143,257 @@ def _discount(once: float, twice: float) -> float:
 
 
 @dataclass(frozen=True)
-class PitmanYorModel:
-    """What was learned of words and of pairs.
-
-    ``words``: training count ``n``, which is also the number of customers in
-    the word's restaurant, the parent's prediction ``known``, and ``backoff``,
-    how much of the restaurant's predictions comes from the parent.
-    ``pairs``: the ``seats`` of a ``word`` in the restaurant of ``context``,
-    less discounts.
-    """
+class Totals:
+    """Different words and tokens learned from; the parent's tables and customers after a round; discounts."""
 
-    words: DataFrame
-    pairs: DataFrame
-    totals: Totals
+    vocabulary: int
     tokens: int
+    parent_tables: int
+    parent_customers: int
+    discount: float
+    parent_discount: float
 
+    def base_mass(self) -> float:
+        """Weight of a new table in the parent, for each known word and the unknown one."""
+        open_tables = CONCENTRATION + self.parent_discount * self.parent_tables
+        return open_tables / (self.vocabulary + 1)
 
-def train(docs: DataFrame, rounds: int = 2) -> PitmanYorModel:
-    """Learn from every ``text`` of ``docs``; null texts count as empty."""
-    ship_package(docs.sparkSession)
-    pairs = stored(pair_counts(docs), "pair_counts")
-    seen = pairs.groupBy("word").agg(
-        F.sum("n").alias("n"), F.count("*").alias("contexts"), F.count_if(F.col("n") == 1).alias("once")
-    )
-    # With one table each at first, a restaurant has as many tables as different words.
-    followed = pairs.groupBy(F.col("context").alias("word")).agg(F.count("*").alias("followers"))
-    words = stored(seen.join(followed, "word"), "word_counts")
-    once, twice = pairs.select(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    vocabulary, tokens, customers, parent_once, parent_twice = words.select(
-        F.count("*"),
-        F.coalesce(F.sum("n"), F.lit(0)),
-        F.coalesce(F.sum("contexts"), F.lit(0)),
-        F.count_if(F.col("contexts") == 1),
-        F.count_if(F.col("contexts") == 2),
-    ).first()
-    discounts = _discount(once, twice), _discount(parent_once, parent_twice)
-    totals = Totals(vocabulary, vocabulary, customers, *discounts)
-    first = words.select(F.col("word").alias("context"), F.col("followers").cast("double").alias("tables"))
-    restaurants = first
-    for k in range(1, rounds + 1):
-        seated = stored(_seated(pairs, words, restaurants, totals, k), "seated")
-        more = _repeated(seated).groupBy("context").agg(F.sum(F.col("tables") - 1).alias("more"))
-        restaurants = stored(
-            first.join(more, "context", "left").select(
-                "context", (F.col("tables") + F.coalesce("more", F.lit(0.0))).alias("tables")
-            ),
-            "restaurants",
-        )
-        sums = seated.select(F.sum("parent_tables"), F.sum("customers")).first()
-        totals = Totals(vocabulary, *(x or 0.0 for x in sums), *discounts)
-
-    known = F.col("customers") - totals.parent_discount * F.col("parent_tables") + totals.base_mass()
-    backoff = (CONCENTRATION + totals.discount * F.col("tables")) / (CONCENTRATION + F.col("n"))
-    model = (
-        words.select("word", "n")
-        .join(seated.select("word", "customers", "parent_tables"), "word")
-        .join(restaurants.withColumnRenamed("context", "word"), "word")
-        .select(
-            "word",
-            "n",
-            (known / (CONCENTRATION + totals.parent_customers)).alias("known"),
-            backoff.alias("backoff"),
+
+@dataclass(frozen=True)
+class Words:
+    """What a round tells of words: how often each was learned from, its
+    ``customers`` and ``parent_tables`` in the parent, and the ``tables`` in its
+    own restaurant."""
+
+    n: np.ndarray
+    customers: np.ndarray
+    tables: np.ndarray
+    parent_tables: np.ndarray
+
+    def known(self, totals: Totals) -> np.ndarray:
+        """The parent's prediction of every word."""
+        seats = self.customers - totals.parent_discount * self.parent_tables + totals.base_mass()
+        return seats / (CONCENTRATION + totals.parent_customers)
+
+    def open_tables(self, totals: Totals) -> np.ndarray:
+        """Weight of all new tables in each word's restaurant."""
+        return CONCENTRATION + totals.discount * self.tables
+
+    def seated(self, counts, word, context, keys, totals: Totals, round_: int) -> np.ndarray:
+        """Tables of each pair, seated anew given these words."""
+        mass = self.open_tables(totals)[context] * self.known(totals)[word]
+        return seat(counts, mass, totals.discount, keys, round_)
+
+
+class Block:
+    """The tokens of some documents, and the distinct pairs of words in them, by key."""
+
+    def __init__(self, row: dict) -> None:
+        self.doc_ids, self.lengths = row["doc_ids"], unpacked(row["lengths"])
+        self.words, self.tokens = unpacked_keys(row["words"]), unpacked(row["tokens"])
+        self.learned = np.repeat(unpacked(row["learned"]) > 0, self.lengths)
+        # The last token is an end, which also stands before the first.
+        context = np.roll(self.tokens, 1)
+        keys = pair_keys(self.words[self.tokens], self.words[context])
+        self.keys, first, self.pair_of = np.unique(keys, return_index=True, return_inverse=True)
+        self.word, self.context = self.tokens[first], context[first]
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    def cut(batches):
+        made = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            _, starts = np.unique((size.cumsum() - size) // BLOCK_BYTES, return_index=True)
+            for start, end in zip(starts, np.append(starts[1:], len(size))):
+                rows = batch.slice(start, end - start)
+                hashes, lengths = tokens_of(rows["text"].to_pylist())
+                words, tokens = np.unique(hashes, return_inverse=True)
+                learned = rows["learned"].to_numpy(zero_copy_only=False)
+                numbers = {"lengths": lengths, "learned": learned, "tokens": tokens}
+                yield pa.record_batch(
+                    {
+                        "block": [made],
+                        "size": [len(tokens)],
+                        "doc_ids": pa.array([rows["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                        "words": [packed_keys(words)],
+                        **{name: [packed(column)] for name, column in numbers.items()},
+                    }
+                )
+                made += 1
+
+    ddl = "block long, size long, doc_ids array<long>, words binary, lengths binary, learned binary, tokens binary"
+    learned = F.coalesce("learned", F.lit(False)).cast("long").alias("learned")
+    return docs.select(F.col("doc_id").cast("long"), "text", learned).mapInArrow(cut, ddl)
+
+
+def _pair_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """Tell each block how often its pairs were learned from anywhere, and whether it is the first to have one."""
+
+    def send(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = Block(row)
+                counts = np.bincount(block.pair_of, block.learned, len(block.keys)).astype(np.int64)
+                yield from sent(row["block"], block.keys, parts, [counts]).to_batches()
+
+    def add(rows: pa.Table) -> pa.Table:
+        received = Received(rows)
+        learned = np.flatnonzero(received.values[0])
+        first = np.zeros(len(received.at), dtype=np.int64)
+        first[learned[np.unique(received.at[learned], return_index=True)[1]]] = 1
+        return pa.table(received.answers([received.sums(0)[received.at], first]))
+
+    ddl = "block long, part long, values array<binary>"
+    return blocks.mapInArrow(send, SENT_DDL).groupBy("part").applyInArrow(add, ddl)
+
+
+def _own_pairs(blocks: DataFrame, counted: DataFrame) -> DataFrame:
+    """The pairs that each block speaks for, being the first to have them.
+
+    A pair seen once has one table in any seating, so these are only added up:
+    ``customers`` by word and ``tables`` by context.  Repeated pairs are listed.
+    """
+
+    def own(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block, (n, first) = Block(row), answered(counts)
+        single, repeated = (np.flatnonzero((first > 0) & some) for some in (n == 1, n > 1))
+        size = len(block.words)
+        numbers = {
+            "n": np.bincount(block.tokens[block.learned], minlength=size),
+            "customers": np.bincount(block.word[single], minlength=size),
+            "tables": np.bincount(block.context[single], minlength=size),
+            "word": block.word[repeated],
+            "context": block.context[repeated],
+            "counts": n[repeated],
+        }
+        return pa.table(
+            {
+                "block": [row["block"]],
+                "once": [len(single)],
+                "twice": [int((n[repeated] == 2).sum())],
+                "words": [row["words"]],
+                **{name: [packed(column)] for name, column in numbers.items()},
+            }
         )
-    )
-    single = pairs.where("n = 1").select("word", "context", F.lit(1 - totals.discount).alias("seats"))
-    seats = (F.col("n") - totals.discount * F.col("tables")).alias("seats")
-    seats_of = single.union(_repeated(seated).select("word", "context", seats))
-    return PitmanYorModel(stored(model, "word_model"), seats_of, totals, tokens)
 
+    binary = ("words", "n", "customers", "tables", "word", "context", "counts")
+    ddl = "block long, once long, twice long, " + ", ".join(f"{name} binary" for name in binary)
+    return cogrouped(blocks, counted, "block").applyInArrow(own, ddl)
 
-def score(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
-    """The log10 probability of every text under the model.
 
-    Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those
-    seen in training), ``train_tokens``, ``base_score`` (add-one unigram model)
-    and ``score``.  A null text is empty: the end token alone.  ``docs`` must
-    list its rows in the same order each time it is read, as stored tables do;
-    otherwise the job stops with an error.
+def _round(pairs: DataFrame, before: DataFrame | None, totals: Totals | None, round_: int, parts: int) -> DataFrame:
+    """Seat all pairs anew and tell each block the state of its words (:class:`Words`).
+
+    Without a round ``before``, every pair and every word gets one table.
+    ``tally`` sums up each part of the words, in one of its rows.
     """
-    ship_package(docs.sparkSession)
-    # Neighbouring documents are scored together, so that they ask for each word and pair once.
-    blocks = docs.select(
-        "doc_id", "text", F.shiftright(F.monotonically_increasing_id(), 12).alias("block")
-    )
 
-    def ask(batches):
+    def seat_pairs(row: dict, words: Words | None) -> pa.Table:
+        keys = unpacked_keys(row["words"])
+        n, customers, tables, word, context, counts = (
+            unpacked(row[name]) for name in ("n", "customers", "tables", "word", "context", "counts")
+        )
+        taken = np.ones(len(counts), dtype=np.int64)
+        if words:
+            taken = words.seated(counts, word, context, pair_keys(keys[word], keys[context]), totals, round_)
+        customers = customers + np.bincount(word, taken, len(keys))
+        tables = tables + np.bincount(context, taken, len(keys))
+        return sent(row["block"], keys, parts, [n, customers, tables])
+
+    def first(batches):
         for batch in batches:
-            blocks, texts = batch["block"].to_numpy(), batch["text"].to_pylist()
-            for block in np.unique(blocks):
-                alone, words, contexts, _ = _pairs_of([texts[k] for k in np.flatnonzero(blocks == block)])
-                # A word without a context asks for what is known of the word itself.
-                for word, context in ((alone, pa.nulls(len(alone), pa.int64())), (words, contexts)):
-                    yield pa.record_batch({"block": np.full(len(word), block), "word": word, "context": context})
-
-    asked = blocks.select("block", "text").mapInArrow(ask, "block long, word long, context long")
-    # ``mass`` is the parent's prediction of a word, or the seats of a pair.
-    facts = model.words.selectExpr("word as w", "null as c", "n", "known as mass", "backoff").unionByName(
-        model.pairs.selectExpr("word as w", "context as c", "seats as mass"), allowMissingColumns=True
-    )
-    same = (F.col("word") == F.col("w")) & F.col("context").eqNullSafe(F.col("c"))
-    answers = (
-        asked.join(facts, same, "left")
-        .where("context is null or mass is not null")
-        .select("block", "word", "context", "n", "mass", "backoff")
-    )
-    totals, tokens = model.totals, model.tokens
-    unknown = totals.base_mass() / (CONCENTRATION + totals.parent_customers)
-
-    def judge(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        alone = answers["context"].is_null().to_numpy()
-        pairs, answers = answers.filter(pa.array(~alone)), answers.filter(pa.array(alone))
-        known_words, first = np.unique(answers["word"].to_numpy(), return_index=True)
-        n = answers["n"].fill_null(0).to_numpy()[first]
-        known = answers["mass"].fill_null(unknown).to_numpy()[first]
-        backoff = answers["backoff"].fill_null(1.0).to_numpy()[first]
-
-        def place_of(words: np.ndarray) -> np.ndarray:
-            at = np.minimum(np.searchsorted(known_words, words), len(known_words) - 1)
-            if (known_words[at] != words).any():
-                raise RuntimeError("the documents changed between two reads; store them first")
-            return at
-
-        keys = place_of(pairs["word"].to_numpy()) * len(known_words) + place_of(pairs["context"].to_numpy())
-        order = np.argsort(keys)
-        keys, seats = np.append(keys[order], -1), np.append(pairs["mass"].to_numpy()[order], 0.0)
-
-        words, lengths = tokens_of(texts["text"].to_pylist())
-        at = place_of(words)
-        context = np.roll(at, 1)
-        wanted = at * len(known_words) + context
-        place = np.searchsorted(keys[:-1], wanted)
-        own = np.where(keys[place] == wanted, seats[place], 0.0) / (CONCENTRATION + n[context])
-        chance = own + backoff[context] * known[at]
-        starts = lengths.cumsum() - lengths
-        base = np.log10((n[at] + 1) / (tokens + totals.vocabulary + 1))
+            for row in batch.to_pylist():
+                yield from seat_pairs(row, None).to_batches()
+
+    def again(pairs: pa.Table, words: pa.Table) -> pa.Table:
+        return seat_pairs(pairs.to_pylist()[0], Words(*answered(words)))
+
+    def add(rows: pa.Table) -> pa.Table:
+        received = Received(rows)
+        n, customers, tables = (received.sums(column) for column in range(3))
+        parent_tables = np.minimum(customers, 1)
+        if totals:
+            base = np.full(len(n), totals.base_mass())
+            parent_tables = seat(customers, base, totals.parent_discount, received.keys, round_)
+        words = [column[received.at] for column in (n, customers, tables, parent_tables)]
+        tally = (n > 0, n, parent_tables, customers, customers == 1, customers == 2)
+        tallies = [[int(column.sum()) for column in tally]] + [None] * (len(received.blocks) - 1)
+        return pa.table({**received.answers(words), "tally": pa.array(tallies, pa.list_(pa.int64()))})
+
+    if before is None:
+        seated = pairs.mapInArrow(first, SENT_DDL)
+    else:
+        seated = cogrouped(pairs, before.drop("tally"), "block").applyInArrow(again, SENT_DDL)
+    ddl = "block long, part long, values array<binary>, tally array<long>"
+    return seated.groupBy("part").applyInArrow(add, ddl)
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """The log10 probability of every text, under a model of those with ``learned`` set.
+
+    ``docs`` holds ``doc_id``, ``text`` and the boolean ``learned`` (null: not
+    learned from).  Returns a row for each of its rows: ``doc_id``, ``n_tokens``
+    (words and the end), ``n_known`` (those seen in training), ``train_tokens``,
+    ``base_score`` (add-one unigram model) and ``score``.  A null text is empty:
+    the end token alone.  With nothing to learn from, every word is unknown.
+    """
+    ship_package(docs.sparkSession)
+    with Scratch() as scratch:
+        blocks = scratch.stored(_blocks(docs), "token_blocks")
+        size = blocks.agg(F.sum("size")).first()[0] or 0
+        counted = scratch.stored(_pair_counts(blocks, 1 + size // PART_TOKENS), "pair_counts")
+        pairs = scratch.stored(_own_pairs(blocks, counted), "own_pairs")
+        discount = _discount(*(x or 0 for x in pairs.agg(F.sum("once"), F.sum("twice")).first()))
+        rounds: list[tuple[DataFrame, Totals]] = []
+        for k in range(ROUNDS + 1):
+            before, totals = rounds[-1] if rounds else (None, None)
+            words = scratch.stored(_round(pairs, before, totals, k, 1 + size // WORD_PART_TOKENS), "words")
+            *sums, once, twice = (x or 0 for x in words.agg(*(F.sum(F.col("tally")[i]) for i in range(6))).first())
+            parent_discount = totals.parent_discount if totals else _discount(once, twice)
+            rounds.append((words, Totals(*sums, discount, parent_discount)))
+        return stored(_judged(blocks, counted, rounds), "text_scores")
+
+
+def _judged(blocks: DataFrame, counted: DataFrame, rounds: list[tuple[DataFrame, Totals]]) -> DataFrame:
+    """Score every document with the mean of what the last rounds predict."""
+    totals = [t for _, t in rounds]
+    answers = counted.withColumn("round", F.lit(-1))
+    for k in range(ROUNDS - AVERAGED, ROUNDS + 1):
+        answers = answers.unionByName(rounds[k][0].drop("tally").withColumn("round", F.lit(k)))
+
+    def judge(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(blocks.to_pylist()[0])
+
+        def of_round(k: int) -> list[np.ndarray]:
+            return answered(answers.filter(pc.equal(answers["round"], k)))
+
+        counts = of_round(-1)[0]
+        many = np.flatnonzero(counts > 1)
+        word, context = block.word, block.context
+        chance = np.zeros(len(counts))
+        before = Words(*of_round(ROUNDS - AVERAGED))
+        for k in range(ROUNDS - AVERAGED + 1, ROUNDS + 1):
+            words, tables = Words(*of_round(k)), np.minimum(counts, 1)
+            tables[many] = before.seated(
+                counts[many], word[many], context[many], block.keys[many], totals[k - 1], k
+            )
+            backoff = words.open_tables(totals[k])[context] * words.known(totals[k])[word]
+            chance += (counts - totals[k].discount * tables + backoff) / (CONCENTRATION + words.n[context])
+            before = words
+        n = before.n[block.tokens]
+        base = np.log10((n + 1) / (totals[-1].tokens + totals[-1].vocabulary + 1))
+        starts = block.lengths.cumsum() - block.lengths
         return pa.table(
             {
-                "doc_id": texts["doc_id"],
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat((n[at] > 0).astype(np.int64), starts),
-                "train_tokens": np.full(len(lengths), tokens),
+                "doc_id": pa.array(block.doc_ids, pa.int64()),
+                "n_tokens": block.lengths,
+                "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
+                "train_tokens": np.full(len(starts), totals[-1].tokens),
                 "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
+                "score": np.add.reduceat(np.log10(chance / AVERAGED)[block.pair_of], starts),
             }
         )
 
-    return cogrouped(blocks, answers, "block").applyInArrow(
-        judge,
-        "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-    )
+    return cogrouped(blocks, answers, "block").applyInArrow(judge, SCORED_DDL)

@@ -106,8 +106,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable a language model finds every document, learned from six sevenths of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    model = pitman_yor.train(docs.where(fold(7) != 2))
-    scored = pitman_yor.score(docs, model)
+    scored = pitman_yor.score(docs.withColumn("learned", fold(7) != 2))
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), *scored.columns[1:])
 
 

@@ -5,8 +5,10 @@ All texts, pages and vectors here are made up for the tests.
 
 import gzip
 import hashlib
+import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -261,20 +263,65 @@ def test_damaged_archives_are_noticed(tmp_path):
         list(warc.read_records(file))
 
 
-def test_language_model_is_a_distribution(spark, docs, empty):
-    docs = stored(docs, "test_documents")
-    model = pitman_yor.train(docs)
-    words = model.words.collect()
-    unknown = model.totals.base_mass() / (pitman_yor.CONCENTRATION + model.totals.parent_customers)
-    assert sum(r.known for r in words) + unknown == pytest.approx(1)
-    mass, customers = {r.word: r.backoff for r in words}, {r.word: r.n for r in words}
-    for r in model.pairs.collect():
-        mass[r.context] += r.seats / (pitman_yor.CONCENTRATION + customers[r.context])
-    assert list(mass.values()) == pytest.approx([1] * len(words), abs=1e-5)
-    rows = pitman_yor.score(docs, model).collect()
-    assert len(rows) == docs.count()
-    assert all(r.n_known == r.n_tokens for r in rows)
-    assert pitman_yor.score(docs, pitman_yor.train(empty)).where("n_known > 0").count() == 0
+def by_text(rows, texts):
+    return {texts[r.doc_id]: r for r in rows if r.doc_id in texts}
+
+
+def test_probabilities_of_all_texts_add_up_to_one(spark):
+    # Made-up words; "new" stands for all that the model never saw.
+    rng = random.Random(8)
+    known = [" ".join(rng.choices("a b c d".split(), [8, 4, 2, 1], k=rng.randrange(9))) for _ in range(60)]
+    words = [*"abcd", "new"]
+    asked = dict(enumerate(["", *words, *(f"{v} {w}" for v in words for w in words)]))
+    rows = [(k, text, False) for k, text in asked.items()] + [(100, text, True) for text in known]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean").repartition(3)
+    chance = {text: 10**r.score for text, r in by_text(pitman_yor.score(docs).collect(), asked).items()}
+    one = np.array([chance[w] for w in words])
+    # How much one more word after the last changes the probability of a text.
+    more = np.array([[chance[f"{v} {w}"] for w in words] for v in words]) / one[:, None]
+    longer = np.linalg.solve(np.eye(len(words)) - more, np.ones(len(words)))
+    assert chance[""] + one @ longer == pytest.approx(1)
+
+
+def test_language_model_counts_like_brute_force(spark, docs, empty, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 4_000)
+    docs = docs.withColumn("learned", F.col("doc_id") % 7 != 2)
+    rows = docs.collect()
+    split = [(r, [*re.findall(rb"[^\x20\x09-\x0D]+", (r.text or "").encode().lower()), None]) for r in rows]
+    seen = Counter(word for r, words in split if r.learned for word in words)
+    total = sum(seen.values())
+    expected = sorted(
+        (
+            -1 if r.doc_id is None else r.doc_id,
+            len(words),
+            sum(word in seen for word in words),
+            total,
+            round(sum(math.log10((seen[word] + 1) / (total + len(seen) + 1)) for word in words), 6),
+        )
+        for r, words in split
+    )
+    scored = pitman_yor.score(docs).collect()
+    assert expected == sorted(
+        (-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6))
+        for r in scored
+    )
+    assert all(r.score < 0 for r in scored)
+    again = pitman_yor.score(docs.repartition(5)).collect()
+    assert sorted(r.score for r in again) == pytest.approx(sorted(r.score for r in scored))
+    nothing = pitman_yor.score(docs.withColumn("learned", F.lit(None).cast("boolean")))
+    assert nothing.where("n_known > 0 or train_tokens > 0").count() == 0
+    assert pitman_yor.score(empty.withColumn("learned", F.lit(True))).count() == 0
+
+
+def test_tables_are_drawn_like_customer_by_customer():
+    keys = np.arange(1, 20_001, dtype=np.uint64)
+    count, mass, discount = 200, 1.5, 0.6
+    drawn = pitman_yor.seat(np.full(len(keys), count), np.full(len(keys), mass), discount, keys, 1)
+    rng, tables = np.random.default_rng(1), np.ones(20_000)
+    for seated in range(1, count):
+        tables += rng.random(len(tables)) < mass / (seated - discount * tables + mass)
+    assert drawn.mean() == pytest.approx(tables.mean(), rel=0.03)
+    assert drawn.std() == pytest.approx(tables.std(), rel=0.06)
 
 
 @pytest.mark.parametrize("contexts", [("de", "la", "un"), ("zwischen", "pourquoi", "потому")])
@@ -284,8 +331,8 @@ def test_language_model_predicts_new_text_better_than_counting(spark, contexts):
     after = dict(zip(contexts, [["casa", "mesa"], ["luna", "noche"], ["perro", "libro"]]))
     pairs = [[(a, rng.choice(after[a])) for a in rng.choices(list(after), k=200)] for _ in range(40)]
     texts = [(k, " ".join(w for pair in text for w in pair)) for k, text in enumerate(pairs)]
-    known, new = (stored(spark.createDataFrame(t, "doc_id long, text string"), "t") for t in (texts[:30], texts[30:]))
-    rows = pitman_yor.score(new, pitman_yor.train(known)).collect()
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("learned", F.col("doc_id") < 30)
+    rows = pitman_yor.score(docs).where("doc_id >= 30").collect()
     assert len(rows) == 10
     assert all(r.score > 0.8 * r.base_score for r in rows)
 
