@@ -94,9 +94,11 @@ def successes(count: np.ndarray, chance: np.ndarray, u: np.ndarray, v: np.ndarra
     """Binomial draws from two uniform numbers each; those with a large mean by the normal curve."""
     rare = np.minimum(chance, 1 - chance)
     mean = count * rare
-    normal = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * v)
-    drawn = np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - rare))), 0, count)
-    few = np.flatnonzero(mean < 30)
+    drawn = np.zeros(len(count))
+    many, few = np.flatnonzero(mean >= 30), np.flatnonzero(mean < 30)
+    normal = np.sqrt(-2 * np.log1p(-u[many])) * np.cos(2 * np.pi * v[many])
+    near = np.rint(mean[many] + normal * np.sqrt(mean[many] * (1 - rare[many])))
+    drawn[many] = np.clip(near, 0, count[many])
     n, p, left, k = count[few], rare[few], u[few], np.zeros(len(few))
     weight = (1 - p) ** n
     busy = np.arange(len(few))
@@ -117,24 +119,26 @@ def seat(customers: np.ndarray, mass: np.ndarray, discount: float, keys: np.ndar
     first, later in groups of a sixteenth of those seated, among whom the
     chance of a new table hardly changes.  Equal arguments get equal tables.
     """
-    tables = np.minimum(customers, 1).astype(np.float64)
-    busy = np.flatnonzero(customers > 1)
-    seated, draw = np.ones(len(busy)), round_ << 32
-    while len(busy):
-        arriving = np.minimum(np.maximum(1, seated // 16), customers[busy] - seated)
-        chance = mass[busy] / (seated - discount * tables[busy] + mass[busy])
-        u = uniform(keys[busy], draw)
-        new = (u < chance).astype(np.float64)
-        group = np.flatnonzero(arriving > 1)
-        if len(group):
-            v = uniform(keys[busy[group]], draw + 1)
-            new[group] = successes(arriving[group], chance[group], u[group], v)
-        tables[busy] += new
-        seated += arriving
+    # With the most customers first, those still arriving are always at the front.
+    order = np.argsort(-customers)
+    customers, mass, keys = customers[order], mass[order], keys[order]
+    taken = np.minimum(customers, 1).astype(np.float64)
+    seated, draw = 1, round_ << 32
+    while busy := np.searchsorted(-customers, -seated):
+        group = max(1, seated // 16)
+        tables = taken[:busy]
+        chance = mass[:busy] / (seated - discount * tables + mass[:busy])
+        u = uniform(keys[:busy], draw)
+        if group == 1:
+            tables += u < chance
+        else:
+            arriving = np.minimum(group, customers[:busy] - seated)
+            tables += successes(arriving, chance, u, uniform(keys[:busy], draw + 1))
+        seated += group
         draw += 2
-        left = seated < customers[busy]
-        busy, seated = busy[left], seated[left]
-    return tables.astype(np.int64)
+    tables = np.empty(len(order), dtype=np.int64)
+    tables[order] = taken
+    return tables
 
 
 def _discount(once: float, twice: float) -> float:
@@ -195,8 +199,11 @@ class Block:
         # The last token is an end, which also stands before the first.
         context = np.roll(self.tokens, 1)
         keys = pair_keys(self.words[self.tokens], self.words[context])
-        self.keys, first, self.pair_of = np.unique(keys, return_index=True, return_inverse=True)
-        self.word, self.context = self.tokens[first], context[first]
+        self.keys, self.pair_of = np.unique(keys, return_inverse=True)
+        # Where each pair stands; any of its places will do.
+        place = np.empty(len(self.keys), dtype=np.int64)
+        place[self.pair_of] = np.arange(len(keys))
+        self.word, self.context = self.tokens[place], context[place]
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
