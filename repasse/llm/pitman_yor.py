@@ -351,15 +351,19 @@ def score(docs: DataFrame) -> DataFrame:
         blocks = scratch.stored(_blocks(docs), "token_blocks")
         size = blocks.agg(F.sum("size")).first()[0] or 0
         counted = scratch.stored(_pair_counts(blocks, 1 + size // PART_TOKENS), "pair_counts")
-        pairs = scratch.stored(_own_pairs(blocks, counted), "own_pairs")
-        discount = _discount(*(x or 0 for x in pairs.agg(F.sum("once"), F.sum("twice")).first()))
         rounds: list[tuple[DataFrame, Totals]] = []
-        for k in range(ROUNDS + 1):
-            before, totals = rounds[-1] if rounds else (None, None)
-            words = scratch.stored(_round(pairs, before, totals, k, 1 + size // WORD_PART_TOKENS), "words")
-            *sums, once, twice = (x or 0 for x in words.agg(*(F.sum(F.col("tally")[i]) for i in range(6))).first())
-            parent_discount = totals.parent_discount if totals else _discount(once, twice)
-            rounds.append((words, Totals(*sums, discount, parent_discount)))
+        # What only the seating reads is deleted before the texts are scored.
+        with Scratch() as seating:
+            pairs = seating.stored(_own_pairs(blocks, counted), "own_pairs")
+            discount = _discount(*(x or 0 for x in pairs.agg(F.sum("once"), F.sum("twice")).first()))
+            for k in range(ROUNDS + 1):
+                before, totals = rounds[-1] if rounds else (None, None)
+                words = _round(pairs, before, totals, k, 1 + size // WORD_PART_TOKENS)
+                words = (scratch if k >= ROUNDS - AVERAGED else seating).stored(words, "words")
+                tallies = words.agg(*(F.sum(F.col("tally")[i]) for i in range(6))).first()
+                *sums, once, twice = (x or 0 for x in tallies)
+                parent_discount = totals.parent_discount if totals else _discount(once, twice)
+                rounds.append((words, Totals(*sums, discount, parent_discount)))
         return stored(_judged(blocks, counted, rounds), "text_scores")
 
 
