@@ -90,24 +90,29 @@ def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
     return (mixed(keys + step) >> 11) * 2.0**-53
 
 
-def successes(count: np.ndarray, chance: np.ndarray, u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """Binomial draws from two uniform numbers each; those with a large mean by the normal curve."""
+def successes(count: np.ndarray, chance: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """Binomial draws from a uniform number each; those with a large mean by the normal curve."""
     rare = np.minimum(chance, 1 - chance)
     mean = count * rare
     drawn = np.zeros(len(count))
     many, few = np.flatnonzero(mean >= 30), np.flatnonzero(mean < 30)
-    normal = np.sqrt(-2 * np.log1p(-u[many])) * np.cos(2 * np.pi * v[many])
+    # The last bits of a random number serve as another one.
+    other = u[many] * 2.0**26 % 1
+    normal = np.sqrt(-2 * np.log1p(-u[many])) * np.cos(2 * np.pi * other)
     near = np.rint(mean[many] + normal * np.sqrt(mean[many] * (1 - rare[many])))
     drawn[many] = np.clip(near, 0, count[many])
-    n, p, left, k = count[few], rare[few], u[few], np.zeros(len(few))
-    weight = (1 - p) ** n
+    # Most draws are 0; the others walk up the distribution.
+    none = np.exp(count[few] * np.log1p(-rare[few]))
+    some = np.flatnonzero(u[few] >= none)
+    few, weight = few[some], none[some]
+    n, odds, left, k = count[few], rare[few] / (1 - rare[few]), u[few] - weight, np.zeros(len(few))
     busy = np.arange(len(few))
     while len(busy):
+        weight[busy] *= (n[busy] - k[busy]) / (k[busy] + 1) * odds[busy]
+        k[busy] += 1
         left[busy] -= weight[busy]
         # With a mean below 30, more than 200 never happen.
         busy = busy[(left[busy] >= 0) & (k[busy] < np.minimum(n[busy], 200))]
-        weight[busy] *= (n[busy] - k[busy]) / (k[busy] + 1) * p[busy] / (1 - p[busy])
-        k[busy] += 1
     drawn[few] = k
     return np.where(chance > 0.5, count - drawn, drawn)
 
@@ -133,9 +138,9 @@ def seat(customers: np.ndarray, mass: np.ndarray, discount: float, keys: np.ndar
             tables += u < chance
         else:
             arriving = np.minimum(group, customers[:busy] - seated)
-            tables += successes(arriving, chance, u, uniform(keys[:busy], draw + 1))
+            tables += successes(arriving, chance, u)
         seated += group
-        draw += 2
+        draw += 1
     tables = np.empty(len(order), dtype=np.int64)
     tables[order] = taken
     return tables
