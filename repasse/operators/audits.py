@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE
+from repasse.operators.cleaning import dedup_lines
 from repasse.operators.quality import duplicate_payment_suspects, nis_identity_conflicts
 from repasse.operators.repair import trimmed
 from repasse.schema import LINE_KEY
@@ -27,7 +28,8 @@ def irregular_amount_estimate(clean_lines: DataFrame, findings: DataFrame) -> Da
     """
     nis, periods = "nis_favorecido", ["data_competencia", "data_referencia"]
     people = ["cpf_favorecido", "nome_favorecido"]
-    lines = reliable_checkpoint(clean_lines.select(*LINE_KEY, "uf", nis, *periods, *people, "valor_parcela").distinct())
+    lines = clean_lines.select(*LINE_KEY, "uf", nis, *periods, *people, "valor_parcela")
+    lines = reliable_checkpoint(dedup_lines(lines))
     repeated = duplicate_payment_suspects(lines).select(nis, *periods, F.lit(True).alias("repetida"))
     shared = nis_identity_conflicts(lines).select(nis, F.lit(True).alias("nis_compartilhado"))
     judged = findings.groupBy(*LINE_KEY).agg(F.max(F.coalesce(F.col("irregular") == 1, F.lit(False))).alias("irregular"))

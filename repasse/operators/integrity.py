@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repasse.functions.amounts import SUM_TYPE, to_money
 from repasse.functions.text import is_usable_nis
+from repasse.operators.cleaning import dedup_lines
 from repasse.operators.quality import duplicate_payment_suspects, nis_identity_conflicts
 from repasse.operators.status import payments_while_blocked
 from repasse.schema import EXPORT_FIELDS, LINE_KEY, MODULAR_NAMES
@@ -21,15 +22,13 @@ def _lines_with_id(payments: DataFrame) -> DataFrame:
     """Distinct payment lines with a usable social id; ``completa`` if no field is null."""
     complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in EXPORT_FIELDS))
     kept = ["mes_competencia", "mes_referencia", "cpf_favorecido", "nome_favorecido", "nis_favorecido"]
-    return (
-        payments.where(is_usable_nis("nis_favorecido"))
-        .select(
+    return dedup_lines(
+        payments.where(is_usable_nis("nis_favorecido")).select(
             *LINE_KEY,
             *(F.col(c).alias(MODULAR_NAMES.get(c, c)) for c in kept),
             to_money("valor_parcela").alias("valor_parcela"),
             complete.alias("completa"),
         )
-        .distinct()
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from repasse.functions.amounts import to_money
 from repasse.functions.periods import is_valid_period, period_from_index, period_index, utc_day
 from repasse.functions.text import is_usable_nis
-from repasse.operators.cleaning import MONEY_SQL
+from repasse.operators.cleaning import MONEY_SQL, dedup_lines
 from repasse.operators.slices import in_slices, lower_median, with_previous
 from repasse.operators.status import EVENT_ORDER, normalize_status
 from repasse.schema import BLOCKING_STATUSES, LINE_KEY
@@ -90,7 +90,7 @@ def state_of_nis(clean_lines: DataFrame) -> DataFrame:
     lines = clean_lines.where(F.col("nis_favorecido").rlike(r"^[0-9]{11}\z")).select(
         F.col("nis_favorecido").cast("bigint").alias("nis"), uf.alias("uf"), *LINE_KEY
     )
-    per_state = lines.distinct().groupBy("nis", "uf").agg(F.count(F.lit(1)).alias("linhas"))
+    per_state = dedup_lines(lines).groupBy("nis", "uf").agg(F.count(F.lit(1)).alias("linhas"))
     most = F.min(F.struct(-F.col("linhas"), "uf"))
     return per_state.groupBy("nis").agg(most["uf"].alias("uf"))
 
