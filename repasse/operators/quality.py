@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from repasse.functions.amounts import to_money
 from repasse.functions.periods import is_valid_period
-from repasse.schema import EXPORT_FIELDS, STATE_CODES
+from repasse.operators.cleaning import dealt_by_line
+from repasse.schema import EXPORT_FIELDS, LINE_KEY, STATE_CODES
 
 V = "valor_parcela"
 
@@ -129,13 +130,13 @@ def duplicate_payment_suspects(clean_lines: DataFrame) -> DataFrame:
     """Social ids paid more than once for the same accounting and reference
     month, counting each line once.
 
-    The first aggregation drops copies of a line (keyed by line and group, so
-    it spreads evenly); the second counts lines per group with map-side
+    The first aggregation drops copies of a line, after rows are dealt out by
+    line, so no task holds a whole file split and a busy id is spread; the second counts lines per group with map-side
     combining, so a placeholder id shared by many lines does not overload one
     task.
     """
     group = ["nis_favorecido", "data_competencia", "data_referencia"]
-    lines = clean_lines.groupBy(*group, "arquivo", "linha").agg(F.first(V).alias(V))
+    lines = dealt_by_line(clean_lines).groupBy(*group, *LINE_KEY).agg(F.first(V).alias(V))
     return (
         lines.groupBy(*group)
         .agg(F.count(F.lit(1)).alias("parcelas"), F.sum(V).alias("total"))
