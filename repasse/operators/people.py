@@ -7,29 +7,34 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repasse.functions.text import is_usable_nis, strip_accents
+from repasse.functions.text import is_usable_nis, strip_accents, strip_latin_accents
+from repasse.operators.cleaning import dedup_lines
 from repasse.operators.repair import trimmed
+from repasse.plans.tables import persist_table
 from repasse.schema import LINE_KEY
-from repasse.storage import reliable_checkpoint
+from repasse.storage import new_table_path
 
 # What tells a person apart; names are compared by ``chave``.
 IDENTITY = ["nis", "cpf", "chave"]
 
 
-def name_key(c: str) -> Column:
-    """A name with single spaces, upper-cased and without accents.
+def with_name_key(lines: DataFrame) -> DataFrame:
+    """Add ``chave``, the name with single spaces, upper-cased and without accents.
 
-    Accents are only looked for in names with characters beyond ASCII.
+    Names in Latin letters, nearly all, don't leave the JVM; only the others
+    need Python's Unicode tables.
     """
-    name = F.upper(F.regexp_replace(c, r"\s+", " "))
-    return F.coalesce(strip_accents(F.when(name.rlike(r"[^\x00-\x7F]"), name)), name)
+    name = F.upper(F.regexp_replace("nome", r"\s+", " "))
+    beyond_latin = F.coalesce(F.upper("nome").rlike(r"[^\x00-\u024F]"), F.lit(False))
+    latin = lines.where(~beyond_latin).withColumn("chave", strip_latin_accents(name))
+    return latin.unionByName(lines.where(beyond_latin).withColumn("chave", strip_accents(name)))
 
 
-def _with_recovered(lines: DataFrame, complete: DataFrame, field: str) -> DataFrame:
-    """Fill ``field`` where it alone is missing, if the complete lines that agree in the others have one value."""
+def _with_recovered(lines: DataFrame, people: DataFrame, field: str) -> DataFrame:
+    """Fill ``field`` where it alone is missing, if the people that agree in the others have one value."""
     others = [c for c in IDENTITY if c != field]
     known = (
-        complete.groupBy(*others)
+        people.groupBy(*others)
         .agg(F.min(field).alias("menor"), F.max(field).alias("maior"))
         .where(F.col("menor") == F.col("maior"))
         .select(*others, F.col("menor").alias("recuperado"))
@@ -48,20 +53,23 @@ def repair_beneficiaries(payments: DataFrame) -> DataFrame:
     it keeps its spelling.  Outer white space is never returned.
 
     Only lines with exactly one field missing are looked up, so the many lines
-    that share an empty field never meet in one join key.
+    that share an empty field never meet in one join key.  They are looked up
+    among the distinct people, who are far fewer than their lines.
     """
+    spark = payments.sparkSession
     nis, cpf, name = (F.nullif(trimmed(c), F.lit("")) for c in ("nis_favorecido", "cpf_favorecido", "nome_favorecido"))
-    lines = payments.select(*LINE_KEY, "nis_favorecido", "cpf_favorecido", "nome_favorecido").distinct()
+    lines = dedup_lines(payments.select(*LINE_KEY, "nis_favorecido", "cpf_favorecido", "nome_favorecido"))
     lines = lines.select(*LINE_KEY, nis.alias("nis"), cpf.alias("cpf"), name.alias("nome"))
-    lines = lines.withColumns({"nis": F.when(is_usable_nis("nis"), F.col("nis")), "chave": name_key("nome")})
-    lines = reliable_checkpoint(lines)
+    lines = with_name_key(lines.withColumn("nis", F.when(is_usable_nis("nis"), F.col("nis"))))
+    lines = persist_table(lines, new_table_path(spark, "payment_people"))
 
     missing = {c: F.col(c).isNull() for c in IDENTITY}
     number_missing = reduce(lambda a, b: a + b, (m.cast("int") for m in missing.values()))
-    complete = lines.where(number_missing == 0)
-    repaired = [lines.where(number_missing != 1)]
-    repaired += [_with_recovered(lines.where((number_missing == 1) & missing[c]), complete, c) for c in IDENTITY]
-    repaired = reliable_checkpoint(reduce(DataFrame.unionByName, repaired))
+    people = lines.where(number_missing == 0).select(*IDENTITY).distinct()
+    people = persist_table(people, new_table_path(spark, "people"))
+    recovered = [_with_recovered(lines.where((number_missing == 1) & missing[c]), people, c) for c in IDENTITY]
+    recovered = persist_table(reduce(DataFrame.unionByName, recovered), new_table_path(spark, "recovered_people"))
+    repaired = lines.where(number_missing != 1).unionByName(recovered)
 
     most = F.min(F.struct(-F.col("n"), "nome"))["nome"]
     spellings = (

@@ -7,6 +7,7 @@ import pytest
 
 from repasse import operators as op
 from repasse import queries as q
+from repasse.functions.text import fold_accents, latin_accent_table
 from repasse.operators.audits import IRREGULAR_AMOUNT_ESTIMATE_SQL
 from repasse.operators.cleaning import with_clean
 from repasse.operators.people import REPAIR_BENEFICIARIES_SQL
@@ -89,3 +90,8 @@ def test_a_lot_delivered_again_is_found(spark):
     rows += [line("c", n, t) for n, t in enumerate("xxx")] + [line("d", n, t) for n, t in enumerate(["", None])] + rows[:2]
     got = check_overlaps(spark.createDataFrame(rows, q.PAYMENTS_SCHEMA))
     assert ("a", "b", 4, 5, 4, 1.0) in got and len(got) == 3
+
+
+def test_latin_accents_fold_as_unicode_says():
+    table = str.maketrans(*latin_accent_table())
+    assert all(chr(c).translate(table) == fold_accents(chr(c)) for c in range(0x250))
