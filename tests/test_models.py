@@ -9,6 +9,7 @@ from repasse import queries as q
 from repasse.models.anomaly import payment_anomaly_scores
 from repasse.models.classifier import train_and_score
 from repasse.models.clusters import PROFILE, municipality_payment_clusters
+from repasse.models.features import line_features
 from repasse.models.forecast import monthly_series, monthly_total_forecast
 from repasse.schema import STATE_CODES
 
@@ -30,6 +31,32 @@ def test_classifier_out_of_fold_auc_and_coverage(spark, data_root):
     assert 0.0 <= bounds[0] and bounds[1] <= 1.0
 
 
+def test_line_features_read_stored_lines_and_keep_lines_without_keys(spark, tmp_path):
+    def line(n, month, nis, person):
+        return ("202401_x.csv", n, month, "202401", "SP", "7107", "SAO PAULO", "***.1", nis, person, "100,00")
+
+    # Made-up people: the first id has two of them, the second one; two lines lack a key.
+    rows = [
+        line(1, "202401", "10000000001", "ANA"), line(2, "202401", "10000000001", "EVA"),
+        line(3, None, "10000000001", "ANA"), line(4, "202401", None, "ANA"),
+        line(5, "202401", "10000000002", "IVO"), line(5, "202401", "10000000002", "IVO"),
+    ]
+    names = ["arquivo", "linha", "mes_competencia", "mes_referencia", "uf", "codigo_municipio_siafi",
+             "nome_municipio", "cpf_favorecido", "nis_favorecido", "nome_favorecido", "valor_parcela"]
+    source = str(tmp_path / "payments")
+    types = ", ".join(f"{c} {'bigint' if c == 'linha' else 'string'}" for c in names)
+    spark.createDataFrame(rows, types).write.parquet(source)
+    history = spark.createDataFrame(
+        [], "evento_id string, nis bigint, situacao string, motivo string, valido_de timestamp, valido_ate timestamp"
+    )
+    verdicts = spark.createDataFrame([("202401_x.csv", 2, 1.0)], "arquivo string, linha bigint, irregular double")
+    places = spark.createDataFrame([("7107",)], "codigo_siafi string")
+    features = line_features(spark.read.parquet(source), places, history, verdicts)
+    assert not [f for f in features.inputFiles() if source in f]
+    got = {r.linha: (r.beneficiarios_no_nis, r.parcelas_mesmo_mes, r.irregular) for r in features.collect()}
+    assert got == {1: (2, 2, None), 2: (2, 2, 1.0), 3: (2, 0, None), 4: (0, 0, None), 5: (1, 1, None)}
+
+
 def test_forecast_beats_a_flat_mean_on_held_out_months(spark, data_root):
     clean = q.cleaned(spark, os.path.join(data_root, "sf0.1"))
     actual = monthly_series(clean).where(F.col("uf").isin(STATE_CODES))
